@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.digest import draw_position, seed_text
@@ -96,7 +96,3 @@ def population_size(ranges: DataFrame, limit: int | None = None) -> int:
 
 def first_positions(numbered: DataFrame, count: int, position: str = "position") -> DataFrame:
     return numbered.where(F.col(position) < F.lit(count))
-
-
-def position_column() -> Column:
-    return F.col("position")

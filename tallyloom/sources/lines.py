@@ -39,5 +39,5 @@ def page_titles(pages: DataFrame, html_col: str = "html") -> DataFrame:
     has_title = F.col(html_col).rlike(r"<title>[^<]*</title>")
     # The first '<title>' must be the one that is closed: an earlier unclosed tag wins.
     first_open = F.locate("<title>", F.col(html_col))
-    match_at = F.regexp_instr(F.col(html_col), r"<title>[^<]*</title>", 0)
+    match_at = F.regexp_instr(F.col(html_col), F.lit(r"<title>[^<]*</title>"), F.lit(0))
     return pages.where(has_title & (first_open == match_at)).select("page_id", title.alias("line"))
