@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.digest import draw_position, seed_text
 from tallyloom.operators.joins import small_side_join
+from tallyloom.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the task's row index in the low 33 bits
 
@@ -31,16 +32,24 @@ def number_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``position`` (0-based, dense) in ``order``; also return the per-range counts.
 
+    The tagged rows are written once to the scratch folder, so use it on the rows that
+    need numbering (see :func:`first_rows`), not on a whole large table.
+
     Rows that are equal in ``order`` get consecutive positions in an arbitrary order.
     The second result has one row per range: ``range_id, rows, first_position``.
     """
     n = _range_count(df.sparkSession, num_ranges)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     rid = F.monotonically_increasing_id()
-    tagged = ranged.select(
-        "*",
-        F.shiftright(rid, _LOCAL_BITS).alias("range_id"),
-        F.bitwise_and(rid, F.lit((1 << _LOCAL_BITS) - 1)).alias("__local"),
+    # Row tags come from the task that holds a range; they are written once, so the
+    # per-range counts and the rows they are added to can never disagree.
+    tagged = materialize(
+        ranged.select(
+            "*",
+            F.shiftright(rid, _LOCAL_BITS).alias("range_id"),
+            rid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("__local"),
+        ),
+        "numbered-rows",
     )
     per_range = tagged.groupBy("range_id").agg(F.count(F.lit(1)).alias("rows"))
     w = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,3 +105,89 @@ def population_size(ranges: DataFrame, limit: int | None = None) -> int:
 
 def first_positions(numbered: DataFrame, count: int, position: str = "position") -> DataFrame:
     return numbered.where(F.col(position) < F.lit(count))
+
+
+def first_rows(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The rows that can hold the first ``count`` positions in ``order``, cheaply.
+
+    Every task sorts its own rows and reports its ``count``-th smallest key; the least of
+    those keys bounds the first ``count`` rows of the whole table, since one task alone
+    already has ``count`` rows at or below it. Only rows at or below the bound (about
+    ``count`` of them) go on to be numbered; no task ever holds more than its own input.
+    """
+    key = F.struct(*order)
+    rid = F.monotonically_increasing_id()
+    local = df.select(*order).sortWithinPartitions(*order).select(
+        key.alias("__key"), rid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("__local")
+    )
+    bound = local.where(F.col("__local") == count - 1).agg(F.min("__key")).first()[0]
+    if bound is None:
+        return df
+    typed = [F.lit(bound[c]).cast(df.schema[c].dataType).alias(c) for c in order]
+    head = F.col(order[0]) <= typed[0]
+    return df.where(head & (key <= F.struct(*typed)))
+
+
+def weighted_starts(
+    df: DataFrame, order: str, weight: str, num_ranges: int | None = None
+) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Start offset of every row when each row spans ``weight`` positions, in ``order``.
+
+    Returns ``(rows with range_id and start, [(range_id, first offset)] in order)``. Rows are
+    range-partitioned on ``order``; a running sum runs inside each range, and ranges are
+    shifted by the totals of the ranges before them (one small list on the driver).
+    """
+    n = _range_count(df.sparkSession, num_ranges)
+    rid = F.monotonically_increasing_id()
+    ranged = materialize(
+        df.repartitionByRange(n, order).select("*", F.shiftright(rid, _LOCAL_BITS).alias("range_id")),
+        "ranged-rows",
+    )
+    totals = sorted(
+        (r["range_id"], r["w"]) for r in ranged.groupBy("range_id").agg(F.sum(weight).alias("w")).collect()
+    )
+    firsts, acc = {}, 0
+    for range_id, w in totals:
+        firsts[range_id] = acc
+        acc += int(w or 0)
+    first_col = F.element_at(
+        F.create_map(*[x for k, v in firsts.items() for x in (F.lit(k), F.lit(v))]), F.col("range_id")
+    ) if firsts else F.lit(0)
+    w = Window.partitionBy("range_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.withColumn(
+        "start", (first_col + F.coalesce(F.sum(weight).over(w), F.lit(0))).cast("bigint")
+    )
+    return starts, [(k, firsts[k]) for k in sorted(firsts)]
+
+
+def locate_positions(
+    starts: DataFrame, ranges: list[tuple[int, int]], positions: DataFrame, key: str, position: str = "position"
+) -> DataFrame:
+    """For each position, the row whose span holds it: ``positions..., key, offset``.
+
+    An as-of match inside each range: the row starts and the positions of one range are
+    ordered together, and each position takes the last start at or before it. Ranges are
+    bounded, so no task holds more than one range.
+    """
+    ranges = ranges or [(0, 0)]
+    firsts = F.array(*[F.lit(first).cast("bigint") for _, first in ranges])
+    ids = F.array(*[F.lit(range_id).cast("bigint") for range_id, _ in ranges])
+    range_of = F.element_at(ids, F.greatest(F.size(F.filter(firsts, lambda b: b <= F.col(position))), F.lit(1)))
+    pos_cols = [c for c in positions.columns]
+    probes = positions.select(
+        *pos_cols, range_of.alias("range_id"), F.lit(None).cast(starts.schema[key].dataType).alias(key),
+        F.lit(None).cast("bigint").alias("start"), F.lit(1).alias("__kind"), F.col(position).alias("__at"),
+    )
+    marks = starts.select(
+        *[F.lit(None).cast(positions.schema[c].dataType).alias(c) for c in pos_cols],
+        "range_id", key, "start", F.lit(0).alias("__kind"), F.col("start").alias("__at"),
+    )
+    w = Window.partitionBy("range_id").orderBy("__at", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    both = probes.unionByName(marks)
+    matched = both.select(
+        *pos_cols,
+        "__kind",
+        F.last(key, ignorenulls=True).over(w).alias(key),
+        F.last("start", ignorenulls=True).over(w).alias("__start"),
+    ).where(F.col("__kind") == 1)
+    return matched.select(*pos_cols, key, (F.col(position) - F.col("__start")).alias("offset"))

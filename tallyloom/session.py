@@ -46,14 +46,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table below the shared scratch folder and read it back.
 
-    Used where a result feeds several actions (a size check and a join, a text export
-    and the returned rows), so that it is neither recomputed nor lost with an executor.
+    Used where a result feeds several actions or branches (a size check and a join, a
+    text export and the returned rows, row tags that must agree between two uses): the
+    rows are computed exactly once, survive the loss of any executor, and the lineage
+    behind them is cut.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_session(app: str = "tallyloom", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
