@@ -130,6 +130,8 @@ def running_counts(
     keyed = tokens.select("*", *[b.alias(nm) for b, nm in zip(block_cols, names)])
     w_local = Window.partitionBy(word, *names).orderBy(*within)
     local = keyed.withColumn("__local", F.row_number().over(w_local))
+    # The totals branch aggregates inside each task before its exchange, so only one
+    # row per (word, block) and task moves; the numbered branch moves every occurrence.
     totals = keyed.groupBy(word, *names).agg(F.count(F.lit(1)).alias("__n"))
     w_prefix = Window.partitionBy(word).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(word, *names, F.coalesce(F.sum("__n").over(w_prefix), F.lit(0)).alias("__off"))

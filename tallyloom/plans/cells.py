@@ -70,7 +70,7 @@ def load_store(
     declared = declared_families(read_table(spark, data_dir, "cell_tables"))
     names = [n for n in sorted(declared) if only is None or n in only]
     store = CellStore(spark)
-    puts = read_table(spark, data_dir, "cell_puts")
+    puts = read_table(spark, data_dir, "cell_puts", spread_rows=True)
     rejected = []
     for name in names:
         store.create_table(name, declared[name])
@@ -89,7 +89,7 @@ def load_store(
 
 def cells_put_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid puts with their reason; written to a quarantine table, never to a cell table."""
-    classified = classify_puts(read_table(spark, data_dir, "cell_puts"), read_table(spark, data_dir, "cell_tables"))
+    classified = classify_puts(read_table(spark, data_dir, "cell_puts", spread_rows=True), read_table(spark, data_dir, "cell_tables"))
     rejected = classified.where(F.col("reason").isNotNull()).select("put_id", "reason")
     path = new_work_dir(spark, "rejected-puts")
     write_quarantine(rejected, path)
@@ -175,7 +175,7 @@ def records_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records as cells in families profile and account, put into a new table."""
     store = CellStore(spark)
     store.create_table("customers", ["profile", "account"])
-    store.put("customers", customer_cells(read_table(spark, data_dir, "customer")))
+    store.put("customers", customer_cells(read_table(spark, data_dir, "customer", spread_rows=True)))
     return store.current("customers").select("row_key", "family", "qualifier", "value", "version")
 
 
@@ -183,14 +183,14 @@ def customer_cells_get(spark: SparkSession, data_dir: str, keys: Sequence[str] =
     """Named cells of chosen customers: ``row_key, name, nation, segment``."""
     store = CellStore(spark)
     store.create_table("customers", ["profile", "account"])
-    store.put("customers", customer_cells(read_table(spark, data_dir, "customer")))
+    store.put("customers", customer_cells(read_table(spark, data_dir, "customer", spread_rows=True)))
     picks = {"name": "profile:name", "nation": "profile:nation", "segment": "account:segment"}
     return store.get("customers", list(keys), picks)
 
 
 def event_cells_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest event type and properties per user, as cells overwritten by event id."""
-    events = read_table(spark, data_dir, "events").where(F.col("user_id").isNotNull())
+    events = read_table(spark, data_dir, "events", spread_rows=True).where(F.col("user_id").isNotNull())
     cells = to_cells(
         events,
         "user_id",

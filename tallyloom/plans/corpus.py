@@ -27,7 +27,7 @@ RUNNING_COUNT_BLOCK_LINES = 1024
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_lines")
+    return read_table(spark, data_dir, "corpus_lines", spread_rows=True)
 
 
 # --- tokenizers -------------------------------------------------------------------

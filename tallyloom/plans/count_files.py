@@ -14,7 +14,7 @@ from tallyloom.sources.tables import read_table
 
 def _valid_counts(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """Valid count rows; invalid lines are set aside in a quarantine table first."""
-    valid, invalid = split_counts(read_table(spark, data_dir, "count_lines"))
+    valid, invalid = split_counts(read_table(spark, data_dir, "count_lines", spread_rows=True))
     write_quarantine(invalid, new_work_dir(spark, f"{label}-rejected"))
     return valid
 

@@ -24,7 +24,7 @@ ORDER_PART_LEAGUE = (1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 1400, 14000, 140000, 999
 
 def load_graph(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """Parsed adjacency lines (``file, offset, src, dsts``); invalid lines go to a quarantine table."""
-    graph, invalid = split_adjacency(read_table(spark, data_dir, "link_lines"))
+    graph, invalid = split_adjacency(read_table(spark, data_dir, "link_lines", spread_rows=True))
     write_quarantine(invalid, new_work_dir(spark, f"{label}-rejected-links"))
     return graph
 
@@ -114,7 +114,7 @@ def rank_by_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_part_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lineitem row is one link from its order key to its part key (``src, dst``)."""
-    return edges_from_pairs(read_table(spark, data_dir, "lineitem"), "l_orderkey", "l_partkey")
+    return edges_from_pairs(read_table(spark, data_dir, "lineitem", spread_rows=True), "l_orderkey", "l_partkey")
 
 
 def order_part_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def sample_positions(
     spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED, n: int = SAMPLE_DRAWS, limit: int = POPULATION_LIMIT
 ) -> DataFrame:
     """``n`` seeded draws of positions among the first ``limit`` corpus rows: ``draw, position``."""
-    corpus = read_table(spark, data_dir, "corpus_lines")
+    corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True)
     return draws(spark, seed, n, corpus_population(corpus, limit))
 
 
@@ -83,7 +83,7 @@ def take_positions(
     spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED, n: int = SAMPLE_DRAWS, limit: int = POPULATION_LIMIT
 ) -> DataFrame:
     """The drawn rows, one per distinct position: ``position, line_id, line, weight``."""
-    corpus = read_table(spark, data_dir, "corpus_lines")
+    corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True)
     population = corpus_population(corpus, limit)
     weights = draw_weights(draws(spark, seed, n, population))
     taken = small_side_join(numbered_head(corpus, population), weights, "position", "inner")
@@ -113,7 +113,7 @@ def sampled_top_words_by_user(
     All seeds share one numbering of the corpus head; their draws are generated and
     joined together, and the top 20 is taken per seed.
     """
-    corpus = read_table(spark, data_dir, "corpus_lines")
+    corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True)
     population = corpus_population(corpus, limit)
     seed_rows = spark.createDataFrame([(s,) for s in dict.fromkeys(seeds)], "seed string")
     weights = draw_weights(draws_for_seeds(seed_rows, n, population), by=("seed",))
@@ -131,7 +131,7 @@ def document_sampled_top_words(
     has lines, document start offsets come from a running sum inside key ranges, and
     each draw finds its document by an as-of match on the start offsets.
     """
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_table(spark, data_dir, "documents", spread_rows=True)
     spans = documents.where(F.col("text").isNotNull()).select(
         "doc_id", F.size(F.split("text", "\n", -1)).cast("bigint").alias("lines")
     )

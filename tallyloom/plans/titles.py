@@ -40,7 +40,7 @@ def count_title_words(lines: DataFrame, side_files: DataFrame, col: str = "line"
 
 
 def _title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles = read_table(spark, data_dir, "titles")
+    titles = read_table(spark, data_dir, "titles", spread_rows=True)
     return count_title_words(titles, read_table(spark, data_dir, "side_files"), col="title")
 
 
@@ -53,7 +53,7 @@ def title_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_title_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title word counts over the ``<title>`` text of raw web pages (entities not decoded)."""
-    titles = page_titles(read_table(spark, data_dir, "pages"))
+    titles = page_titles(read_table(spark, data_dir, "pages", spread_rows=True))
     return count_title_words(titles, read_table(spark, data_dir, "side_files"))
 
 
@@ -138,12 +138,12 @@ def count_document_words(documents: DataFrame) -> DataFrame:
 
 
 def document_top_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    counts = count_document_words(read_table(spark, data_dir, "documents"))
+    counts = count_document_words(read_table(spark, data_dir, "documents", spread_rows=True))
     return top_n(counts, "word", n, ties="desc").select("word", "cnt", "rank")
 
 
 def document_title_statistics(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    counts = count_document_words(read_table(spark, data_dir, "documents"))
+    counts = count_document_words(read_table(spark, data_dir, "documents", spread_rows=True))
     return top_statistics(top_n(counts, "word", n, ties="desc"), n)
 
 

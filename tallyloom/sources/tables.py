@@ -9,5 +9,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input arrived in fewer splits than cores.
+
+    A table stored as one unsplittable file (one Parquet row group) is read by a single
+    task, which would then tokenize or parse the whole table alone. Large inputs arrive
+    in many more splits than there are cores, so for them this adds no exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: tuple[str, ...] | None = None, spread_rows: bool = False) -> DataFrame:
+    """Read one table; ``columns`` prunes the scan, ``spread_rows`` applies :func:`spread`."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    if columns:
+        df = df.select(*columns)
+    return spread(df) if spread_rows else df
