@@ -236,3 +236,19 @@ PAGE_TITLE_COUNT_SQL = _TITLE_COUNTS.replace(
     "WHERE regexp_matches(html, '<title>[^<]*</title>') AND strpos(html, '<title>') = "
     "strpos(html, regexp_extract(html, '<title>[^<]*</title>')))",
 )
+
+TOP_TITLES_GRID_SQL = f"""
+WITH c AS ({_TITLE_COUNTS}),
+r AS (SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word DESC) AS rank FROM c),
+ns AS (SELECT unnest([5, 10, 15, 20, 25]) AS n),
+top AS (SELECT ns.n::INT AS n, 'top' AS kind, r.rank::INT AS rank, r.word, r.cnt FROM ns JOIN r ON r.rank <= ns.n),
+a AS (SELECT n, count(*) AS k, sum(cnt)::HUGEINT AS s, min(cnt) AS mn, max(cnt) AS mx FROM top GROUP BY n),
+m AS (SELECT *, s // n AS mean FROM a),
+v AS (SELECT t.n, sum((t.cnt - m.mean)::HUGEINT * (t.cnt - m.mean)) AS vs FROM top t JOIN m USING (n) GROUP BY t.n)
+SELECT n, kind, rank, word, cnt FROM top
+UNION ALL SELECT n, 'stat', NULL, 'Mean', mean::BIGINT FROM m
+UNION ALL SELECT n, 'stat', NULL, 'Sum', s::BIGINT FROM m
+UNION ALL SELECT n, 'stat', NULL, 'Min', mn::BIGINT FROM m
+UNION ALL SELECT n, 'stat', NULL, 'Max', mx::BIGINT FROM m
+UNION ALL SELECT m.n, 'stat', NULL, 'Var', (v.vs // m.n)::BIGINT FROM m JOIN v USING (n)
+"""

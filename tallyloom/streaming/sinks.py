@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.formats import top_report
 from tallyloom.operators.ranking import top_n
 
 
@@ -33,6 +32,11 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+def report_text(top: list[tuple[str, int]]) -> str:
+    """``top-words = [ (a , 3) , (b , 2) ]`` for (word, count) pairs in rank order."""
+    return "top-words = [ " + " , ".join(f"({w} , {c})" for w, c in top) + " ]"
+
+
 def latest_per_key(log: DataFrame, key: str, value: str) -> DataFrame:
     """The value of each key in its newest batch."""
     newest = F.max(F.struct("batch_id", value)).alias("__n")
@@ -46,6 +50,10 @@ class CountPublisher:
     into the previous top n (a word outside the old top n that was not updated cannot
     enter it, because counts only grow), and (3) publishes the top-n report text. Every
     step writes under the batch id, so a replayed batch rewrites the same folders.
+
+    The batch's updates are persisted for the two uses; the top n (at most ``n`` rows)
+    is the only thing brought to the driver, and it is kept there between batches (and
+    read back from the published tops after a restart).
     """
 
     UPDATE_SCHEMA = "word string, cnt bigint"
@@ -57,23 +65,33 @@ class CountPublisher:
         self.top_path = f"{out_dir}/top"
         self.report_path = f"{out_dir}/report"
         self.n = n
+        self._last: tuple[int, list[tuple[str, int]]] | None = None
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        write_batch(updates.select("word", "cnt"), self.updates_path, batch_id)
-        fresh = spark.read.parquet(_batch_path(self.updates_path, batch_id))
+    def _previous_top(self, spark: SparkSession, batch_id: int) -> list[tuple[str, int]]:
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return self._last[1]
         tops = read_batches(spark, self.top_path, self.TOP_SCHEMA).where(F.col("batch_id") < batch_id)
         last = tops.agg(F.max("batch_id")).first()[0]
-        previous = tops.where(F.col("batch_id") == last).select("word", "cnt") if last is not None else None
-        candidates = fresh
-        if previous is not None:
+        if last is None:
+            return []
+        rows = tops.where(F.col("batch_id") == last).orderBy("rank").collect()
+        return [(r["word"], r["cnt"]) for r in rows]
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        fresh = updates.select("word", "cnt").persist()
+        try:
+            write_batch(fresh, self.updates_path, batch_id)
+            previous = spark.createDataFrame(self._previous_top(spark, batch_id), self.UPDATE_SCHEMA)
             candidates = previous.join(fresh.select("word"), "word", "left_anti").unionByName(fresh)
-        top = top_n(candidates, "word", self.n, ties="desc").select("word", "cnt", "rank")
-        write_batch(top.coalesce(1), self.top_path, batch_id)
-        published = spark.read.parquet(_batch_path(self.top_path, batch_id))
-        entries = F.sort_array(F.collect_list(F.struct("rank", "word", "cnt")))
-        report = published.agg(entries.alias("e")).where(F.size("e") > 0).select(top_report(F.col("e")).alias("report"))
-        write_batch(report.coalesce(1), self.report_path, batch_id)
+            top = [(r["word"], r["cnt"]) for r in top_n(candidates, "word", self.n, ties="desc", rank=None).collect()]
+        finally:
+            fresh.unpersist()
+        ranked = [(w, c, i + 1) for i, (w, c) in enumerate(top)]
+        write_batch(spark.createDataFrame(ranked, self.TOP_SCHEMA).coalesce(1), self.top_path, batch_id)
+        reports = [(report_text(top),)] if top else []
+        write_batch(spark.createDataFrame(reports, self.REPORT_SCHEMA).coalesce(1), self.report_path, batch_id)
+        self._last = (batch_id, top)
 
     # --- published results ----------------------------------------------------------
 
@@ -90,7 +108,7 @@ class CountPublisher:
 
     def final_report(self, spark: SparkSession) -> DataFrame:
         reports = read_batches(spark, self.report_path, self.REPORT_SCHEMA)
-        last = reports.agg(F.max("batch_id")).first()[0]
+        last = reports.where(F.col("report").isNotNull()).agg(F.max("batch_id")).first()[0]
         return reports.where(F.col("batch_id") == last).select("report")
 
 
