@@ -200,7 +200,7 @@ def event_cells_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_current(cells, ("row_key", "qualifier")).select("row_key", "qualifier", "value", "version")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- the same results in DuckDB SQL (tables registered as views) ---------------
 
 _VALID_PUTS = """
 SELECT p.* FROM cell_puts p JOIN (SELECT DISTINCT table_name, family FROM cell_tables) d

@@ -186,7 +186,7 @@ def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_counts(t, block, within).select("line_id", "pos", "word", "cnt")
 
 
-# --- reference SQL (DuckDB, tables registered as views) ---------------------------
+# --- the same results in DuckDB SQL (tables registered as views) ---------------
 
 _P1 = r"[^ \t\n\r\f]+"
 _P3 = r"[^ \t,;.?!:@\[\](){}_*/\-]+"

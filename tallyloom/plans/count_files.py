@@ -36,7 +36,7 @@ def top_words_distinct_counts(spark: SparkSession, data_dir: str, n: int = 10) -
     return top_distinct_counts(valid, "word", n).select("cnt", "word", "rank")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- the same results in DuckDB SQL (tables registered as views) ---------------
 
 _VALID = r"""
 SELECT file, "offset", substr(line, 1, strpos(line, chr(9)) - 1) AS word,

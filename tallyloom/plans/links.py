@@ -134,7 +134,7 @@ def order_part_league_ranks(
     return league_rank_rows(roles, league).select("page", "cnt", "league_rank")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- the same results in DuckDB SQL (tables registered as views) ---------------
 
 _PARSED = r"""
 WITH b AS (

@@ -147,7 +147,7 @@ def document_sampled_top_words(
     return weighted_top_words(lines.select("line", "weight"), long_stop)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- the same results in DuckDB SQL (tables registered as views) ---------------
 
 
 def _draws_sql(seed_sql: str, population_sql: str, n: int = SAMPLE_DRAWS) -> str:

@@ -147,7 +147,7 @@ def document_title_statistics(spark: SparkSession, data_dir: str, n: int = 10) -
     return top_statistics(top_n(counts, "word", n, ties="desc"), n)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- the same results in DuckDB SQL (tables registered as views) ---------------
 
 _LOWER = (
     "regexp_replace(lower(replace({x}, chr(304), 'i' || chr(775))), "

@@ -6,7 +6,7 @@ import pytest
 
 from tallyloom.operators.cells import CellStore
 
-# The three hero rows and the one employee row are small sample records.
+# The hero and employee rows are small records made up for the test.
 POWERS = [
     ("row1", "superman", "strength", "clark", "100"),
     ("row2", "batman", "money", "bruce", "50"),

@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL (DuckDB over the same Parquet tables)."""
+"""Every batch job against its DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,job", CASES, ids=[job for _, job in CASES])
-def test_job_matches_reference_sql(spark, small_dir, module, job):
+def test_job_matches_its_sql(spark, small_dir, module, job):
     df = getattr(module, job)(spark, small_dir)
     assert_matches_sql(df, small_dir, getattr(module, job.upper() + "_SQL"))
 
