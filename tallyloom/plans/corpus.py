@@ -15,7 +15,7 @@ from tallyloom.functions.text import SHORT_STOP_WORDS, normalized, strip_final_c
 from tallyloom.operators.counting import count_words
 from tallyloom.operators.filters import drop_blank as drop_blank_rows
 from tallyloom.operators.filters import drop_stop_words as drop_stop_rows
-from tallyloom.operators.ranking import running_counts, top_n
+from tallyloom.operators.ranking import running_counts, top_n, top_n_per_group
 from tallyloom.operators.tokenize import tokenize
 from tallyloom.session import materialize, new_work_dir
 from tallyloom.sources.side_lists import stop_list
@@ -170,6 +170,32 @@ def write_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return report
 
 
+# --- per-document counts ----------------------------------------------------------
+
+
+def word_count_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitespace tokens counted per document, case kept: ``doc_id, word, cnt``.
+
+    The key is (document, word), so a document that holds a large share of all lines
+    still spreads over many tasks, and each task pre-sums its own rows.
+    """
+    c = _corpus(spark, data_dir)
+    return count_words(tokenize(c, "line", "whitespace", keep=("doc_id",)), by=("doc_id",)).select(
+        "doc_id", "word", "cnt"
+    )
+
+
+def top_words_per_document(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The n most frequent whitespace tokens of every document, smaller word first on ties.
+
+    ``doc_id, rank, word, cnt``. The rank filter becomes a per-task group limit ahead of
+    the exchange, so no document's whole vocabulary has to meet in one task before it
+    is cut to n rows.
+    """
+    counts = word_count_per_document(spark, data_dir)
+    return top_n_per_group(counts, ["doc_id"], "word", n, ties="asc").select("doc_id", "rank", "word", "cnt")
+
+
 # --- running counts ---------------------------------------------------------------
 
 
@@ -310,3 +336,16 @@ SELECT line_id, pos,
        regexp_replace({java_lower_sql('word')}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS word
 FROM ({TOKENIZE_SENTENCE_SQL})
 """
+
+WORD_COUNT_PER_DOCUMENT_SQL = f"""
+SELECT doc_id, word, count(*)::BIGINT AS cnt
+FROM (SELECT doc_id, unnest(regexp_extract_all(line, '{_P1}')) AS word FROM corpus_lines)
+GROUP BY doc_id, word
+"""
+
+TOP_WORDS_PER_DOCUMENT_SQL = f"""
+SELECT doc_id, rank, word, cnt FROM (
+  SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY cnt DESC, word ASC)::INT AS rank, word, cnt
+  FROM ({WORD_COUNT_PER_DOCUMENT_SQL}))
+WHERE rank <= 3
+"""
