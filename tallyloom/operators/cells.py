@@ -22,6 +22,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import small_side_join
 from tallyloom.session import new_work_dir
 
 CELL_COLUMNS = ("row_key", "qualifier", "value", "version", "put_id", "family")
@@ -143,7 +144,9 @@ class CellStore:
             F.col("put_id").cast("bigint"),
             F.col("family").cast("string"),
         )
-        valid.write.insertInto(self._qualified(name))
+        # Rows sorted by key inside each file give row groups narrow key ranges, so the
+        # Parquet statistics skip most of them on a lookup by row key.
+        valid.sortWithinPartitions("family", "row_key", "qualifier").write.insertInto(self._qualified(name))
         return checked.where(F.col("__reason").isNotNull()).select("put_id", F.col("__reason").alias("reason"))
 
     # --- reads ----------------------------------------------------------------------
@@ -162,7 +165,7 @@ class CellStore:
             t = t.where(F.col("family").isin(fams) & column_name().isin(list(columns)))
         if keys is not None:
             if isinstance(keys, DataFrame):
-                t = t.join(F.broadcast(keys.select("row_key").distinct()), "row_key", "left_semi")
+                t = small_side_join(t, keys.select("row_key").distinct(), "row_key", "left_semi")
             else:
                 t = t.where(F.col("row_key").isin(list(keys)))
         return resolve_current(t)

@@ -19,6 +19,12 @@ from tallyloom.streaming.counts import count_changelog, normalized_words, runnin
 from tallyloom.streaming.sinks import BatchAppender, CountPublisher
 from tallyloom.streaming.sources import landing_stream, phrase_events, sequence_stream, trimmed_lines
 
+# State of the running counts grows with the vocabulary and never expires, so it is kept
+# in RocksDB (off the JVM heap, incremental checkpoints) unless the session names a store.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER_SUFFIX = "HDFSBackedStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
 # The top-words report is published at most once per trigger, and triggers are at
 # least this far apart when the query runs continuously.
 REPORT_INTERVAL = "20 milliseconds"
@@ -35,6 +41,13 @@ class StreamRun:
     interval: str = REPORT_INTERVAL
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB when the session still uses the default store."""
+    current = spark.conf.get(STATE_STORE_KEY, None)
+    if current is None or current.endswith(DEFAULT_PROVIDER_SUFFIX):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def _start(writer, run: StreamRun, name: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{run.checkpoint}/{name}")
     if run.available_now:
@@ -76,6 +89,7 @@ def run_counts(
     Without ``stop_words`` words are counted exactly as written; with them, words are
     lower-cased, trimmed and stop words removed first.
     """
+    use_rocksdb_state(spark)
     words = sentence_words(line_stream(spark, landing, run))
     if stop_words is not None:
         words = normalized_words(words, stop_words)
@@ -87,6 +101,7 @@ def run_counts(
 
 def run_changelog(spark: SparkSession, landing: str, run: StreamRun, stop_words: DataFrame) -> BatchAppender:
     """Every intermediate count of each normalized word: ``word, cnt`` rows, one per step."""
+    use_rocksdb_state(spark)
     words = normalized_words(sentence_words(line_stream(spark, landing, run)), stop_words)
     sink = BatchAppender(f"{run.out_dir}/changelog")
     writer = count_changelog(words).writeStream.foreachBatch(sink).outputMode("update")
@@ -98,6 +113,7 @@ def run_phrase_stream(
     spark: SparkSession, phrases: DataFrame, seed: str, events: int, run: StreamRun, count_words: bool = False
 ):
     """The synthetic sentence stream; publishes the events, or their running word counts."""
+    use_rocksdb_state(spark)
     lines = phrase_events(sequence_stream(spark, events), phrases, seed)
     if not count_words:
         sink = BatchAppender(f"{run.out_dir}/events")
