@@ -25,11 +25,3 @@ def colon_line(key: Column | str, value: Column | str) -> Column:
     k = F.col(key) if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
     return F.concat(k, F.lit(": "), v.cast("string"))
-
-
-def top_report(entries: Column) -> Column:
-    """``top-words = [ (a , 3) , (b , 2) ]`` from an array of (word, cnt) structs in rank order."""
-    items = F.transform(
-        entries, lambda e: F.concat(F.lit("("), e["word"], F.lit(" , "), e["cnt"].cast("string"), F.lit(")"))
-    )
-    return F.concat(F.lit("top-words = [ "), F.array_join(items, " , "), F.lit(" ]"))

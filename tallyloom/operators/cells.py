@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import small_side_join
 from tallyloom.session import new_work_dir
 
-CELL_COLUMNS = ("row_key", "qualifier", "value", "version", "put_id", "family")
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 FAMILIES_PROPERTY = "cells.families"
 

@@ -56,6 +56,7 @@ def number_rows(
     ranges = per_range.select(
         "range_id", "rows", F.coalesce(F.sum("rows").over(w), F.lit(0)).cast("bigint").alias("first_position")
     )
+    # One row per range: bounded by the number of ranges, never by the data.
     numbered = tagged.join(F.broadcast(ranges.select("range_id", "first_position")), "range_id")
     numbered = numbered.withColumn(position, F.col("first_position") + F.col("__local")).drop(
         "first_position", "__local", "range_id"
@@ -97,12 +98,6 @@ def take_positions(numbered: DataFrame, weights: DataFrame, position: str = "pos
     return small_side_join(numbered, weights, position, "inner")
 
 
-def population_size(ranges: DataFrame, limit: int | None = None) -> int:
-    """Rows of a numbered table (one small aggregate over the per-range counts), capped at ``limit``."""
-    total = ranges.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    return int(total if limit is None else min(limit, total))
-
-
 def first_positions(numbered: DataFrame, count: int, position: str = "position") -> DataFrame:
     return numbered.where(F.col(position) < F.lit(count))
 

@@ -14,11 +14,6 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.select(F.input_file_name().alias("file"), strip_final_cr("value").alias("line"))
 
 
-def corpus_lines(corpus: DataFrame) -> DataFrame:
-    """Corpus rows as read: one row per stored line, copies included, final CR removed."""
-    return corpus.select("doc_id", "line_no", strip_final_cr("line").alias("line"))
-
-
 def document_lines(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Cut each document's text at every LF, keeping empty pieces: ``doc_id, piece, line``.
 
