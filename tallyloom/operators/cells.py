@@ -125,14 +125,16 @@ class CellStore:
         """Append the valid cells; return the rejected ones (``put_id, reason``), written nowhere.
 
         ``cells`` has ``row_key, family, qualifier, value, version`` and optionally
-        ``put_id``. A cell is rejected when its family is not declared for the table or
-        it has no value; nothing of a rejected cell is written.
+        ``put_id``. A cell is rejected when its family is not declared for the table, or
+        it has no value or no version; nothing of a rejected cell is written.
         """
         declared = self.families(name)
         if "put_id" not in cells.columns:
             cells = cells.withColumn("put_id", F.lit(None).cast("bigint"))
-        reason = F.when(~F.col("family").isin(declared), F.lit("undeclared family")).when(
-            F.col("value").isNull(), F.lit("no value")
+        reason = (
+            F.when(~F.col("family").isin(declared), F.lit("undeclared family"))
+            .when(F.col("value").isNull(), F.lit("no value"))
+            .when(F.col("version").isNull(), F.lit("no version"))
         )
         checked = cells.withColumn("__reason", reason)
         valid = checked.where(F.col("__reason").isNull()).select(

@@ -90,11 +90,11 @@ def test_sparse_row(spark, store):
 
 def test_undeclared_family_writes_nothing(spark, store):
     bad = spark.createDataFrame(
-        [(7, "row1", "misc", "x", "y", 9), (8, "row1", "personal", "hero", None, 9)],
+        [(7, "row1", "misc", "x", "y", 9), (8, "row1", "personal", "hero", None, 9), (9, "row1", "personal", "hero", "z", None)],
         "put_id long, row_key string, family string, qualifier string, value string, version long",
     )
     rejected = sorted((r["put_id"], r["reason"]) for r in store.put("powers", bad).collect())
-    assert rejected == [(7, "undeclared family"), (8, "no value")]
+    assert rejected == [(7, "undeclared family"), (8, "no value"), (9, "no version")]
     assert store.current("powers").count() == 12
     assert store.puts("powers").count() == 12
 
