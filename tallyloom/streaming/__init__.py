@@ -1,0 +1 @@
+"""Structured Streaming: landing-folder and synthetic sources, stateful counts, idempotent sinks."""
