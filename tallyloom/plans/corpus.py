@@ -202,14 +202,14 @@ def top_words_per_document(spark: SparkSession, data_dir: str, n: int = 3) -> Da
 def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each whitespace token with its word's count so far, in document order.
 
-    Order: doc_id, line_no, line_id, then the row itself (copies of a row follow each
-    other, each with all its tokens), then pos.
+    Order: doc_id, line_no, line_id; the copies of a row follow each other, each with all
+    its tokens in position order. Blocks of lines (a document and a range of line
+    numbers) bound what one task numbers; copies are counted as a multiplicity.
     """
-    c = _corpus(spark, data_dir).withColumn("row_tag", F.monotonically_increasing_id())
-    t = tokenize(c, "line", "whitespace", keep=("doc_id", "line_no", "line_id", "row_tag"))
+    c = _corpus(spark, data_dir)
+    t = tokenize(c, "line", "whitespace", keep=("doc_id", "line_no", "line_id"))
     block = [F.col("doc_id"), F.floor(F.col("line_no") / RUNNING_COUNT_BLOCK_LINES)]
-    within = ["line_no", "line_id", "row_tag", "pos"]
-    return running_counts(t, block, within).select("line_id", "pos", "word", "cnt")
+    return running_counts(t, ["doc_id", "line_no", "line_id"], block).select("line_id", "pos", "word", "cnt")
 
 
 # --- the same results in DuckDB SQL (tables registered as views) ---------------

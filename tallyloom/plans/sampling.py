@@ -41,6 +41,9 @@ TOP_WORDS = 20
 DEFAULT_SEED = "42"
 USER_SEEDS = ("42", "user-7", " User-7 ", "u9")
 LINE_ORDER = ("doc_id", "line_no", "line_id")
+# Copies of a row are told apart by where they are stored, so a large group of copies
+# still splits across ranges when rows are numbered.
+ROW_ORDER = (*LINE_ORDER, "row_file", "row_index")
 
 
 def corpus_population(corpus: DataFrame, limit: int = POPULATION_LIMIT) -> int:
@@ -49,8 +52,8 @@ def corpus_population(corpus: DataFrame, limit: int = POPULATION_LIMIT) -> int:
 
 def numbered_head(corpus: DataFrame, population: int) -> DataFrame:
     """The first ``population`` corpus rows with their positions: ``position, line_id, line``."""
-    candidates = first_rows(corpus.select(*LINE_ORDER, "line"), list(LINE_ORDER), population)
-    numbered, _ = number_rows(candidates, list(LINE_ORDER))
+    candidates = first_rows(corpus.select(*ROW_ORDER, "line"), list(ROW_ORDER), population)
+    numbered, _ = number_rows(candidates, list(ROW_ORDER))
     return first_positions(numbered, population).select("position", "line_id", "line")
 
 
@@ -75,7 +78,7 @@ def sample_positions(
     spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED, n: int = SAMPLE_DRAWS, limit: int = POPULATION_LIMIT
 ) -> DataFrame:
     """``n`` seeded draws of positions among the first ``limit`` corpus rows: ``draw, position``."""
-    corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True)
+    corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True, row_identity=True)
     return draws(spark, seed, n, corpus_population(corpus, limit))
 
 
@@ -83,7 +86,7 @@ def take_positions(
     spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED, n: int = SAMPLE_DRAWS, limit: int = POPULATION_LIMIT
 ) -> DataFrame:
     """The drawn rows, one per distinct position: ``position, line_id, line, weight``."""
-    corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True)
+    corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True, row_identity=True)
     population = corpus_population(corpus, limit)
     weights = draw_weights(draws(spark, seed, n, population))
     taken = small_side_join(numbered_head(corpus, population), weights, "position", "inner")
@@ -113,7 +116,7 @@ def sampled_top_words_by_user(
     All seeds share one numbering of the corpus head; their draws are generated and
     joined together, and the top 20 is taken per seed.
     """
-    corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True)
+    corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True, row_identity=True)
     population = corpus_population(corpus, limit)
     seed_rows = spark.createDataFrame([(s,) for s in dict.fromkeys(seeds)], "seed string")
     weights = draw_weights(draws_for_seeds(seed_rows, n, population), by=("seed",))

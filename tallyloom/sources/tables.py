@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,9 +23,27 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns: tuple[str, ...] | None = None, spread_rows: bool = False) -> DataFrame:
-    """Read one table; ``columns`` prunes the scan, ``spread_rows`` applies :func:`spread`."""
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: tuple[str, ...] | None = None,
+    spread_rows: bool = False,
+    row_identity: bool = False,
+) -> DataFrame:
+    """Read one table.
+
+    ``columns`` prunes the scan; ``spread_rows`` applies :func:`spread`; ``row_identity``
+    adds ``row_file`` (a hash of the file path) and ``row_index`` (the row's index in its
+    file), which tell apart rows that are otherwise equal, the same way on every run.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
     if columns:
         df = df.select(*columns)
+    if row_identity:
+        df = df.select(
+            "*",
+            F.xxhash64(F.col("_metadata.file_path")).alias("row_file"),
+            F.col("_metadata.row_index").alias("row_index"),
+        )
     return spread(df) if spread_rows else df
