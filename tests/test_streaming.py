@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 
 import pytest
@@ -76,3 +77,39 @@ def test_lines_are_trimmed_and_blank_ones_dropped(spark):
     _land(spark, landing, 0, "one.txt", [" a \t", "\x0c", "　"])
     got = sorted(tuple(r) for r in run_lines(spark, f"{landing}/*", run).rows(spark, "file_name string, line_no int, line string").collect())
     assert got == [("one.txt", 0, "a"), ("one.txt", 2, "　")]
+
+
+def test_replayed_batch_leaves_the_sinks_unchanged(spark):
+    from tallyloom.streaming.sinks import BatchAppender, CountPublisher
+
+    out = new_work_dir(spark, "replay")
+    pub = CountPublisher(out, n=2)
+    first = spark.createDataFrame([("cow", 2), ("moon", 1)], "word string, cnt bigint")
+    second = spark.createDataFrame([("cow", 3), ("sun", 4)], "word string, cnt bigint")
+    pub(first, 0)
+    pub(second, 1)
+    before = sorted(tuple(r) for r in pub.update_log(spark).collect())
+    top_before = [tuple(r) for r in pub.final_top(spark).orderBy("rank").collect()]
+    again = CountPublisher(out, n=2)  # a restarted process replays batch 1
+    again(second, 1)
+    assert sorted(tuple(r) for r in again.update_log(spark).collect()) == before
+    assert [tuple(r) for r in again.final_top(spark).orderBy("rank").collect()] == top_before == [
+        ("sun", 4, 1),
+        ("cow", 3, 2),
+    ]
+    appender = BatchAppender(new_work_dir(spark, "replay-rows"))
+    appender(first, 5)
+    appender(first, 5)
+    assert appender.rows(spark, "word string, cnt bigint").count() == 2
+
+
+def test_changelog_resumes_without_repeating_steps(spark, stop):
+    landing, run = _run(spark, "changelog-restart")
+    _land(spark, landing, 0, "one.txt", FILE_1)
+    run_changelog(spark, f"{landing}/*", run, stop)
+    _land(spark, landing, 1, "two.txt", FILE_2)
+    rows = run_changelog(spark, f"{landing}/*", run, stop).rows(spark, "word string, cnt bigint").collect()
+    steps = collections.Counter((r["word"], r["cnt"]) for r in rows)
+    assert steps == collections.Counter(
+        [("", 1), ("cow", 1), ("cow", 2), ("cow", 3), ("said", 1), ("well-known", 1), ("moon", 1)]
+    )
