@@ -25,3 +25,20 @@ def small_side_join(
     """Join ``large`` with a side table, broadcasting it only after checking its size."""
     side = F.broadcast(small) if is_small(small, limit) else small
     return large.join(side, on, how)
+
+
+def bounded_side_join(
+    large: DataFrame,
+    small: DataFrame,
+    on: str | list[str],
+    how: str,
+    max_rows: int,
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join with a side table whose row count is bounded by construction (``max_rows``).
+
+    The bound comes from a parameter (for example the number of draws), so no job is
+    needed to check it; above ``limit`` the join is a shuffle join.
+    """
+    side = F.broadcast(small) if max_rows <= limit else small
+    return large.join(side, on, how)

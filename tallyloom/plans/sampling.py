@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import normalized
 from tallyloom.operators.counting import count_words
 from tallyloom.operators.filters import drop_stop_words
-from tallyloom.operators.joins import small_side_join
+from tallyloom.operators.joins import bounded_side_join
 from tallyloom.operators.positions import (
     draw_weights,
     draws,
@@ -89,7 +89,7 @@ def take_positions(
     corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True, row_identity=True)
     population = corpus_population(corpus, limit)
     weights = draw_weights(draws(spark, seed, n, population))
-    taken = small_side_join(numbered_head(corpus, population), weights, "position", "inner")
+    taken = bounded_side_join(numbered_head(corpus, population), weights, "position", "inner", max_rows=n)
     return taken.select("position", "line_id", "line", "weight")
 
 
@@ -144,7 +144,7 @@ def document_sampled_top_words(
     located = locate_positions(starts, ranges, weights, "doc_id").select(
         "doc_id", F.col("offset").cast("int").alias("piece"), "weight"
     )
-    drawn_docs = small_side_join(documents, located.select("doc_id").distinct(), "doc_id", "left_semi")
+    drawn_docs = bounded_side_join(documents, located.select("doc_id").distinct(), "doc_id", "left_semi", max_rows=n)
     lines = document_lines(drawn_docs).join(located, ["doc_id", "piece"], "inner")
     long_stop = stop_list(read_table(spark, data_dir, "side_files"), "long_stop.txt")
     return weighted_top_words(lines.select("line", "weight"), long_stop)
