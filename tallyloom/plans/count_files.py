@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import top_distinct_counts, top_n, top_statistics
 from tallyloom.session import new_work_dir

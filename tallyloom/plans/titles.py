@@ -20,7 +20,8 @@ from tallyloom.session import materialize, new_work_dir
 from tallyloom.sources.lines import document_lines, page_titles
 from tallyloom.sources.side_lists import delimiter_token_pattern, stop_list
 from tallyloom.sources.side_lists import read_side_list as side_list_sets
-from tallyloom.sources.sinks import read_lines_back, write_lines, write_pairs as write_pair_lines
+from tallyloom.sources.sinks import read_lines_back
+from tallyloom.sources.sinks import write_pairs as write_pair_lines
 from tallyloom.sources.tables import read_table
 
 GRADED_N = (5, 10, 15, 20, 25)
