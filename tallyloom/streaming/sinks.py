@@ -101,6 +101,11 @@ class CountPublisher:
     def current_counts(self, spark: SparkSession) -> DataFrame:
         return latest_per_key(self.update_log(spark), "word", "cnt")
 
+    def top_history(self, spark: SparkSession) -> DataFrame:
+        """The top n published at every trigger: ``batch_id, rank, word, cnt``."""
+        tops = read_batches(spark, self.top_path, self.TOP_SCHEMA)
+        return tops.select(F.col("batch_id").cast("bigint").alias("batch_id"), "rank", "word", "cnt")
+
     def final_top(self, spark: SparkSession) -> DataFrame:
         tops = read_batches(spark, self.top_path, self.TOP_SCHEMA)
         last = tops.agg(F.max("batch_id")).first()[0]
