@@ -60,11 +60,13 @@ class CountPublisher:
     TOP_SCHEMA = "word string, cnt bigint, rank int"
     REPORT_SCHEMA = "report string"
 
-    def __init__(self, out_dir: str, n: int = 10):
+    def __init__(self, out_dir: str, n: int = 10, snapshot_every: int = 50):
         self.updates_path = f"{out_dir}/updates"
         self.top_path = f"{out_dir}/top"
         self.report_path = f"{out_dir}/report"
+        self.snapshot_path = f"{out_dir}/snapshots"
         self.n = n
+        self.snapshot_every = snapshot_every
         self._last: tuple[int, list[tuple[str, int]]] | None = None
 
     def _previous_top(self, spark: SparkSession, batch_id: int) -> list[tuple[str, int]]:
@@ -92,14 +94,39 @@ class CountPublisher:
         reports = [(report_text(top),)] if top else []
         write_batch(spark.createDataFrame(reports, self.REPORT_SCHEMA).coalesce(1), self.report_path, batch_id)
         self._last = (batch_id, top)
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self.write_snapshot(spark, batch_id)
+
+    def write_snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        """Current counts as of ``batch_id``, so later reads skip the log before it."""
+        write_batch(self._counts_as_of(spark, batch_id), self.snapshot_path, batch_id)
 
     # --- published results ----------------------------------------------------------
 
     def update_log(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.updates_path, self.UPDATE_SCHEMA).select("batch_id", "word", "cnt")
 
+    def _counts_as_of(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """Latest count per word up to ``batch_id`` (all batches when None).
+
+        Starts from the newest snapshot at or before that batch and adds only the log
+        written after it, so the read does not grow with the length of the stream.
+        """
+        snaps = read_batches(spark, self.snapshot_path, self.UPDATE_SCHEMA)
+        if batch_id is not None:
+            snaps = snaps.where(F.col("batch_id") <= batch_id)
+        base = snaps.agg(F.max("batch_id")).first()[0]
+        log = self.update_log(spark)
+        if batch_id is not None:
+            log = log.where(F.col("batch_id") <= batch_id)
+        if base is not None:
+            log = log.where(F.col("batch_id") > base).unionByName(
+                snaps.where(F.col("batch_id") == base).select("batch_id", "word", "cnt")
+            )
+        return latest_per_key(log, "word", "cnt")
+
     def current_counts(self, spark: SparkSession) -> DataFrame:
-        return latest_per_key(self.update_log(spark), "word", "cnt")
+        return self._counts_as_of(spark)
 
     def top_history(self, spark: SparkSession) -> DataFrame:
         """The top n published at every trigger: ``batch_id, rank, word, cnt``."""

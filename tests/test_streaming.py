@@ -113,3 +113,25 @@ def test_changelog_resumes_without_repeating_steps(spark, stop):
     assert steps == collections.Counter(
         [("", 1), ("cow", 1), ("cow", 2), ("cow", 3), ("said", 1), ("well-known", 1), ("moon", 1)]
     )
+
+
+def test_snapshots_give_the_same_counts(spark):
+    from tallyloom.streaming.sinks import CountPublisher
+
+    batches = [
+        [("cow", 1), ("moon", 2)],
+        [("cow", 4)],
+        [("sun", 1), ("moon", 3)],
+        [("cow", 5), ("star", 2)],
+        [("sun", 7)],
+    ]
+    plain = CountPublisher(new_work_dir(spark, "plain"), n=2, snapshot_every=0)
+    snapped = CountPublisher(new_work_dir(spark, "snapped"), n=2, snapshot_every=2)
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "word string, cnt bigint")
+        plain(df, i)
+        snapped(df, i)
+    expected = {"cow": 5, "moon": 3, "sun": 7, "star": 2}
+    assert {r["word"]: r["cnt"] for r in plain.current_counts(spark).collect()} == expected
+    assert {r["word"]: r["cnt"] for r in snapped.current_counts(spark).collect()} == expected
+    assert snapped._counts_as_of(spark, 1).count() == 2
