@@ -1,8 +1,8 @@
 """Idempotent micro-batch sinks.
 
-Each micro-batch writes into its own ``batch_id=N`` folder, replacing it when the batch
-is replayed after a failure, so a replay leaves the published tables unchanged. Reads
-resolve the newest row per key.
+Each micro-batch writes into its own ``batch_id=N`` folder exactly once: a replayed
+batch (same input after a failure) finds the finished folder and leaves it as it is, so
+a replay leaves the published tables unchanged. Reads resolve the newest row per key.
 """
 
 from __future__ import annotations
@@ -17,9 +17,24 @@ def _batch_path(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """True when a write into ``folder`` finished (Spark's ``_SUCCESS`` marker is there)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(_batch_path(path, batch_id))
+    """Write one micro-batch's rows into its own folder, once.
+
+    Spark replays a micro-batch with the same input after a failure, so a batch whose
+    earlier write finished is skipped; only an unfinished attempt is replaced.
+    """
+    target = _batch_path(path, batch_id)
+    if _committed(df.sparkSession, target):
+        return
+    df.write.mode("overwrite").parquet(target)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
