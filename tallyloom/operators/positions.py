@@ -129,8 +129,10 @@ def weighted_starts(
     """Start offset of every row when each row spans ``weight`` positions, in ``order``.
 
     Returns ``(rows with range_id and start, [(range_id, first offset)] in order)``. Rows are
-    range-partitioned on ``order``; a running sum runs inside each range, and ranges are
-    shifted by the totals of the ranges before them (one small list on the driver).
+    range-partitioned on ``order`` and written once with their range id (one row per
+    input row, e.g. per document, never per line); a running sum runs inside each range,
+    and ranges are shifted by the totals of the ranges before them (one small list on
+    the driver).
     """
     n = _range_count(df.sparkSession, num_ranges)
     rid = F.monotonically_increasing_id()
@@ -145,9 +147,10 @@ def weighted_starts(
     for range_id, w in totals:
         firsts[range_id] = acc
         acc += int(w or 0)
-    first_col = F.element_at(
-        F.create_map(*[x for k, v in firsts.items() for x in (F.lit(k), F.lit(v))]), F.col("range_id")
-    ) if firsts else F.lit(0)
+    first_col = F.lit(0)
+    if firsts:
+        offsets = F.create_map(*[x for k, v in firsts.items() for x in (F.lit(k), F.lit(v))])
+        first_col = F.element_at(offsets, F.col("range_id"))
     w = Window.partitionBy("range_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.withColumn(
         "start", (first_col + F.coalesce(F.sum(weight).over(w), F.lit(0))).cast("bigint")
