@@ -3,8 +3,8 @@
 The running count is Spark's own streaming aggregate: state per word lives in the
 state store (checkpointed with the query), never expires, and in ``update`` mode each
 micro-batch emits the new totals of the words it touched. The changelog, which needs
-every intermediate count, keeps the previous total per word in a custom state and
-expands ``(old, new]`` into one row per step.
+every intermediate count, keeps the previous total per word in a custom state, fed with
+per-partition word sums, and expands ``(old, new]`` into one row per step.
 """
 
 from __future__ import annotations
@@ -46,13 +46,25 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     yield pd.DataFrame({"word": [key[0]], "old": [old], "new": [new]})
 
 
+def _partition_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum one partition's ``(word, n)`` rows per word (vectorized, bounded by its vocabulary)."""
+    parts = [b.groupby("word", sort=False)["n"].sum() for b in batches if len(b)]
+    if parts:
+        total = pd.concat(parts).groupby(level=0, sort=False).sum()
+        yield pd.DataFrame({"word": total.index.astype(object), "n": total.to_numpy(dtype="int64")})
+
+
 def count_changelog(words: DataFrame) -> DataFrame:
     """Every intermediate count: a word with final count c yields (word, 1) .. (word, c).
 
-    Only a count column crosses into Python (Arrow batches); the expansion into steps
-    runs in the JVM with ``sequence`` and ``explode``.
+    Each partition of a micro-batch first sums its own words (a stateless, vectorized
+    combine), so the state function gets at most one row per word and partition, however
+    frequent the word; the expansion into steps runs in the JVM with ``sequence`` and
+    ``explode``.
     """
-    steps = words.select("word", F.lit(1).cast("long").alias("n")).groupBy("word").applyInPandasWithState(
+    ones = words.select("word", F.lit(1).cast("long").alias("n"))
+    combined = ones.mapInPandas(_partition_counts, schema="word string, n long")
+    steps = combined.groupBy("word").applyInPandasWithState(
         _advance,
         outputStructType="word string, old long, new long",
         stateStructType="total long",
