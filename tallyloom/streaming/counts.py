@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyloom.functions.text import normalized
+from tallyloom.functions.text import sentence_tokens as sentence_tokens_of
 from tallyloom.operators.filters import drop_stop_words
 from tallyloom.operators.tokenize import tokenize
 
@@ -54,16 +55,36 @@ def _partition_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield pd.DataFrame({"word": total.index.astype(object), "n": total.to_numpy(dtype="int64")})
 
 
+def line_word_counts(lines: DataFrame, stop_words: list[str], col: str = "line") -> DataFrame:
+    """Normalized sentence words of each line with their count in that line: ``word, n``.
+
+    Built with array functions inside the JVM (tokens, lower-case and trim, stop words
+    as a literal set, distinct words and their counts), so a word repeated in a line
+    leaves the line as one row.
+    """
+    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
+    words = F.transform(sentence_tokens_of(col), lambda t: normalized(t))
+    kept = F.filter(words, lambda t: ~F.array_contains(stop, t))
+    pairs = F.transform(
+        F.array_distinct(kept),
+        lambda w: F.struct(w.alias("word"), F.size(F.filter(kept, lambda t: t == w)).cast("long").alias("n")),
+    )
+    return lines.select(F.inline(pairs))
+
+
 def count_changelog(words: DataFrame) -> DataFrame:
     """Every intermediate count: a word with final count c yields (word, 1) .. (word, c).
 
+    ``words`` has one row per occurrence (``word``), or per word and line with its
+    count there (``word, n``, see :func:`line_word_counts`).
+
     Each partition of a micro-batch first sums its own words (a stateless, vectorized
     combine), so the state function gets at most one row per word and partition, however
     frequent the word; the expansion into steps runs in the JVM with ``sequence`` and
     ``explode``.
     """
-    ones = words.select("word", F.lit(1).cast("long").alias("n"))
-    combined = ones.mapInPandas(_partition_counts, schema="word string, n long")
+    counted = words if "n" in words.columns else words.select("word", F.lit(1).cast("long").alias("n"))
+    combined = counted.select("word", "n").mapInPandas(_partition_counts, schema="word string, n long")
     steps = combined.groupBy("word").applyInPandasWithState(
         _advance,
         outputStructType="word string, old long, new long",

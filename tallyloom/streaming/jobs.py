@@ -15,7 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.streaming.counts import count_changelog, normalized_words, running_counts, sentence_words
+from tallyloom.streaming.counts import (
+    count_changelog,
+    line_word_counts,
+    normalized_words,
+    running_counts,
+    sentence_words,
+)
 from tallyloom.streaming.sinks import BatchAppender, CountPublisher
 from tallyloom.streaming.sources import landing_stream, phrase_events, sequence_stream, trimmed_lines
 
@@ -99,10 +105,22 @@ def run_counts(
     return publisher
 
 
+# A stop list is a side file of words; refuse one that is implausibly large to inline.
+MAX_STOP_WORDS = 100_000
+
+
+def stop_word_list(stop_words: DataFrame) -> list[str]:
+    """The distinct stop words (column ``item``) as a list, after checking their number."""
+    rows = stop_words.select("item").distinct().limit(MAX_STOP_WORDS + 1).collect()
+    if len(rows) > MAX_STOP_WORDS:
+        raise ValueError(f"more than {MAX_STOP_WORDS} stop words")
+    return sorted(r["item"] for r in rows if r["item"] is not None)
+
+
 def run_changelog(spark: SparkSession, landing: str, run: StreamRun, stop_words: DataFrame) -> BatchAppender:
     """Every intermediate count of each normalized word: ``word, cnt`` rows, one per step."""
     use_rocksdb_state(spark)
-    words = normalized_words(sentence_words(line_stream(spark, landing, run)), stop_words)
+    words = line_word_counts(line_stream(spark, landing, run), stop_word_list(stop_words))
     sink = BatchAppender(f"{run.out_dir}/changelog")
     writer = count_changelog(words).writeStream.foreachBatch(sink).outputMode("update")
     _finish(_start(writer, run, "changelog"), run)

@@ -135,3 +135,14 @@ def test_snapshots_give_the_same_counts(spark):
     assert {r["word"]: r["cnt"] for r in plain.current_counts(spark).collect()} == expected
     assert {r["word"]: r["cnt"] for r in snapped.current_counts(spark).collect()} == expected
     assert snapped._counts_as_of(spark, 1).count() == 2
+
+
+def test_line_word_counts_match_a_direct_count(spark):
+    from tallyloom.streaming.counts import line_word_counts
+
+    lines = ['"The cow," she said.', "", "cow Cow  COW the", "123", " x-y x-y |"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = collections.Counter()
+    for r in line_word_counts(df, ["the", "she"]).collect():
+        got[r["word"]] += r["n"]
+    assert got == collections.Counter({"": 3, "cow": 4, "said": 1, "x-y": 2, "|": 1})
