@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
         spark = local_session(cores=args.local)
     else:
         # Under spark-submit the master and resources come from the submission.
-        spark = SparkSession.builder.appName(f"tallyloom {args.job}").getOrCreate()
+        spark = SparkSession.builder.appName(f"tallyloom {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = job(spark, args.data_dir, **{k: _value(v) for k, v in kwargs.items()})
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
