@@ -46,13 +46,21 @@ LINE_ORDER = ("doc_id", "line_no", "line_id")
 ROW_ORDER = (*LINE_ORDER, "row_file", "row_index")
 
 
-def corpus_population(corpus: DataFrame, limit: int = POPULATION_LIMIT) -> int:
-    return min(limit, corpus.count())
+def corpus_population(corpus: DataFrame, limit: int = POPULATION_LIMIT) -> tuple[int, int]:
+    """``(population, rows)``: the table's row count capped at ``limit``, and the count."""
+    rows = corpus.count()
+    return min(limit, rows), rows
 
 
-def numbered_head(corpus: DataFrame, population: int) -> DataFrame:
-    """The first ``population`` corpus rows with their positions: ``position, line_id, line``."""
-    candidates = first_rows(corpus.select(*ROW_ORDER, "line"), list(ROW_ORDER), population)
+def numbered_head(corpus: DataFrame, population: int, rows: int | None = None) -> DataFrame:
+    """The first ``population`` corpus rows with their positions: ``position, line_id, line``.
+
+    When the population is the whole table (``rows`` known and not larger), every row
+    is a candidate and the bounding pass is skipped.
+    """
+    keyed = corpus.select(*ROW_ORDER, "line")
+    whole = rows is not None and population >= rows
+    candidates = keyed if whole else first_rows(keyed, list(ROW_ORDER), population)
     numbered, _ = number_rows(candidates, list(ROW_ORDER))
     return first_positions(numbered, population).select("position", "line_id", "line")
 
@@ -79,7 +87,7 @@ def sample_positions(
 ) -> DataFrame:
     """``n`` seeded draws of positions among the first ``limit`` corpus rows: ``draw, position``."""
     corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True, row_identity=True)
-    return draws(spark, seed, n, corpus_population(corpus, limit))
+    return draws(spark, seed, n, corpus_population(corpus, limit)[0])
 
 
 def take_positions(
@@ -87,9 +95,9 @@ def take_positions(
 ) -> DataFrame:
     """The drawn rows, one per distinct position: ``position, line_id, line, weight``."""
     corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True, row_identity=True)
-    population = corpus_population(corpus, limit)
+    population, rows = corpus_population(corpus, limit)
     weights = draw_weights(draws(spark, seed, n, population))
-    taken = bounded_side_join(numbered_head(corpus, population), weights, "position", "inner", max_rows=n)
+    taken = bounded_side_join(numbered_head(corpus, population, rows), weights, "position", "inner", max_rows=n)
     return taken.select("position", "line_id", "line", "weight")
 
 
@@ -117,10 +125,10 @@ def sampled_top_words_by_user(
     joined together, and the top 20 is taken per seed.
     """
     corpus = read_table(spark, data_dir, "corpus_lines", spread_rows=True, row_identity=True)
-    population = corpus_population(corpus, limit)
+    population, rows = corpus_population(corpus, limit)
     seed_rows = spark.createDataFrame([(s,) for s in dict.fromkeys(seeds)], "seed string")
     weights = draw_weights(draws_for_seeds(seed_rows, n, population), by=("seed",))
-    lines = weights.join(numbered_head(corpus, population), "position", "inner")
+    lines = weights.join(numbered_head(corpus, population, rows), "position", "inner")
     long_stop = stop_list(read_table(spark, data_dir, "side_files"), "long_stop.txt")
     return weighted_top_words(lines.select("seed", "line", "weight"), long_stop, by=("seed",))
 
