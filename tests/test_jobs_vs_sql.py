@@ -17,9 +17,15 @@ CASES = [
 ]
 
 
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
 @pytest.mark.parametrize("module,job", CASES, ids=[job for _, job in CASES])
 def test_job_matches_its_sql(spark, small_dir, module, job):
     df = getattr(module, job)(spark, small_dir)
+    if module is not streams:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in PYTHON_NODES), plan
     assert_matches_sql(df, small_dir, getattr(module, job.upper() + "_SQL"))
 
 
