@@ -5,7 +5,7 @@ with a checkpoint, publish through idempotent sinks, and read the published resu
 to finish. With ``available_now=True`` the query processes whatever has arrived (in as
 many micro-batches as ``max_files_per_trigger`` allows) and stops; run it again with the
 same checkpoint to pick up where it stopped. Without it, the query runs with a
-processing-time trigger until stopped.
+processing-time trigger until stopped; the returned sink carries it as ``.query``.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def run_lines(spark: SparkSession, landing: str, run: StreamRun) -> BatchAppende
     """Publish the trimmed, non-blank lines of arriving files: ``file_name, line_no, line``."""
     sink = BatchAppender(f"{run.out_dir}/lines")
     query = _start(line_stream(spark, landing, run).writeStream.foreachBatch(sink).outputMode("append"), run, "lines")
-    _finish(query, run)
+    sink.query = _finish(query, run)
     return sink
 
 
@@ -101,7 +101,7 @@ def run_counts(
         words = normalized_words(words, stop_words)
     publisher = CountPublisher(run.out_dir, n)
     writer = running_counts(words).writeStream.foreachBatch(publisher).outputMode("update")
-    _finish(_start(writer, run, "counts"), run)
+    publisher.query = _finish(_start(writer, run, "counts"), run)
     return publisher
 
 
@@ -123,7 +123,7 @@ def run_changelog(spark: SparkSession, landing: str, run: StreamRun, stop_words:
     words = line_word_counts(line_stream(spark, landing, run), stop_word_list(stop_words))
     sink = BatchAppender(f"{run.out_dir}/changelog")
     writer = count_changelog(words).writeStream.foreachBatch(sink).outputMode("update")
-    _finish(_start(writer, run, "changelog"), run)
+    sink.query = _finish(_start(writer, run, "changelog"), run)
     return sink
 
 
@@ -135,9 +135,9 @@ def run_phrase_stream(
     lines = phrase_events(sequence_stream(spark, events), phrases, seed)
     if not count_words:
         sink = BatchAppender(f"{run.out_dir}/events")
-        _finish(_start(lines.writeStream.foreachBatch(sink).outputMode("append"), run, "events"), run)
+        sink.query = _finish(_start(lines.writeStream.foreachBatch(sink).outputMode("append"), run, "events"), run)
         return sink
     publisher = CountPublisher(run.out_dir)
     counts = running_counts(sentence_words(lines))
-    _finish(_start(counts.writeStream.foreachBatch(publisher).outputMode("update"), run, "counts"), run)
+    publisher.query = _finish(_start(counts.writeStream.foreachBatch(publisher).outputMode("update"), run, "counts"), run)
     return publisher

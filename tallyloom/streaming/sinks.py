@@ -82,6 +82,7 @@ class CountPublisher:
         self.snapshot_path = f"{out_dir}/snapshots"
         self.n = n
         self.snapshot_every = snapshot_every
+        self.query = None
         self._last: tuple[int, list[tuple[str, int]]] | None = None
 
     def _previous_top(self, spark: SparkSession, batch_id: int) -> list[tuple[str, int]]:
@@ -164,6 +165,7 @@ class BatchAppender:
 
     def __init__(self, path: str):
         self.path = path
+        self.query = None
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, self.path, batch_id)
