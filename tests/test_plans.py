@@ -42,3 +42,18 @@ def test_cell_get_pushes_key_filter_below_resolution(spark):
     plan = _plan(store.current("t", columns=["f:q"], keys=["k1"]))
     assert "PartitionFilters: [isnotnull(family" in plan
     assert "In(row_key, [k1])" in plan or "EqualTo(row_key,k1)" in plan
+
+
+def test_per_group_top_is_cut_before_the_exchange(spark, small_dir):
+    plan = _plan(corpus.top_words_per_document(spark, small_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_spread_leaves_well_split_inputs_alone(spark):
+    from tallyloom.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, cores * 4)
+    assert spread(many) is many
+    one = spark.range(0, 1000, 1, 1)
+    assert spread(one).rdd.getNumPartitions() == cores
