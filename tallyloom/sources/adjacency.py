@@ -25,7 +25,9 @@ def _valid_id(text) -> F.Column:
 
 def parse_adjacency_lines(link_lines: DataFrame) -> DataFrame:
     """Every non-blank line with its parse: ``file, offset, line, src, dsts, reason``."""
-    body = trim_control("line")
+    # The trimmed line is computed once and referenced by every rule below.
+    link_lines = link_lines.select("file", "offset", "line", trim_control("line").alias("_body"))
+    body = F.col("_body")
     colon = F.instr(body, ":")
     src_text = trim_control(body.substr(F.lit(1), colon - 1))
     targets = F.regexp_extract_all(body.substr(colon + 1, F.lit(1 << 30)), F.lit(_TARGET), 0)
