@@ -94,3 +94,13 @@ def test_side_lists_keep_entries_as_stored(spark):
         + [("delimiters.txt", c) for c in (" ", ",", "-", "|", "\n")]
     )
     assert sorted(r["item"] for r in delimiter_chars(side).collect()) == sorted([" ", ",", "-", "|", "\n"])
+
+
+def test_document_lines_keep_empty_pieces(spark):
+    from tallyloom.sources.lines import document_lines
+
+    docs = spark.createDataFrame(
+        [(1, "a\n\nb\n"), (2, None), (3, ""), (4, "x\r\ny")], "doc_id long, text string"
+    )
+    got = sorted((r["doc_id"], r["piece"], r["line"]) for r in document_lines(docs).collect())
+    assert got == [(1, 0, "a"), (1, 1, ""), (1, 2, "b"), (1, 3, ""), (3, 0, ""), (4, 0, "x\r"), (4, 1, "y")]
