@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 SPACE = np.zeros(256, bool)
@@ -32,17 +33,18 @@ LOWER_VALUE[65:91] = BYTE_VALUE[97:123]
 
 
 class Words(NamedTuple):
-    """One entry per word; ``start`` and ``end`` are byte offsets within the word's text."""
+    """One entry per word: its text's row, byte offsets within that text, hash and last byte."""
 
     row: np.ndarray
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
+    last: np.ndarray
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows holding at most ``limit`` bytes of text, or one row."""
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0), np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
     ends = np.cumsum(sizes)
     at = 0
     while at < batch.num_rows:
@@ -54,11 +56,11 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
 
 def words_of(texts: pa.Array, lower: bool = False) -> Words:
     """Words of every text (null: none); ``lower`` hashes A-Z as a-z."""
-    texts = pa.concat_arrays([pa.compute.fill_null(texts, "").cast(pa.large_string())])
+    texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_string())])
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or offsets[-1] == offsets[0]:
         none = np.zeros(0, np.int64)
-        return Words(none, none, none, none.astype(np.uint64))
+        return Words(none, none, none, none.astype(np.uint64), none.astype(np.uint8))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     inside = ~SPACE[data]
@@ -76,7 +78,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     values = (LOWER_VALUE if lower else BYTE_VALUE)[data[kept]] * powers[within]
     hashes = mixed(np.add.reduceat(values, np.cumsum(lengths) - lengths))
     row = np.searchsorted(offsets, starts, side="right") - 1
-    return Words(row, starts - offsets[row], starts - offsets[row] + lengths, hashes)
+    return Words(row, starts - offsets[row], starts - offsets[row] + lengths, hashes, data[starts + lengths - 1])
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
