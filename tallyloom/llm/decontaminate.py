@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +112,16 @@ def find_in(texts: pa.Array, index: list[ItemsOfLength]) -> dict[tuple[int, int]
     return {key: (similarity, -at - int(firsts[key[0]])) for key, (similarity, at) in best.items()}
 
 
+def _indexes(items: DataFrame) -> Iterator[Broadcast]:
+    """Indexes over all ``items`` (item_id, text), each of bounded size, sent to the workers."""
+    items = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text IS NOT NULL")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // INDEX_BYTES + 1
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().collect()
+        yield items.sparkSession.sparkContext.broadcast(build_index([r.item_id for r in rows], [r.text for r in rows]))
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, similarity, first_word) for every benchmark item (item_id, text) found in ``docs`` (doc_id, text).
 
@@ -117,30 +129,37 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     an item shorter than a shingle matches its whole word sequence; rows that repeat are
     reported once each.
     """
-    spark = docs.sparkSession
-    items = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text IS NOT NULL")
-    parts = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = parts // INDEX_BYTES + 1
-    found = []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().collect()
-        shared = spark.sparkContext.broadcast(build_index([r.item_id for r in rows], [r.text for r in rows]))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+    def search(index: Broadcast) -> DataFrame:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in text_slices(batch, "text"):
-                    hits = find_in(piece.column("text"), shared.value)
+                    hits = find_in(piece.column("text"), index.value)
                     ids = piece.column("doc_id").take(pa.array([row for row, _ in hits], pa.int64()))
                     columns = [[item for _, item in hits], [x for x, _ in hits.values()], [x for _, x in hits.values()]]
                     arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.float64(), pa.int64()))]
                     yield pa.RecordBatch.from_arrays([ids, *arrays], ["doc_id", "item_id", "similarity", "first_word"])
 
-        texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        found.append(texts.mapInArrow(search, "doc_id bigint, item_id bigint, similarity double, first_word bigint"))
-    matches = found[0]
-    for more in found[1:]:
-        matches = matches.unionByName(more)
-    return matches
+        return texts.mapInArrow(find, "doc_id bigint, item_id bigint, similarity double, first_word bigint")
+
+    return reduce(DataFrame.unionByName, map(search, _indexes(items)))
+
+
+def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` holds no benchmark item."""
+
+    def clean(rows: DataFrame, index: Broadcast) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for piece in text_slices(batch, "text"):
+                    kept = np.ones(piece.num_rows, bool)
+                    kept[[row for row, _ in find_in(piece.column("text"), index.value)]] = False
+                    yield piece.filter(pa.array(kept))
+
+        return rows.mapInArrow(keep, rows.schema)
+
+    return reduce(clean, _indexes(items), docs)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

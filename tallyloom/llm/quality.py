@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyloom.llm.words import STEP, mixed, text_slices, words_of
 from tallyloom.sources.tables import read_table
@@ -107,29 +106,45 @@ def train(docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE_ROWS) -
     return fit(rows, np.asarray(lists.flatten(), np.int64), grades if len(levels) else np.zeros(0, np.int64))
 
 
+def _scored(batches: Iterator[pa.RecordBatch], model: OrdinalModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of batches with P(grade > k) per row and threshold."""
+    active = model.weights != 0
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            rows, found = features(part.column("text"), active)
+            yield part, model.tails(np.bincount(rows, model.weights[found], part.num_rows))
+
+
+def _best(tails: np.ndarray) -> np.ndarray:
+    """Chance of the highest grade; certain where the ratings had one grade or none."""
+    return tails[:, -1] if tails.shape[1] else np.ones(len(tails))
+
+
 def rate(docs: DataFrame, model: OrdinalModel) -> DataFrame:
-    """``docs`` plus ``expected_grade`` and ``best_probability``, the chance of the highest grade.
+    """``docs`` (doc_id, text) -> doc_id, expected_grade and best_probability, the chance of the highest grade.
 
-    Null texts count as empty. A model fitted on fewer than two grades gives every text grade
-    0 with probability 1. Columns of these names in ``docs`` are replaced.
+    Null texts count as empty.
     """
-    kept = [c for c in docs.columns if c.lower() not in ("expected_grade", "best_probability")]
-    docs = docs.select(*[F.col(f"`{c}`") for c in kept])
-    shared = docs.sparkSession.sparkContext.broadcast((model.weights.astype(np.float32), model.thresholds))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, thresholds = shared.value
-        active = weights != 0
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                rows, found = features(part.column("text"), active)
-                tails = OrdinalModel(weights, thresholds).tails(np.bincount(rows, weights[found], part.num_rows))
-                best = tails[:, -1] if len(thresholds) else np.ones(part.num_rows)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(tails.sum(1)), pa.array(best)], names)
+        for part, tails in _scored(batches, shared.value):
+            columns = [part.column("doc_id"), pa.array(tails.sum(1)), pa.array(_best(tails))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "expected_grade", "best_probability"])
 
-    names = [*kept, "expected_grade", "best_probability"]
-    schema = StructType([*docs.schema.fields]).add("expected_grade", "double").add("best_probability", "double")
-    return docs.mapInArrow(score, schema)
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(score, "doc_id bigint, expected_grade double, best_probability double")
+
+
+def keep_good(docs: DataFrame, model: OrdinalModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that likely have the highest grade."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, tails in _scored(batches, shared.value):
+            yield part.filter(pa.array(_best(tails) >= min_probability))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def grades_of(labels: DataFrame) -> DataFrame:
@@ -138,12 +153,8 @@ def grades_of(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
-def accepted(docs: DataFrame, labels: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
-    """The rows of ``docs`` that likely have the best grade, with their expected grade and its probability."""
-    return rate(docs, train(docs, grades_of(labels))).where(F.col("best_probability") >= min_probability)
-
-
 def accepted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents worth training on, with their expected grade and probability of the best one."""
     docs = read_table(spark, data_dir, "documents", ("doc_id", "text"))
-    return accepted(docs, read_table(spark, data_dir, "labels")).drop("text")
+    model = train(docs, grades_of(read_table(spark, data_dir, "labels")))
+    return rate(docs, model).where(F.col("best_probability") >= MIN_PROBABILITY)

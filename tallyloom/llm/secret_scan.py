@@ -40,17 +40,20 @@ ISSUED = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk_live_[A-Za-z0-9]{1
 FEATURES = ["length", "changes", "digits", "dictionary", "example_path", "path_depth", "assigned", "harmless", "quoted", "issued"]
 
 
-def _keyed(docs: DataFrame, path: str | None) -> DataFrame:
-    """``docs`` plus ``row_key``, equal for rows that repeat, and ``secret_path``."""
-    place = F.col(f"`{path}`").cast("string") if path else F.lit(None).cast("string")
-    nulls = F.concat(*[c.isNull().cast("string") for c in (F.col("doc_id"), F.col("text"), place)])
-    return docs.select("*", F.xxhash64("doc_id", "text", place, nulls).alias("row_key"), place.alias("secret_path"))
+def _place(path: str | None) -> Column:
+    return (F.col(f"`{path}`") if path else F.lit(None)).cast("string")
+
+
+def _row_key(path: str | None) -> Column:
+    """Equal for rows that repeat, whose findings are the same."""
+    parts = [F.col("doc_id"), F.col("text"), _place(path)]
+    return F.xxhash64(*parts, F.concat(*[p.isNull().cast("string") for p in parts]))
 
 
 def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Proposed findings with their features, one row each, for rows of ``docs`` (doc_id, text, [path])."""
     spans = F.explode(located(F.col("text"), CANDIDATE))
-    found = _keyed(docs, path).select("doc_id", "row_key", "text", F.col("secret_path").alias("path"), spans.alias("s"))
+    found = docs.select("doc_id", "text", _place(path).alias("path"), _row_key(path).alias("row_key"), spans.alias("s"))
     found = found.select(
         "doc_id", "row_key", "path", "s.*",
         F.substring("text", F.greatest(F.col("s.start") - CONTEXT, F.lit(0)) + 1, F.least("s.start", F.lit(CONTEXT))).alias("before"),
@@ -119,12 +122,13 @@ def redact(docs: DataFrame, path: str | None = None, mark: str = "[SECRET]") ->
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def cut(done: Column, s: Column) -> Column:
-        clean = F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"])
+        clean = F.substring(F.col("doc.text"), done["at"] + 1, s["start"] - done["at"])
         return F.struct(s["end"].alias("at"), F.concat(done["out"], clean, F.lit(mark)).alias("out"))
 
-    rest = lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    clean = F.when(F.col("secret_spans").isNull(), F.col("text")).otherwise(F.aggregate("secret_spans", start, cut, rest))
-    return _keyed(docs, path).join(secrets, "row_key", "left").withColumn("text", clean).select(*docs.columns)
+    rest = lambda done: F.concat(done["out"], F.substring(F.col("doc.text"), done["at"] + 1, F.length("doc.text")))
+    clean = F.when(F.col("secret_spans").isNull(), F.col("doc.text")).otherwise(F.aggregate("secret_spans", start, cut, rest))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _row_key(path).alias("row_key"))
+    return whole.join(secrets, "row_key", "left").select(F.col("doc").withField("text", clean).alias("doc")).select("doc.*")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

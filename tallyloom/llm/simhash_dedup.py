@@ -136,6 +136,17 @@ def near_duplicates(
     return marked.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with one document of each near-duplicate group: that of the smallest id.
+
+    Of rows that repeat an id one stays. Rows without an id cannot be named and all stay.
+    """
+    groups = near_duplicates(docs, **options)
+    kept = groups.where("doc_id = component_id").select("doc_id")
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return named.unionByName(docs.where("doc_id IS NULL"))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents", ("doc_id", "text")))
