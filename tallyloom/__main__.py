@@ -12,9 +12,14 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import os
+import sys
 
 from pyspark.sql import SparkSession
 
+if not __package__:  # run as a file, as spark-submit does: the package lies one folder up
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from tallyloom.session import local_session
 
 

@@ -105,17 +105,20 @@ def first_positions(numbered: DataFrame, count: int, position: str = "position")
 def first_rows(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The rows that can hold the first ``count`` positions in ``order``, cheaply.
 
-    Every task sorts its own rows and reports its ``count``-th smallest key; the least of
-    those keys bounds the first ``count`` rows of the whole table, since one task alone
-    already has ``count`` rows at or below it. Only rows at or below the bound (about
-    ``count`` of them) go on to be numbered; no task ever holds more than its own input.
+    Every task sorts its own rows and reports every ``step``-th key, each of which has
+    ``step`` more rows at or below it. So the least key with ``count / step`` reported keys
+    up to it bounds the first ``count`` rows of the whole table, also when every task
+    holds few rows. Only rows at or below the bound go on to be numbered; no task ever holds
+    more than its own input.
     """
+    step = max(1, count // 64)
     key = F.struct(*order)
-    rid = F.monotonically_increasing_id()
-    local = df.select(*order).sortWithinPartitions(*order).select(
-        key.alias("__key"), rid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("__local")
-    )
-    bound = local.where(F.col("__local") == count - 1).agg(F.min("__key")).first()[0]
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)) + 1
+    local = df.select(*order).sortWithinPartitions(*order).select(key.alias("__key"), place.alias("__place"))
+    reported = local.where((F.col("__place") % step == 0) & (F.col("__place") <= count + step))
+    needed = -(-count // step)
+    least = reported.orderBy("__key").limit(needed).agg(F.count("*").alias("n"), F.max("__key").alias("bound")).first()
+    bound = least["bound"] if least["n"] == needed else None
     if bound is None:
         return df
     typed = [F.lit(bound[c]).cast(df.schema[c].dataType).alias(c) for c in order]

@@ -18,9 +18,6 @@ from tallyloom.session import new_work_dir
 from tallyloom.sources.sinks import write_quarantine
 from tallyloom.sources.tables import read_table
 
-# Declared families form a catalog, not data; refuse an implausibly large one.
-MAX_DECLARED_FAMILIES = 100_000
-
 CUSTOMER_COLUMNS = {
     "c_name": ("profile", "name"),
     "c_nationkey": ("profile", "nation"),
@@ -50,11 +47,8 @@ def classify_puts(puts: DataFrame, declared: DataFrame) -> DataFrame:
 
 def declared_families(cell_tables: DataFrame) -> dict[str, list[str]]:
     """``{table: [families]}`` from the declaration table (catalog metadata, brought to the driver)."""
-    rows = cell_tables.select("table_name", "family").distinct().limit(MAX_DECLARED_FAMILIES + 1).collect()
-    if len(rows) > MAX_DECLARED_FAMILIES:
-        raise ValueError("too many declared families")
     out: dict[str, list[str]] = {}
-    for r in rows:
+    for r in cell_tables.select("table_name", "family").distinct().collect():
         out.setdefault(r["table_name"], []).append(r["family"])
     return {k: sorted(v) for k, v in out.items()}
 

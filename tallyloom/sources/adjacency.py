@@ -30,7 +30,7 @@ def parse_adjacency_lines(link_lines: DataFrame) -> DataFrame:
     body = F.col("_body")
     colon = F.instr(body, ":")
     src_text = trim_control(body.substr(F.lit(1), colon - 1))
-    targets = F.regexp_extract_all(body.substr(colon + 1, F.lit(1 << 30)), F.lit(_TARGET), 0)
+    targets = F.regexp_extract_all(F.substr(body, colon + 1), F.lit(_TARGET), 0)
     targets_ok = F.forall(targets, lambda t: _valid_id(t))
     reason = (
         F.when(colon == 0, F.lit("no colon"))

@@ -17,7 +17,7 @@ def parse_counts(count_lines: DataFrame) -> DataFrame:
     """All lines with their parse: ``file, offset, line, word, cnt, reason`` (reason null when valid)."""
     line = F.col("line")
     tab = F.instr(line, "\t")
-    rest = F.when(tab > 0, line.substr(tab + 1, F.lit(1 << 30)))
+    rest = F.when(tab > 0, F.substr(line, tab + 1))
     cnt = F.when(rest.rlike(_COUNT), rest.try_cast("bigint"))
     reason = (
         F.when(tab == 0, F.lit("no tab"))

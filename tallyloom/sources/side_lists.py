@@ -14,9 +14,6 @@ from tallyloom.functions.text import char_class_pattern
 
 DELIMITER_FILE = "delimiters.txt"
 
-# A delimiter set is an alphabet, not data: refuse one that is implausibly large.
-MAX_DELIMITER_CHARS = 4096
-
 
 def read_side_list(side_files: DataFrame) -> DataFrame:
     """Every side file as a set: ``file_name, item``.
@@ -51,10 +48,7 @@ def delimiter_chars(side_files: DataFrame, file_name: str = DELIMITER_FILE) -> D
 def delimiter_token_pattern(side_files: DataFrame, file_name: str = DELIMITER_FILE) -> str:
     """A token pattern for the delimiter file: maximal runs of non-delimiter characters.
 
-    The distinct characters are brought to the driver once; there are at most a few
-    dozen, and the plan then carries the set as one regex literal.
+    The distinct characters, at most as many as Unicode has, are brought to the driver
+    once, and the plan then carries the set as one regex literal.
     """
-    rows = delimiter_chars(side_files, file_name).limit(MAX_DELIMITER_CHARS + 1).collect()
-    if len(rows) > MAX_DELIMITER_CHARS:
-        raise ValueError(f"delimiter file {file_name} holds more than {MAX_DELIMITER_CHARS} characters")
-    return char_class_pattern(r["item"] for r in rows)
+    return char_class_pattern(r["item"] for r in delimiter_chars(side_files, file_name).collect())

@@ -1,23 +1,16 @@
-"""Stateful word counts over token streams.
+"""Word counts over token streams.
 
 The running count is Spark's own streaming aggregate: state per word lives in the
 state store (checkpointed with the query), never expires, and in ``update`` mode each
-micro-batch emits the new totals of the words it touched. The changelog, which needs
-every intermediate count, keeps the previous total per word in a custom state, fed with
-per-partition word sums, and expands ``(old, new]`` into one row per step.
+micro-batch emits the new totals of the words it touched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyloom.functions.text import normalized
-from tallyloom.functions.text import sentence_tokens as sentence_tokens_of
 from tallyloom.operators.filters import drop_stop_words
 from tallyloom.operators.tokenize import tokenize
 
@@ -36,60 +29,3 @@ def normalized_words(words: DataFrame, stop_words: DataFrame) -> DataFrame:
 def running_counts(words: DataFrame) -> DataFrame:
     """Count per word since the stream began: ``word, cnt`` (run in ``update`` mode)."""
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add this batch's occurrences of one word to its stored total; emit ``(old, new)``."""
-    old = state.get[0] if state.exists else 0
-    seen = sum(int(b["n"].sum()) for b in batches)
-    new = old + seen
-    state.update((new,))
-    yield pd.DataFrame({"word": [key[0]], "old": [old], "new": [new]})
-
-
-def _partition_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sum one partition's ``(word, n)`` rows per word (vectorized, bounded by its vocabulary)."""
-    parts = [b.groupby("word", sort=False)["n"].sum() for b in batches if len(b)]
-    if parts:
-        total = pd.concat(parts).groupby(level=0, sort=False).sum()
-        yield pd.DataFrame({"word": total.index.astype(object), "n": total.to_numpy(dtype="int64")})
-
-
-def line_word_counts(lines: DataFrame, stop_words: list[str], col: str = "line") -> DataFrame:
-    """Normalized sentence words of each line with their count in that line: ``word, n``.
-
-    Built with array functions inside the JVM (tokens, lower-case and trim, stop words
-    as a literal set, distinct words and their counts), so a word repeated in a line
-    leaves the line as one row.
-    """
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    words = F.transform(sentence_tokens_of(col), lambda t: normalized(t))
-    kept = F.filter(words, lambda t: ~F.array_contains(stop, t))
-    pairs = F.transform(
-        F.array_distinct(kept),
-        lambda w: F.struct(w.alias("word"), F.size(F.filter(kept, lambda t: t == w)).cast("long").alias("n")),
-    )
-    return lines.select(F.inline(pairs))
-
-
-def count_changelog(words: DataFrame) -> DataFrame:
-    """Every intermediate count: a word with final count c yields (word, 1) .. (word, c).
-
-    ``words`` has one row per occurrence (``word``), or per word and line with its
-    count there (``word, n``, see :func:`line_word_counts`).
-
-    Each partition of a micro-batch first sums its own words (a stateless, vectorized
-    combine), so the state function gets at most one row per word and partition, however
-    frequent the word; the expansion into steps runs in the JVM with ``sequence`` and
-    ``explode``.
-    """
-    counted = words if "n" in words.columns else words.select("word", F.lit(1).cast("long").alias("n"))
-    combined = counted.select("word", "n").mapInPandas(_partition_counts, schema="word string, n long")
-    steps = combined.groupBy("word").applyInPandasWithState(
-        _advance,
-        outputStructType="word string, old long, new long",
-        stateStructType="total long",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return steps.select("word", F.explode(F.sequence(F.col("old") + 1, F.col("new"))).alias("cnt"))

@@ -3,7 +3,7 @@ with a checkpoint, publish through idempotent sinks, and read the published resu
 
 ``run_*`` functions start a query with the given checkpoint and trigger and wait for it
 to finish. With ``available_now=True`` the query processes whatever has arrived (in as
-many micro-batches as ``max_files_per_trigger`` allows) and stops; run it again with the
+many micro-batches as the run's limit of bytes or files asks for) and stops; run it again with the
 same checkpoint to pick up where it stopped. Without it, the query runs with a
 processing-time trigger until stopped; the returned sink carries it as ``.query``.
 """
@@ -15,14 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.streaming.counts import (
-    count_changelog,
-    line_word_counts,
-    normalized_words,
-    running_counts,
-    sentence_words,
-)
-from tallyloom.streaming.sinks import BatchAppender, CountPublisher
+from tallyloom.streaming.counts import normalized_words, running_counts, sentence_words
+from tallyloom.streaming.sinks import BatchAppender, CountPublisher, CountTable
 from tallyloom.streaming.sources import landing_stream, phrase_events, sequence_stream, trimmed_lines
 
 # State of the running counts grows with the vocabulary and never expires, so it is kept
@@ -38,11 +32,15 @@ REPORT_INTERVAL = "20 milliseconds"
 
 @dataclass
 class StreamRun:
-    """Where a streaming job keeps its progress and its published output."""
+    """Where a streaming job keeps its progress and its published output, and how much a trigger reads.
+
+    Set a limit of bytes or of files, not both.
+    """
 
     checkpoint: str
     out_dir: str
     available_now: bool = True
+    max_bytes_per_trigger: int | None = None
     max_files_per_trigger: int | None = None
     interval: str = REPORT_INTERVAL
 
@@ -72,7 +70,7 @@ def _finish(query: StreamingQuery, run: StreamRun) -> StreamingQuery:
 
 
 def line_stream(spark: SparkSession, landing: str, run: StreamRun) -> DataFrame:
-    return trimmed_lines(landing_stream(spark, landing, run.max_files_per_trigger))
+    return trimmed_lines(landing_stream(spark, landing, run.max_files_per_trigger, run.max_bytes_per_trigger))
 
 
 def run_lines(spark: SparkSession, landing: str, run: StreamRun) -> BatchAppender:
@@ -105,26 +103,14 @@ def run_counts(
     return publisher
 
 
-# A stop list is a side file of words; refuse one that is implausibly large to inline.
-MAX_STOP_WORDS = 100_000
-
-
-def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """The distinct stop words (column ``item``) as a list, after checking their number."""
-    rows = stop_words.select("item").distinct().limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"more than {MAX_STOP_WORDS} stop words")
-    return sorted(r["item"] for r in rows if r["item"] is not None)
-
-
-def run_changelog(spark: SparkSession, landing: str, run: StreamRun, stop_words: DataFrame) -> BatchAppender:
-    """Every intermediate count of each normalized word: ``word, cnt`` rows, one per step."""
-    use_rocksdb_state(spark)
-    words = line_word_counts(line_stream(spark, landing, run), stop_word_list(stop_words))
-    sink = BatchAppender(f"{run.out_dir}/changelog")
-    writer = count_changelog(words).writeStream.foreachBatch(sink).outputMode("update")
-    sink.query = _finish(_start(writer, run, "changelog"), run)
-    return sink
+def run_count_table(
+    spark: SparkSession, landing: str, run: StreamRun, stop_words: DataFrame, steps: bool = False
+) -> CountTable:
+    """Normalized word counts merged into a table keyed by word; with ``steps`` also every count on the way."""
+    words = normalized_words(sentence_words(line_stream(spark, landing, run)), stop_words)
+    table = CountTable(f"{run.out_dir}/count-table", steps)
+    table.query = _finish(_start(words.writeStream.foreachBatch(table).outputMode("append"), run, "count-table"), run)
+    return table
 
 
 def run_phrase_stream(

@@ -3,6 +3,9 @@
 Each micro-batch writes into its own ``batch_id=N`` folder exactly once: a replayed
 batch (same input after a failure) finds the finished folder and leaves it as it is, so
 a replay leaves the published tables unchanged. Reads resolve the newest row per key.
+
+Batch ids start again at 0 with a new checkpoint, so a folder belongs to the streaming
+query that first wrote to it, and any other query is refused.
 """
 
 from __future__ import annotations
@@ -17,14 +20,33 @@ def _batch_path(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
+def _file(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file, file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _committed(spark: SparkSession, folder: str) -> bool:
     """True when a write into ``folder`` finished (Spark's ``_SUCCESS`` marker is there)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marker, fs = _file(spark, f"{folder}/_SUCCESS")
     return bool(fs.exists(marker))
 
 
+def claim_folder(spark: SparkSession, folder: str, query_id: str | None = None) -> None:
+    """Note the running streaming query in ``folder``, or fail if another one wrote there.
+
+    The id is kept in the query's checkpoint, so a restarted query is still the same one.
+    """
+    query_id = query_id or spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id is None:
+        return
+    owner, fs = _file(spark, f"{folder}/_query/{query_id}")
+    if not fs.exists(owner):
+        if fs.exists(owner.getParent()):
+            raise ValueError(f"{folder} holds the output of another streaming query; choose a new folder")
+        fs.create(owner, False).close()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows into its own folder, once.
 
@@ -76,6 +98,7 @@ class CountPublisher:
     REPORT_SCHEMA = "report string"
 
     def __init__(self, out_dir: str, n: int = 10, snapshot_every: int = 50):
+        self.out_dir = out_dir
         self.updates_path = f"{out_dir}/updates"
         self.top_path = f"{out_dir}/top"
         self.report_path = f"{out_dir}/report"
@@ -97,6 +120,7 @@ class CountPublisher:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
+        claim_folder(spark, self.out_dir)
         fresh = updates.select("word", "cnt").persist()
         try:
             write_batch(fresh, self.updates_path, batch_id)
@@ -168,7 +192,75 @@ class BatchAppender:
         self.query = None
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        claim_folder(rows.sparkSession, self.path)
         write_batch(rows, self.path, batch_id)
 
     def rows(self, spark: SparkSession, schema: str) -> DataFrame:
         return read_batches(spark, self.path, schema).drop("batch_id")
+
+
+#: Steps that one row of the changelog's plan expands to at most.
+STEPS_A_PIECE = 100_000
+
+
+class CountTable:
+    """``foreachBatch`` handler that merges each batch's words into a table of totals.
+
+    The table has one row per word. Every batch writes its next version from the one before,
+    so a replayed batch gives the same version; versions that no replay needs are removed
+    if this handler wrote them. With ``steps`` every intermediate count is published too: a
+    total that goes from 3 to 5 gives 4 and 5.
+    """
+
+    SCHEMA = "word string, before bigint, cnt bigint"
+
+    def __init__(self, out_dir: str, steps: bool = False):
+        self.out_dir, self.totals_path = out_dir, f"{out_dir}/totals"
+        self.steps_path = f"{out_dir}/steps" if steps else None
+        self.query = None
+        self._written: list[int] = []
+
+    def _versions(self, spark: SparkSession) -> list[int]:
+        folder, fs = _file(spark, self.totals_path)
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        numbers = sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
+        return [n for n in numbers if _committed(spark, _batch_path(self.totals_path, n))]
+
+    def _version(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest version, or the newest one older than batch ``before``."""
+        found = [n for n in self._versions(spark) if before is None or n < before]
+        if not found:
+            return spark.createDataFrame([], self.SCHEMA)
+        return spark.read.schema(self.SCHEMA).parquet(_batch_path(self.totals_path, found[-1]))
+
+    def __call__(self, words: DataFrame, batch_id: int) -> None:
+        spark = words.sparkSession
+        claim_folder(spark, self.out_dir)
+        old = self._version(spark, batch_id).select("word", F.col("cnt").alias("before"))
+        new = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        before = F.coalesce("before", F.lit(0))
+        merged = old.join(new, "word", "full_outer").select(
+            "word", before.alias("before"), (before + F.coalesce("n", F.lit(0))).alias("cnt")
+        )
+        write_batch(merged, self.totals_path, batch_id)
+        if self.steps_path:
+            write_batch(self._steps(spark, batch_id), self.steps_path, batch_id)
+        while len(self._written) > 1:
+            folder, fs = _file(spark, _batch_path(self.totals_path, self._written.pop(0)))
+            fs.delete(folder, True)
+        self._written.append(batch_id)
+
+    def _steps(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Counts passed in a batch; a frequent word's are cut into pieces that go to several tasks."""
+        totals = spark.read.schema(self.SCHEMA).parquet(_batch_path(self.totals_path, batch_id)).where("cnt > before")
+        starts = F.explode(F.sequence("before", F.col("cnt") - 1, F.lit(STEPS_A_PIECE).cast("bigint"))).alias("start")
+        pieces = totals.select("word", "cnt", starts).repartition("word", "start")
+        return pieces.select("word", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + STEPS_A_PIECE, "cnt"))).alias("cnt"))
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """``word, cnt`` after the newest batch."""
+        return self._version(spark).select("word", "cnt")
+
+    def steps(self, spark: SparkSession) -> DataFrame:
+        """``word, cnt``: every count that a word has had."""
+        return read_batches(spark, self.steps_path, "word string, cnt bigint").select("word", "cnt")

@@ -15,7 +15,9 @@ from tallyloom.operators.joins import small_side_join
 LANDING_SCHEMA = "file_name string, line_no int, line string, arrived_at timestamp"
 
 
-def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landing_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Rows of files arriving in ``folder`` (any depth under a ``*`` glob), oldest files first.
 
     Spark records which files each micro-batch read in the query's checkpoint, so a
@@ -25,6 +27,8 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 

@@ -6,22 +6,21 @@ import pytest
 
 from tallyloom.operators.cells import CellStore
 
-# The hero and employee rows are small records made up for the test.
-POWERS = [
-    ("row1", "superman", "strength", "clark", "100"),
-    ("row2", "batman", "money", "bruce", "50"),
-    ("row3", "wolverine", "healing", "logan", "75"),
+PLANTS = [
+    ("p1", "fern", "shade", "north bed", "12"),
+    ("p2", "sage", "sun", "herb wall", "7"),
+    ("p3", "iris", "damp", "pond edge", "31"),
 ]
 
 
 def _cells(spark, rows, version=1):
     out = []
-    for key, hero, power, name, xp in rows:
+    for key, species, needs, place, height in rows:
         out += [
-            (key, "personal", "hero", hero, version),
-            (key, "personal", "power", power, version),
-            (key, "professional", "name", name, version),
-            (key, "professional", "xp", xp, version),
+            (key, "kind", "species", species, version),
+            (key, "kind", "needs", needs, version),
+            (key, "site", "place", place, version),
+            (key, "site", "height", height, version),
         ]
     return spark.createDataFrame(out, "row_key string, family string, qualifier string, value string, version long")
 
@@ -29,83 +28,83 @@ def _cells(spark, rows, version=1):
 @pytest.fixture
 def store(spark):
     s = CellStore(spark)
-    s.create_table("powers", ["personal", "professional"])
-    rejected = s.put("powers", _cells(spark, POWERS))
+    s.create_table("plants", ["kind", "site"])
+    rejected = s.put("plants", _cells(spark, PLANTS))
     assert rejected.count() == 0
     return s
 
 
 def test_scan_one_column_in_key_order(store):
-    rows = store.scan("powers", ["personal:hero"]).orderBy("row_key").collect()
-    assert [(r["row_key"], r["value"]) for r in rows] == [("row1", "superman"), ("row2", "batman"), ("row3", "wolverine")]
+    rows = store.scan("plants", ["kind:species"]).orderBy("row_key").collect()
+    assert [(r["row_key"], r["value"]) for r in rows] == [("p1", "fern"), ("p2", "sage"), ("p3", "iris")]
 
 
 def test_full_scan(store):
-    assert store.current("powers").count() == 12
+    assert store.current("plants").count() == 12
 
 
 def test_get(spark):
     s = CellStore(spark)
-    s.create_table("emp", ["personal", "professional"])
+    s.create_table("books", ["kind", "site"])
     cells = spark.createDataFrame(
         [
-            ("row1", "personal", "name", "raju", 1),
-            ("row1", "personal", "city", "hyderabad", 1),
-            ("row1", "professional", "designation", "manager", 1),
-            ("row1", "professional", "salary", "50000", 1),
+            ("b7", "kind", "title", "Tide tables", 1),
+            ("b7", "kind", "shelf", "K3", 1),
+            ("b7", "site", "branch", "harbour", 1),
+            ("b7", "site", "copies", "4", 1),
         ],
         "row_key string, family string, qualifier string, value string, version long",
     )
-    s.put("emp", cells)
-    got = s.get("emp", ["row1", "nobody"], {"name": "personal:name", "city": "personal:city"}).collect()
-    assert [(r["row_key"], r["name"], r["city"]) for r in got] == [("row1", "raju", "hyderabad")]
+    s.put("books", cells)
+    got = s.get("books", ["b7", "none"], {"title": "kind:title", "shelf": "kind:shelf"}).collect()
+    assert [(r["row_key"], r["title"], r["shelf"]) for r in got] == [("b7", "Tide tables", "K3")]
 
 
 def test_newest_version_wins_and_ties_go_to_greatest_value(spark, store):
     later = spark.createDataFrame(
-        [("row2", "professional", "xp", "60", 2), ("row3", "professional", "xp", "10", 5), ("row3", "professional", "xp", "9", 5)],
+        [("p2", "site", "height", "60", 2), ("p3", "site", "height", "10", 5), ("p3", "site", "height", "9", 5)],
         "row_key string, family string, qualifier string, value string, version long",
     )
-    store.put("powers", later)
-    cur = {(r["row_key"], r["qualifier"]): r["value"] for r in store.current("powers").collect()}
-    assert cur[("row2", "xp")] == "60"
-    assert cur[("row3", "xp")] == "9"  # code-point order: '9' > '10'
+    store.put("plants", later)
+    cur = {(r["row_key"], r["qualifier"]): r["value"] for r in store.current("plants").collect()}
+    assert cur[("p2", "height")] == "60"
+    assert cur[("p3", "height")] == "9"  # code-point order: '9' > '10'
     assert len(cur) == 12
 
 
 def test_sparse_row(spark, store):
     store.put(
-        "powers",
+        "plants",
         spark.createDataFrame(
-            [("row10", "personal", "power", "flight", 3)],
+            [("p10", "kind", "needs", "wind", 3)],
             "row_key string, family string, qualifier string, value string, version long",
         ),
     )
-    keys = [r["row_key"] for r in store.current("powers").select("row_key").distinct().orderBy("row_key").collect()]
-    assert keys == ["row1", "row10", "row2", "row3"]
-    assert "row10" not in {r["row_key"] for r in store.scan("powers", ["personal:hero"]).collect()}
-    got = store.get("powers", ["row10"], {"hero": "personal:hero", "power": "personal:power"}).collect()
-    assert [(r["hero"], r["power"]) for r in got] == [(None, "flight")]
+    keys = [r["row_key"] for r in store.current("plants").select("row_key").distinct().orderBy("row_key").collect()]
+    assert keys == ["p1", "p10", "p2", "p3"]
+    assert "p10" not in {r["row_key"] for r in store.scan("plants", ["kind:species"]).collect()}
+    got = store.get("plants", ["p10"], {"species": "kind:species", "needs": "kind:needs"}).collect()
+    assert [(r["species"], r["needs"]) for r in got] == [(None, "wind")]
 
 
 def test_undeclared_family_writes_nothing(spark, store):
     bad = spark.createDataFrame(
-        [(7, "row1", "misc", "x", "y", 9), (8, "row1", "personal", "hero", None, 9), (9, "row1", "personal", "hero", "z", None)],
+        [(7, "p1", "misc", "x", "y", 9), (8, "p1", "kind", "species", None, 9), (9, "p1", "kind", "species", "z", None)],
         "put_id long, row_key string, family string, qualifier string, value string, version long",
     )
-    rejected = sorted((r["put_id"], r["reason"]) for r in store.put("powers", bad).collect())
+    rejected = sorted((r["put_id"], r["reason"]) for r in store.put("plants", bad).collect())
     assert rejected == [(7, "undeclared family"), (8, "no value"), (9, "no version")]
-    assert store.current("powers").count() == 12
-    assert store.puts("powers").count() == 12
+    assert store.current("plants").count() == 12
+    assert store.puts("plants").count() == 12
 
 
 def test_list_drop_and_recreate(spark, store):
     store.create_table("other", ["f"])
-    assert [r["name"] for r in store.list_tables().collect()] == ["other", "powers"]
+    assert [r["name"] for r in store.list_tables().collect()] == ["other", "plants"]
     spark.range(1).createOrReplaceTempView("not_a_cell_table")
-    store.drop_table("powers")
+    store.drop_table("plants")
     assert store.table_names() == ["other"]
     with pytest.raises(Exception):
-        store.current("powers").count()
-    store.create_table("powers", ["personal", "professional"])
-    assert store.current("powers").count() == 0
+        store.current("plants").count()
+    store.create_table("plants", ["kind", "site"])
+    assert store.current("plants").count() == 0

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from tallyloom.session import new_work_dir
-from tallyloom.streaming.jobs import StreamRun, run_changelog, run_counts, run_lines
+from tallyloom.streaming.jobs import StreamRun, run_count_table, run_counts, run_lines
 
 STOP = ["the", "and", "a", "she", " "]
 
@@ -67,7 +67,7 @@ def test_changelog_emits_every_step(spark, stop):
     landing, run = _run(spark, "changelog")
     _land(spark, landing, 0, "one.txt", FILE_1)
     _land(spark, landing, 1, "two.txt", FILE_2)
-    rows = run_changelog(spark, f"{landing}/*", run, stop).rows(spark, "word string, cnt bigint").collect()
+    rows = run_count_table(spark, f"{landing}/*", run, stop, steps=True).steps(spark).collect()
     assert sorted(r["cnt"] for r in rows if r["word"] == "cow") == [1, 2, 3]
     assert len(rows) == 7
 
@@ -106,9 +106,9 @@ def test_replayed_batch_leaves_the_sinks_unchanged(spark):
 def test_changelog_resumes_without_repeating_steps(spark, stop):
     landing, run = _run(spark, "changelog-restart")
     _land(spark, landing, 0, "one.txt", FILE_1)
-    run_changelog(spark, f"{landing}/*", run, stop)
+    run_count_table(spark, f"{landing}/*", run, stop, steps=True)
     _land(spark, landing, 1, "two.txt", FILE_2)
-    rows = run_changelog(spark, f"{landing}/*", run, stop).rows(spark, "word string, cnt bigint").collect()
+    rows = run_count_table(spark, f"{landing}/*", run, stop, steps=True).steps(spark).collect()
     steps = collections.Counter((r["word"], r["cnt"]) for r in rows)
     assert steps == collections.Counter(
         [("", 1), ("cow", 1), ("cow", 2), ("cow", 3), ("said", 1), ("well-known", 1), ("moon", 1)]
@@ -137,12 +137,39 @@ def test_snapshots_give_the_same_counts(spark):
     assert snapped._counts_as_of(spark, 1).count() == 2
 
 
-def test_line_word_counts_match_a_direct_count(spark):
-    from tallyloom.streaming.counts import line_word_counts
+def test_count_table_has_one_row_per_word_after_every_batch(spark):
+    from tallyloom.streaming.sinks import CountTable
 
-    lines = ['"The cow," she said.', "", "cow Cow  COW the", "123", " x-y x-y |"]
-    df = spark.createDataFrame([(line,) for line in lines], "line string")
-    got = collections.Counter()
-    for r in line_word_counts(df, ["the", "she"]).collect():
-        got[r["word"]] += r["n"]
-    assert got == collections.Counter({"": 3, "cow": 4, "said": 1, "x-y": 2, "|": 1})
+    out = new_work_dir(spark, "table")
+    table = CountTable(out, steps=True)
+    totals = {}
+    for number, words in enumerate([["cow", "moon", "cow"], ["sun"], ["cow"] * 250_000 + ["moon"]]):
+        batch = spark.createDataFrame([(w,) for w in words], "word string")
+        table(batch, number)
+        totals.update(collections.Counter(totals) + collections.Counter(words))
+        for handler in (table, CountTable(out, steps=True)):  # the second one is a restarted process
+            handler(batch, number)
+            stored = [tuple(r) for r in spark.read.parquet(f"{out}/totals/batch_id={number}").select("word", "cnt").collect()]
+            assert sorted(stored) == sorted(totals.items()) == sorted(tuple(r) for r in handler.totals(spark).collect())
+    steps = collections.Counter(tuple(r) for r in table.steps(spark).collect())
+    assert steps == collections.Counter((w, i) for w, n in totals.items() for i in range(1, n + 1))
+
+
+def test_another_query_on_a_used_folder_is_refused(spark, stop):
+    landing, run = _run(spark, "used")
+    _land(spark, landing, 0, "one.txt", FILE_1)
+    run_counts(spark, f"{landing}/*", run, stop)
+    before = sorted(tuple(r) for r in run_counts(spark, f"{landing}/*", run, stop).current_counts(spark).collect())
+    other = StreamRun(checkpoint=new_work_dir(spark, "other"), out_dir=run.out_dir)
+    with pytest.raises(Exception, match="another streaming query"):
+        run_counts(spark, f"{landing}/*", other, stop)
+    assert sorted(tuple(r) for r in run_counts(spark, f"{landing}/*", run, stop).current_counts(spark).collect()) == before
+
+
+def test_triggers_are_limited_by_bytes(spark, stop):
+    landing, run = _run(spark, "bytes")
+    run = StreamRun(run.checkpoint, run.out_dir, max_bytes_per_trigger=1)
+    _land(spark, landing, 0, "one.txt", FILE_1)
+    _land(spark, landing, 1, "two.txt", FILE_2)
+    log = run_counts(spark, f"{landing}/*", run, stop).update_log(spark)
+    assert log.select("batch_id").distinct().count() == 2
