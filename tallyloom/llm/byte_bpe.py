@@ -20,11 +20,11 @@ class ByteBpe:
 
     def __init__(self, model: str):
         self._tokenizer = Tokenizer.from_str(model)
-        self._cache = PieceCache(self._encode)
+        self._cache = PieceCache(self._encode, 9_000_000)
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _pieces(self, text: str) -> list[str]:
         """Pieces that join to ``text``; added tokens may span spaces, so a text with one stays whole."""

@@ -30,7 +30,10 @@ END_ID = 2
 BLOCK_IDS = 1 << 20
 #: Passes over a block; each replaces many pairs that share no symbol.
 PASSES = 8
-PAIRS_A_PASS = 2048
+PAIRS_A_PASS = 4096
+SLOT_BITS = 18
+#: Rarer pairs cost more in the table than they save.
+LEAST_COUNT = 8
 BLOCK_SCHEMA = (
     "part int, block int, start bigint, n_ids bigint, doc_ids array<bigint>, doc_sizes array<bigint>,"
     " first_symbol bigint, pairs binary, lengths binary, symbols binary"
@@ -46,14 +49,21 @@ class Grammar(NamedTuple):
     symbols: np.ndarray
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
-        while (new := symbols >= self.first).any():
-            at = np.arange(len(symbols)) + np.cumsum(new) - new
-            out = np.empty(len(symbols) + new.sum(), np.uint32)
-            out[at] = symbols
-            behind = self.pairs[symbols[new] - self.first]
-            out[at[new]], out[at[new] + 1] = behind[:, 0], behind[:, 1]
-            symbols = out
-        return symbols
+        """The ids behind ``symbols``, copied from a table of what every new symbol stands for."""
+        behind = np.arange(self.first, self.first + len(self.pairs), dtype=np.uint32)
+        while (new := behind >= self.first).any():
+            at = np.arange(len(behind)) + np.cumsum(new) - new
+            out = np.empty(len(behind) + new.sum(), np.uint32)
+            out[at] = behind
+            pairs = self.pairs[behind[new] - self.first]
+            out[at[new]], out[at[new] + 1] = pairs[:, 0], pairs[:, 1]
+            behind = out
+        table = np.concatenate([np.arange(self.first, dtype=np.uint32), behind])
+        sizes = np.concatenate([np.ones(self.first, np.int64), self.lengths])
+        starts = np.cumsum(sizes) - sizes
+        lengths = sizes[symbols]
+        before = np.cumsum(lengths) - lengths
+        return table[np.repeat(starts[symbols] - before, lengths) + np.arange(lengths.sum())]
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the block."""
@@ -66,45 +76,47 @@ class Grammar(NamedTuple):
         return self.expand(self.symbols[low : high + 1])[start - before : stop - before]
 
 
-def _frequent_pairs(symbols: np.ndarray) -> np.ndarray:
-    """Frequent neighbours, most frequent first, none of whose symbols is first in one and second in another."""
-    codes = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    slots = (codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
-    counts = np.bincount(slots, minlength=1 << 18)
-    least = max(8, int(np.partition(counts, -PAIRS_A_PASS)[-PAIRS_A_PASS]))
-    found, times = np.unique(codes[counts[slots] >= least], return_counts=True)
-    found, times = found[times >= 8], times[times >= 8]
-    firsts, seconds, kept = set(), set(), []
-    for code in found[np.argsort(-times, kind="stable")].tolist():
-        a, b = code >> 32, code & 0xFFFFFFFF
-        if a != b and a not in seconds and b not in firsts:
-            firsts.add(a)
-            seconds.add(b)
-            kept.append(code)
-    return np.array(kept, np.uint64)
-
-
 def compress(ids: np.ndarray, passes: int = PASSES) -> Grammar:
+    """Replace frequent neighbours by new symbols, many pairs a pass.
+
+    A pass counts one pair per hash slot exactly; pairs that share its slot wait for the next
+    pass, which hashes differently. No symbol is first in one chosen pair and second in another,
+    so chosen pairs never overlap.
+    """
     symbols = ids.astype(np.uint32)
     first = following = int(symbols.max(initial=0)) + 1
     pairs, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
-    for _ in range(passes):
-        if len(symbols) < 2 or not len(chosen := _frequent_pairs(symbols)):
+    for number in range(passes):
+        if len(symbols) < 2:
+            break
+        codes = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        slots = (codes * np.uint64(0x9E3779B97F4A7C15 + 2 * number) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+        owner = np.zeros(1 << SLOT_BITS, np.uint64)
+        owner[slots] = codes
+        owned = np.flatnonzero(owner[slots] == codes)
+        counts = np.bincount(slots[owned], minlength=1 << SLOT_BITS)
+        frequent = np.flatnonzero(counts >= LEAST_COUNT)
+        frequent = frequent[np.lexsort((owner[frequent], -counts[frequent]))][:PAIRS_A_PASS]
+        firsts, seconds, chosen = set(), set(), []
+        for slot, code in zip(frequent.tolist(), owner[frequent].tolist()):
+            a, b = code >> 32, code & 0xFFFFFFFF
+            if a != b and a not in seconds and b not in firsts:
+                firsts.add(a)
+                seconds.add(b)
+                chosen.append(slot)
+        if not chosen:
             break
-        both = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        second_of = np.zeros(following, bool)
-        second_of[both[:, 1]] = True
-        first_of = np.zeros(following, bool)
-        first_of[both[:, 0]] = True
-        at = np.flatnonzero(first_of[symbols[:-1]] & second_of[symbols[1:]])
-        codes = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-        order = np.argsort(chosen)
-        place = np.searchsorted(chosen[order], codes).clip(max=len(chosen) - 1)
-        hit = chosen[order][place] == codes
+        symbol_of = np.zeros(1 << SLOT_BITS, np.uint32)
+        symbol_of[chosen] = np.arange(following, following + len(chosen))
+        both = np.stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64)
         known = np.concatenate([np.ones(first, np.uint32), lengths])
-        symbols[at[hit]] = following + order[place[hit]]
-        symbols = np.delete(symbols, at[hit] + 1)
-        pairs, lengths = np.concatenate([pairs, both]), np.concatenate([lengths, known[both].sum(1, dtype=np.uint32)])
+        found = symbol_of[slots[owned]]
+        at, found = owned[found > 0], found[found > 0]
+        symbols[at] = found
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols = symbols[kept]
+        pairs, lengths = np.concatenate([pairs, both.astype(np.uint32)]), np.concatenate([lengths, known[both].sum(1, dtype=np.uint32)])
         following += len(chosen)
     return Grammar(first, pairs, lengths, symbols)
 
