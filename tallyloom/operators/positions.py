@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.digest import draw_position, seed_text
@@ -64,6 +64,21 @@ def number_rows(
     return numbered, ranges
 
 
+def ordered_rows(df: DataFrame, order: Sequence[str], num_ranges: int | None = None, at: str = "at") -> DataFrame:
+    """``df`` plus ``at``, a number that grows in ``order`` with gaps between ranges of rows.
+
+    Rows are dealt into ranges, sorted there and written once. Rows equal in ``order`` lie in
+    one range, so ``order`` should end with columns that tell copies apart.
+    """
+    ranged = df.repartitionByRange(_range_count(df.sparkSession, num_ranges), *order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumn(at, F.monotonically_increasing_id()), "ordered-rows")
+
+
+def row_range(at: str) -> Column:
+    """The range that :func:`ordered_rows` dealt a row into."""
+    return F.shiftright(at, _LOCAL_BITS)
+
+
 def draws(spark: SparkSession, seed: str, n: int, population: int) -> DataFrame:
     """``n`` seeded draws with replacement from ``[0, population)``: ``draw, position``."""
     if population < 1:

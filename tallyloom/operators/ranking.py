@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.session import materialize
+from tallyloom.operators.positions import row_range
 
 STAT_NAMES = ("Mean", "Sum", "Min", "Max", "Var")
 
@@ -113,59 +113,23 @@ def rank_by_count(
 
 
 def running_counts(
-    tokens: DataFrame,
-    line: Sequence[str],
-    block: Sequence[Column],
-    word: str = "word",
-    pos: str = "pos",
-    cnt: str = "cnt",
+    tokens: DataFrame, at: str = "at", word: str = "word", pos: str = "pos", cnt: str = "cnt"
 ) -> DataFrame:
     """Each occurrence with the number of occurrences of its word up to and including it.
 
-    ``tokens`` has one row per token of every stored line, copies of a line included:
-    the ``line`` columns (which order the lines), ``pos`` and ``word``. Lines are read in
-    ``line`` order; the copies of a line follow each other, each with all its tokens in
-    ``pos`` order. ``block`` coarsens the line order into bounded ranges of lines (for
-    example the document and a range of line numbers).
-
-    Nothing here puts a frequent word, or many copies of one line, in one task:
-
-    1. one row per (word, line): the sorted distinct positions (``m`` of them) and the
-       number of occurrences ``k * m`` over the ``k`` copies, both combined inside each
-       task before the exchange; this table is written once to the scratch folder;
-    2. the occurrences of each (word, line) get a running sum inside each (word, block),
-       and the block totals a running sum across blocks;
-    3. position ``i`` of copy ``j`` (both 0-based) has count ``base + j * m + i + 1``.
-
-    A word's counts are exactly 1..total, and the result is deterministic.
+    ``tokens`` has one row per occurrence: ``at``, its line's place as given by
+    :func:`~tallyloom.operators.positions.ordered_rows`, ``pos`` and ``word``. Occurrences are
+    numbered inside each (word, range of lines), and a range starts at the total of the
+    word's ranges before it. So a task holds one word's occurrences of one range at most,
+    and the running sum has one row per range that holds the word.
     """
-    line_cols = list(line)
-    block_names = [f"__b{i}" for i in range(len(block))]
-    per_line = tokens.groupBy(word, *line_cols).agg(
-        F.count(F.lit(1)).alias("__span"), F.array_sort(F.collect_set(pos)).alias("__positions")
-    )
-    keyed = per_line.select("*", *[b.alias(n) for b, n in zip(block, block_names)])
-    before = Window.partitionBy(word, *block_names).orderBy(*line_cols).rowsBetween(Window.unboundedPreceding, -1)
-    lines = materialize(
-        keyed.select("*", F.coalesce(F.sum("__span").over(before), F.lit(0)).alias("__in_block")),
-        "running-count-lines",
-    )
-    block_totals = lines.groupBy(word, *block_names).agg(F.sum("__span").alias("__block"))
-    across = Window.partitionBy(word).orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = block_totals.select(
-        word, *block_names, F.coalesce(F.sum("__block").over(across), F.lit(0)).alias("__before")
-    )
-    based = lines.join(offsets, [word, *block_names], "inner").select(
-        word,
-        *line_cols,
-        (F.col("__before") + F.col("__in_block")).alias("__base"),
-        F.size("__positions").alias("__m"),
-        (F.col("__span") / F.size("__positions")).cast("bigint").alias("__k"),
-        F.posexplode("__positions").alias("__i", pos),
-    )
-    copies = based.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__k") - 1)).alias("__j"))
-    value = F.col("__base") + F.col("__j") * F.col("__m") + F.col("__i") + 1
-    return copies.select(*line_cols, pos, word, value.cast("bigint").alias(cnt))
+    ranged = tokens.withColumn("__range", row_range(at))
+    totals = ranged.groupBy(word, "__range").agg(F.count(F.lit(1)).alias("__total"))
+    before = Window.partitionBy(word).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(word, "__range", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__before"))
+    inside = F.row_number().over(Window.partitionBy(word, "__range").orderBy(at, pos))
+    numbered = ranged.withColumn("__inside", inside).join(offsets, [word, "__range"])
+    return numbered.select(*tokens.columns, (F.col("__before") + F.col("__inside")).cast("bigint").alias(cnt))
 
 
 def sorted_head(df: DataFrame, order: Sequence[Column], n: int = 100, line_no: str = "line_no") -> DataFrame:

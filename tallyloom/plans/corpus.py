@@ -15,6 +15,7 @@ from tallyloom.functions.text import SHORT_STOP_WORDS, normalized, strip_final_c
 from tallyloom.operators.counting import count_words
 from tallyloom.operators.filters import drop_blank as drop_blank_rows
 from tallyloom.operators.filters import drop_stop_words as drop_stop_rows
+from tallyloom.operators.positions import ordered_rows
 from tallyloom.operators.ranking import running_counts, top_n, top_n_per_group
 from tallyloom.operators.tokenize import tokenize
 from tallyloom.session import materialize, new_work_dir
@@ -22,9 +23,6 @@ from tallyloom.sources.side_lists import stop_list
 from tallyloom.sources.sinks import write_lines, write_pairs
 from tallyloom.sources.tables import read_table
 
-# Lines per block when numbering word occurrences in document order.
-RUNNING_COUNT_BLOCK_LINES = 1024
-
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_lines", spread_rows=True)
@@ -203,13 +201,11 @@ def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each whitespace token with its word's count so far, in document order.
 
     Order: doc_id, line_no, line_id; the copies of a row follow each other, each with all
-    its tokens in position order. Blocks of lines (a document and a range of line
-    numbers) bound what one task numbers; copies are counted as a multiplicity.
+    its tokens in position order.
     """
-    c = _corpus(spark, data_dir)
-    t = tokenize(c, "line", "whitespace", keep=("doc_id", "line_no", "line_id"))
-    block = [F.col("doc_id"), F.floor(F.col("line_no") / RUNNING_COUNT_BLOCK_LINES)]
-    return running_counts(t, ["doc_id", "line_no", "line_id"], block).select("line_id", "pos", "word", "cnt")
+    stored = read_table(spark, data_dir, "corpus_lines", ("doc_id", "line_no", "line_id", "line"), row_identity=True)
+    lines = ordered_rows(stored, ["doc_id", "line_no", "line_id", "row_file", "row_index"])
+    return running_counts(tokenize(lines, "line", "whitespace", keep=("line_id", "at"))).drop("at")
 
 
 # --- the same results in DuckDB SQL (tables registered as views) ---------------

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tallyloom.operators.positions import number_rows
+from tallyloom.operators.positions import number_rows, ordered_rows, row_range
 from tallyloom.operators.ranking import running_counts
 from tallyloom.operators.tokenize import tokenize
 
@@ -36,13 +36,21 @@ def _brute(rows):
 def test_running_counts_with_copies_and_a_frequent_word(spark):
     rows = _corpus(random.Random(11))
     df = spark.createDataFrame(rows, "line_id long, doc_id long, line_no long, line string").repartition(5)
-    tokens = tokenize(df, "line", "whitespace", keep=("doc_id", "line_no", "line_id"))
-    block = [F.col("doc_id"), F.floor(F.col("line_no") / 8)]
-    got = running_counts(tokens, ["doc_id", "line_no", "line_id"], block)
+    lines = ordered_rows(df, ["doc_id", "line_no", "line_id"])
+    got = running_counts(tokenize(lines, "line", "whitespace", keep=("line_id", "at")))
     result = collections.Counter((r["line_id"], r["pos"], r["word"], r["cnt"]) for r in got.collect())
     assert result == _brute(rows)
 
 
+def test_a_much_copied_line_is_counted_in_many_ranges(spark):
+    df = spark.createDataFrame([(1, i, "moon moon") for i in range(400)], "line_id long, copy long, line string")
+    lines = ordered_rows(df.repartition(4), ["line_id", "copy"], num_ranges=8)
+    tokens = tokenize(lines, "line", "whitespace", keep=("at",))
+    assert sorted(r["cnt"] for r in running_counts(tokens).collect()) == list(range(1, 801))
+    largest = tokens.groupBy("word", row_range("at")).count().agg(F.max("count")).first()[0]
+    assert largest < 200
+
+
 def test_numbering_splits_a_large_group_of_copies(spark):
     rows = [(7, 0, i) for i in range(300)] + [(k, 1, 1000 + k) for k in range(600)]
     df = spark.createDataFrame(rows, "doc_id long, line_no long, row_index long").repartition(4)
