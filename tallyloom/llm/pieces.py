@@ -18,9 +18,9 @@ class PieceCache:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 6_000_000):
         self._encode, self._limit = encode, limit
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self._known: dict[str, int] = {}
         self._characters = 0
         self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
@@ -28,7 +28,7 @@ class PieceCache:
     def ids(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Texts as lists of pieces -> all their ids, and how many each text has."""
         if self._characters > self._limit:
-            self._clear()
+            self.clear()
         pieces = list(chain.from_iterable(texts))
         if new := list(set(pieces) - self._known.keys()):
             found = self._encode(new)

@@ -31,6 +31,8 @@ UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, BYTE = 2, 3, 6
 #: Words with the spaces before them, and spaces at the end.
 WORDS = re.compile(" *[^ ]+| +")
+#: Pieces that the tokenizers library encodes in one call.
+BATCH = 4096
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -141,7 +143,9 @@ class Codec:
         self._ends = np.concatenate([[0], np.cumsum([len(r) for r in raw])])
 
     def _encode(self, pieces: list[str]) -> list[list[int]]:
-        ids = [e.ids for e in self._engine.encode_batch_fast(pieces, add_special_tokens=False)]
+        # A result holds offsets, masks and texts besides the ids, so few are held at once.
+        parts = (pieces[at : at + BATCH] for at in range(0, len(pieces), BATCH))
+        ids = [e.ids for part in parts for e in self._engine.encode_batch_fast(part, add_special_tokens=False)]
         # The library puts a space before a text itself, so a word goes in without its first one.
         expected = self._check.encode([p[1:] for p in pieces] if self.model.splits else pieces, num_threads=1)
         self._differs.update(p for p, a, b in zip(pieces, ids, expected) if a != b and p != " ")
@@ -155,6 +159,11 @@ class Codec:
         agree = [not self._differs or self._differs.isdisjoint(p) for p in pieces]
         return ids, sizes, np.array(agree, bool)
 
+    def forget(self) -> None:
+        """Free what was learnt from texts; the model stays."""
+        self._cache.clear()
+        self._differs.clear()
+
     def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[str]:
         """Texts of the ids; bytes that are not UTF-8 become replacement characters."""
         lengths = self._ends[ids + 1] - self._ends[ids]
@@ -191,6 +200,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
                 lists = pa.ListArray.from_arrays(cuts, pa.array(ids))
                 columns = [part.column("doc_id"), lists, pa.array(sizes), pa.array(agree), pa.array(back, pa.bool_())]
                 yield pa.RecordBatch.from_arrays(columns, names)
+        engine.forget()  # the worker lives on and shares its machine with other stages
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id bigint, ids array<int>, n_tokens bigint, same_as_library boolean, round_trip boolean"
