@@ -19,7 +19,7 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import small_side_join
@@ -150,11 +150,46 @@ class CellStore:
         valid.sortWithinPartitions("family", "row_key", "qualifier").write.insertInto(self._qualified(name))
         return checked.where(F.col("__reason").isNotNull()).select("put_id", F.col("__reason").alias("reason"))
 
+    def compact(self, name: str, versions: int = 3) -> None:
+        """Replace the stored puts by the newest ``versions`` distinct versions of every cell.
+
+        Of puts that share a version the greatest value stays, as on reads. The kept rows are
+        written to a table of their own, which then takes over the name; if that fails, the
+        table gets its old puts back.
+        """
+        if versions < 1:
+            raise ValueError("versions must be at least 1")
+        mark = uuid.uuid4().hex[:8]
+        fresh, replaced = f"{name}__next_{mark}", f"{name}__old_{mark}"
+        self.create_table(fresh, self.families(name))
+        kept = self.versions(name).where(F.col("age") <= versions).select(*self.puts(name).columns)
+        kept.sortWithinPartitions("family", "row_key", "qualifier").write.insertInto(self._qualified(fresh))
+        self._rename(name, replaced)
+        try:
+            self._rename(fresh, name)
+        except BaseException:
+            self._rename(replaced, name)
+            raise
+        self.drop_table(replaced)
+
+    def _rename(self, name: str, new: str) -> None:
+        """Rename a table; its partitions are looked up anew, since their files move with it."""
+        self.spark.sql(f"ALTER TABLE {self._qualified(name)} RENAME TO {self._qualified(new)}")
+        self.spark.catalog.refreshTable(f"{self.database}.{new}")
+
     # --- reads ----------------------------------------------------------------------
 
     def puts(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
 
+    def versions(self, name: str) -> DataFrame:
+        """Every stored version of every cell with its ``age``: 1 for the newest, then 2, and so on."""
+        cell = ["row_key", "family", "qualifier"]
+        best = F.max(F.struct("value", "put_id")).alias("__best")
+        by_version = self.puts(name).groupBy(*cell, "version").agg(best).select(*cell, "version", "__best.*")
+        newest_first = Window.partitionBy(*cell).orderBy(F.col("version").desc())
+        return by_version.withColumn("age", F.row_number().over(newest_first).cast("int"))
+
     def current(
         self, name: str, columns: Sequence[str] | None = None, keys: Sequence[str] | DataFrame | None = None
     ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import small_side_join
+from tallyloom.session import materialize, new_work_dir
 
 SOURCE = "source"
 TARGET = "target"
@@ -74,3 +75,74 @@ def restrict_to(page_roles: DataFrame, members: DataFrame) -> DataFrame:
 def occurrences_by_role(page_roles: DataFrame) -> DataFrame:
     """``page, role, occurrences``."""
     return page_roles.groupBy("page", "role").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+#: Steps of the page ranks that are followed by a leap to where the moves seem to lead.
+LEAPS = (10, 20)
+
+
+def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """``page, rank`` for every page seen as a source or a target; ranks sum to 1.
+
+    A page's rank is ``(1 - damping) / N`` plus ``damping`` times what it receives: equal shares of
+    the ranks of the pages that link to it (repeated links count) and, from every page without
+    links, a share for all N pages. Steps repeat until no rank moves by more than ``tolerance``
+    times ``(1 - damping) / N``; then every rank is within ``tolerance`` of the solution, relative
+    to its own size. Groups of pages that lead nowhere else settle slowest, their moves shrinking by
+    ``damping`` a step, so two early steps leap ahead by the sum of such moves. Each step is written
+    to shared storage. No pages give no rows.
+    """
+    links = graph.select("src", F.explode("dsts").alias("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    links = materialize(links, "links")
+    shares = links.join(links.groupBy("src").agg(F.sum("n").alias("all")), "src").select(
+        "src", "dst", (F.col("n") / F.col("all")).alias("share"), F.lit(False).alias("own")
+    )
+    pages = materialize(endpoints(graph).select("page").distinct(), "pages")
+    # A row from each page to itself carries its last rank along and keeps pages that nobody links to.
+    own = pages.select(F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("own"))
+    shares = materialize(shares.unionByName(own), "shares")
+    count = pages.count()
+    base = (1 - damping) / max(count, 1)
+    ranks = pages.withColumn("rank", F.lit(1 / max(count, 1)))
+    step = 0
+    while count:
+        step += 1
+        sent = shares.join(ranks.withColumnRenamed("page", "src"), "src")
+        received = sent.groupBy(F.col("dst").alias("page")).agg(
+            F.sum(F.col("rank") * F.col("share")).alias("got"), F.max(F.when(F.col("own"), F.col("rank"))).alias("before")
+        )
+        received = materialize(received, "ranks")
+        move = F.col("got") * damping - F.col("before")
+        got, before, lowest, highest = received.agg(F.sum("got"), F.sum("before"), F.min(move), F.max(move)).first()
+        for_all = base + damping * (before - got) / count
+        new = F.col("got") * damping + for_all
+        # Sums of doubles differ in their last digits from run to run, hence the floor.
+        if max(abs(lowest + for_all), abs(highest + for_all)) <= max(tolerance * base, 1e-15):
+            return received.select("page", new.alias("rank"))
+        if step in LEAPS:
+            new = (new - F.col("before") * damping) / (1 - damping)
+        ranks = received.select("page", new.alias("rank"))
+    return ranks
+
+
+def link_distances(graph: DataFrame, starts: DataFrame) -> DataFrame:
+    """``page, clicks``: fewest links from any page in ``starts`` (column ``page``) to every page.
+
+    Null where no path leads. Each step follows the links of the pages found in the step
+    before and keeps those not found yet; steps are written to shared storage, and there are as
+    many as the longest of the shortest paths.
+    """
+    spark = graph.sparkSession
+    links = materialize(graph.select("src", F.explode("dsts").alias("page")).where("src != page").distinct(), "links")
+    pages = materialize(endpoints(graph).select("page").distinct(), "pages")
+    folder, clicks = new_work_dir(spark, "clicks"), 0
+    found = pages.join(starts.select("page"), "page", "left_semi")
+    while True:
+        step = f"{folder}/clicks={clicks}"
+        found.write.parquet(step)
+        reached = spark.read.schema("page bigint, clicks int").parquet(folder)
+        newest = spark.read.schema("page bigint").parquet(step)
+        if newest.isEmpty():
+            return pages.join(reached, "page", "left")
+        ahead = links.join(newest.withColumnRenamed("page", "src"), "src", "left_semi").select("page").distinct()
+        found, clicks = ahead.join(reached, "page", "left_anti"), clicks + 1

@@ -7,6 +7,7 @@ below the shared scratch folder), so runs never see each other's cells.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,28 +57,17 @@ def declared_families(cell_tables: DataFrame) -> dict[str, list[str]]:
 def load_store(
     spark: SparkSession, data_dir: str, only: Sequence[str] | None = None
 ) -> tuple[CellStore, dict[str, list[str]]]:
-    """Create every declared table (or those in ``only``) and put all its puts.
+    """Create every declared table (or those in ``only``) and put all its valid puts.
 
-    Puts the table rejects (undeclared family, no value) are written to a quarantine
-    table with their reason; puts into unknown tables are quarantined too.
+    :func:`cells_put_validation` lists the puts that are left out.
     """
     declared = declared_families(read_table(spark, data_dir, "cell_tables"))
-    names = [n for n in sorted(declared) if only is None or n in only]
     store = CellStore(spark)
     puts = read_table(spark, data_dir, "cell_puts", spread_rows=True)
-    rejected = []
-    for name in names:
-        store.create_table(name, declared[name])
-        rejected.append(store.put(name, puts.where(F.col("table_name") == name)))
-    if only is None:
-        unknown = puts.where(~F.col("table_name").isin(list(declared))).select(
-            "put_id", F.lit("unknown table").alias("reason")
-        )
-        rejected.append(unknown)
-    quarantine = rejected[0]
-    for r in rejected[1:]:
-        quarantine = quarantine.unionByName(r)
-    write_quarantine(quarantine, new_work_dir(spark, "rejected-puts"))
+    for name in sorted(declared):
+        if only is None or name in only:
+            store.create_table(name, declared[name])
+            store.put(name, puts.where(F.col("table_name") == name))
     return store, declared
 
 
@@ -161,6 +151,17 @@ def cells_row_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def cells_compaction(spark: SparkSession, data_dir: str, versions: int = 3) -> DataFrame:
+    """The cells left after every table was cut to the newest ``versions`` of each cell, with their age."""
+    store, declared = load_store(spark, data_dir)
+    for name in sorted(declared):
+        store.compact(name, versions)
+    parts = [store.versions(n).select(F.lit(n).alias("table_name"), "*") for n in sorted(declared)]
+    return reduce(DataFrame.unionByName, parts).select(
+        "table_name", "row_key", "family", "qualifier", "version", "value", "age"
+    )
+
+
 def customer_cells(customer: DataFrame) -> DataFrame:
     return to_cells(customer, "c_custkey", CUSTOMER_COLUMNS, version=0)
 
@@ -280,3 +281,9 @@ WITH c AS (
 SELECT row_key, qualifier, max_by(value, (version, value)) AS value, max(version) AS version
 FROM c GROUP BY row_key, qualifier
 """
+
+CELLS_COMPACTION_SQL = f"""
+WITH v AS (SELECT table_name, row_key, family, qualifier, version, max(value) AS value FROM ({_VALID_PUTS}) GROUP BY ALL)
+SELECT *, (row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY version DESC))::INT AS age
+FROM v QUALIFY age <= 3
+"""

@@ -194,6 +194,25 @@ def top_words_per_document(spark: SparkSession, data_dir: str, n: int = 3) -> Da
     return top_n_per_group(counts, ["doc_id"], "word", n, ties="asc").select("doc_id", "rank", "word", "cnt")
 
 
+def document_keywords(spark: SparkSession, data_dir: str, n: int = 10, stop_file: str = "long_stop.txt") -> DataFrame:
+    """The n words that best tell each document from the others: ``doc_id, rank, word, cnt, docs, score``.
+
+    ``score`` is ``cnt``, the word's occurrences in the document, times the logarithm of all
+    documents over ``docs``, those that hold the word; smaller word first on ties.
+    """
+    corpus = _corpus(spark, data_dir)
+    words = tokenize(corpus, "line", "punct", keep=("doc_id",)).select("doc_id", normalized("word").alias("word"))
+    stop = stop_list(read_table(spark, data_dir, "side_files"), stop_file)
+    kept = drop_stop_rows(words.where("word != ''"), "word", stop, lower=False, trim=False)
+    counts = materialize(count_words(kept, by=("doc_id",)), "document-words")
+    total = corpus.select("doc_id").distinct().count()
+    docs = counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    score = F.round(F.col("cnt") * F.log(F.lit(total) / F.col("docs")), 6)
+    scored = counts.join(docs, "word").withColumn("score", score)
+    top = top_n_per_group(scored, ["doc_id"], "word", n, ties="asc", cnt="score")
+    return top.select("doc_id", "rank", "word", "cnt", "docs", "score")
+
+
 # --- running counts ---------------------------------------------------------------
 
 
@@ -345,3 +364,16 @@ SELECT doc_id, rank, word, cnt FROM (
   FROM ({WORD_COUNT_PER_DOCUMENT_SQL}))
 WHERE rank <= 3
 """
+
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH t AS (SELECT doc_id, unnest(regexp_extract_all(line, '{_P3}')) AS raw FROM corpus_lines),
+w AS (SELECT doc_id, regexp_replace({java_lower_sql("raw")}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS word FROM t),
+c AS (SELECT doc_id, word, count(*) AS cnt FROM w
+      WHERE word <> '' AND word NOT IN (SELECT entry FROM side_files WHERE file_name = 'long_stop.txt')
+      GROUP BY ALL),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS docs FROM c),
+r AS (SELECT *, round(cnt * ln((SELECT count(DISTINCT doc_id) FROM corpus_lines) / docs), 6) AS score FROM s)
+SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word))::INT AS rank, word, cnt, docs, score
+FROM r QUALIFY rank <= 10
+"""

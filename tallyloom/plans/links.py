@@ -22,6 +22,11 @@ from tallyloom.sources.tables import read_table
 ORDER_PART_LEAGUE = (1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 1400, 14000, 140000, 999999999)
 
 
+def link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed adjacency lines (``file, offset, src, dsts``); invalid lines are left out."""
+    return split_adjacency(read_table(spark, data_dir, "link_lines", spread_rows=True))[0]
+
+
 def load_graph(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """Parsed adjacency lines (``file, offset, src, dsts``); invalid lines go to a quarantine table."""
     graph, invalid = split_adjacency(read_table(spark, data_dir, "link_lines", spread_rows=True))
@@ -43,15 +48,15 @@ def parse_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per target occurrence: ``file, offset, pos, src, dst``."""
-    return g.edges(load_graph(spark, data_dir, "link_edges"))
+    return g.edges(link_graph(spark, data_dir))
 
 
 def in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.in_degree(g.edges(load_graph(spark, data_dir, "in_degree"), keep=()))
+    return g.in_degree(g.edges(link_graph(spark, data_dir), keep=()))
 
 
 def in_degree_with_zero(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.in_degree_with_zero(g.endpoints(load_graph(spark, data_dir, "in_degree_with_zero")))
+    return g.in_degree_with_zero(g.endpoints(link_graph(spark, data_dir)))
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +76,7 @@ def top_linked_pages(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
 
 def restrict_to_league(spark: SparkSession, data_dir: str, league: int = 0) -> DataFrame:
     """Occurrences of one league's members by role (``source`` lines, ``target`` links)."""
-    roles = g.endpoints(load_graph(spark, data_dir, "restrict_to_league"))
+    roles = g.endpoints(link_graph(spark, data_dir))
     return g.occurrences_by_role(g.restrict_to(roles, league_members(spark, data_dir, league)))
 
 
@@ -90,7 +95,7 @@ def league_rank_rows(page_roles: DataFrame, members: DataFrame, group: Sequence[
 
 def league_ranks(spark: SparkSession, data_dir: str, league: int = 0) -> DataFrame:
     """Rank of each member of one league; written as ``page<TAB>rank`` lines."""
-    roles = g.endpoints(load_graph(spark, data_dir, "league_ranks"))
+    roles = g.endpoints(link_graph(spark, data_dir))
     ranks = materialize(league_rank_rows(roles, league_members(spark, data_dir, league)))
     write_pairs(ranks, "page", "league_rank", new_work_dir(spark, "league_ranks"))
     return ranks.select("page", "cnt", "league_rank")
@@ -98,17 +103,27 @@ def league_ranks(spark: SparkSession, data_dir: str, league: int = 0) -> DataFra
 
 def league_ranks_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """League ranks of every league in one pass over the graph."""
-    roles = g.endpoints(load_graph(spark, data_dir, "league_ranks_all"))
+    roles = g.endpoints(link_graph(spark, data_dir))
     ranks = league_rank_rows(roles, league_members(spark, data_dir), ("league_id",))
     return ranks.select("league_id", "page", "cnt", "league_rank")
 
 
 def rank_by_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page with its in-degree and the number of pages with a strictly smaller one."""
-    counts = g.in_degree_with_zero(g.endpoints(load_graph(spark, data_dir, "rank_by_in_degree")))
+    counts = g.in_degree_with_zero(g.endpoints(link_graph(spark, data_dir)))
     return rank_by_count(counts, "cnt", (), "league_rank").select("page", "cnt", "league_rank")
 
 
+def page_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """Rank of every page; a page passes its rank on in equal shares over its links."""
+    return g.page_rank(link_graph(spark, data_dir), damping, tolerance)
+
+
+def link_distances(spark: SparkSession, data_dir: str, league: int = 0) -> DataFrame:
+    """Fewest clicks from any page of one league to every page; null where no path leads."""
+    return g.link_distances(link_graph(spark, data_dir), league_members(spark, data_dir, league))
+
+
 # --- the order-to-part graph ------------------------------------------------------
 
 

@@ -6,6 +6,8 @@ the lines of documents. Delimiters and stop words are read from side files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +29,19 @@ from tallyloom.sources.tables import read_table
 GRADED_N = (5, 10, 15, 20, 25)
 
 
-def count_title_words(lines: DataFrame, side_files: DataFrame, col: str = "line") -> DataFrame:
-    """Lower-cased title words minus stop words: ``word, cnt``.
+def count_title_words(
+    lines: DataFrame, side_files: DataFrame, col: str = "line", by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Lower-cased title words minus stop words: ``by..., word, cnt``.
 
     Tokens are maximal runs of characters outside the delimiter file's set (plus LF).
     A token is dropped when, trimmed of characters up to U+0020, it equals a stop word
     as stored; kept tokens are counted lower-cased but untrimmed.
     """
     pattern = delimiter_token_pattern(side_files)
-    words = tokenize(lines, col, "punct", pattern=pattern).select(F.lower("word").alias("word"))
+    words = tokenize(lines, col, "punct", by, pattern).select(*by, F.lower("word").alias("word"))
     kept = drop_stop_words(words, "word", stop_list(side_files, "stopwords.txt"), lower=False, trim=True)
-    return count_words(kept)
+    return count_words(kept, by=by)
 
 
 def _title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +62,19 @@ def page_title_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_title_words(titles, read_table(spark, data_dir, "side_files"))
 
 
+def title_count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title words of the titles table, of page titles and of document lines: ``source, word, cnt``."""
+    lines = {
+        "titles": read_table(spark, data_dir, "titles", spread_rows=True).select(F.col("title").alias("line")),
+        "pages": page_titles(read_table(spark, data_dir, "pages", spread_rows=True)),
+        "documents": document_lines(read_table(spark, data_dir, "documents", spread_rows=True)),
+    }
+    sources = [rows.select(F.lit(source).alias("source"), "line") for source, rows in lines.items()]
+    return count_title_words(
+        reduce(DataFrame.unionByName, sources), read_table(spark, data_dir, "side_files"), by=("source",)
+    )
+
+
 def top_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n greatest (cnt, word) title words, larger word first on ties; rank 1..n.
 
@@ -253,3 +270,17 @@ UNION ALL SELECT n, 'stat', NULL, 'Min', mn::BIGINT FROM m
 UNION ALL SELECT n, 'stat', NULL, 'Max', mx::BIGINT FROM m
 UNION ALL SELECT m.n, 'stat', NULL, 'Var', (v.vs // m.n)::BIGINT FROM m JOIN v USING (n)
 """
+
+_TITLE_LINES = """(
+  SELECT 'titles' AS source, title AS line FROM titles
+  UNION ALL SELECT 'pages', regexp_extract(html, '<title>([^<]*)</title>', 1) FROM pages
+  WHERE regexp_matches(substr(html, strpos(html, '<title>')), '^<title>[^<]*</title>')
+  UNION ALL SELECT 'documents', unnest(string_split(text, chr(10))) FROM documents WHERE text IS NOT NULL)
+"""
+TITLE_COUNT_BY_SOURCE_SQL = (
+    _TITLE_COUNTS.replace("unnest(regexp_extract_all(title,", "unnest(regexp_extract_all(line,")
+    .replace("w AS (SELECT ", "w AS (SELECT source, ")
+    .replace("FROM titles)", f"FROM {_TITLE_LINES})")
+    .replace("SELECT word,", "SELECT source, word,")
+    .replace("GROUP BY word", "GROUP BY source, word")
+)

@@ -7,12 +7,22 @@ never mixes its output with an earlier run's.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.formats import pair_line
 
 
+def require_new(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Fail if any of the paths exists, before a job with several outputs writes the first."""
+    for path in paths:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+            raise FileExistsError(path)
+
+
 def write_lines(df: DataFrame, line: F.Column | str, path: str) -> None:
     """Write one text line per row into a new folder ``path``."""
     col = F.col(line) if isinstance(line, str) else line

@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.functions.text import trim_control
+from tallyloom.operators.filters import drop_blank
 from tallyloom.streaming.counts import normalized_words, running_counts, sentence_words
-from tallyloom.streaming.sinks import BatchAppender, CountPublisher, CountTable
-from tallyloom.streaming.sources import landing_stream, phrase_events, sequence_stream, trimmed_lines
+from tallyloom.streaming.sinks import BatchAppender, CountPublisher, CountTable, DailyTop
+from tallyloom.streaming.sources import landing_stream, phrase_events, sequence_stream, text_stream, trimmed_lines
 
 # State of the running counts grows with the vocabulary and never expires, so it is kept
 # in RocksDB (off the JVM heap, incremental checkpoints) unless the session names a store.
@@ -113,6 +115,21 @@ def run_count_table(
     return table
 
 
+def run_daily_top(spark: SparkSession, landing: str, run: StreamRun, stop_words: DataFrame, n: int = 10) -> DailyTop:
+    """The n most frequent normalized words of each day over arriving text files, published at every trigger.
+
+    The day is part of a file's path, see :func:`~tallyloom.streaming.sources.text_stream`.
+    """
+    use_rocksdb_state(spark)
+    lines = drop_blank(text_stream(spark, landing, run.max_files_per_trigger, run.max_bytes_per_trigger))
+    trimmed = lines.where("day IS NOT NULL").withColumn("line", trim_control("line"))
+    words = normalized_words(sentence_words(trimmed, keep=("day",)), stop_words)
+    top = DailyTop(run.out_dir, n)
+    writer = running_counts(words, by=("day",)).writeStream.foreachBatch(top).outputMode("update")
+    top.query = _finish(_start(writer, run, "daily-top"), run)
+    return top
+
+
 def run_phrase_stream(
     spark: SparkSession, phrases: DataFrame, seed: str, events: int, run: StreamRun, count_words: bool = False
 ):

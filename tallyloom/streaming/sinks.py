@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.ranking import top_n
+from tallyloom.operators.ranking import top_n, top_n_per_group
 
 
 def _batch_path(path: str, batch_id: int) -> str:
@@ -69,6 +69,17 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+def newest_batch(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest published batch, or the newest one older than batch ``before``; empty if there is none."""
+    folder, fs = _file(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    numbers = sorted((int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")), reverse=True)
+    for number in numbers:
+        if (before is None or number < before) and _committed(spark, _batch_path(path, number)):
+            return spark.read.schema(schema).parquet(_batch_path(path, number))
+    return spark.createDataFrame([], schema)
+
+
 def report_text(top: list[tuple[str, int]]) -> str:
     """``top-words = [ (a , 3) , (b , 2) ]`` for (word, count) pairs in rank order."""
     return "top-words = [ " + " , ".join(f"({w} , {c})" for w, c in top) + " ]"
@@ -220,23 +231,10 @@ class CountTable:
         self.query = None
         self._written: list[int] = []
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        folder, fs = _file(spark, self.totals_path)
-        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
-        numbers = sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
-        return [n for n in numbers if _committed(spark, _batch_path(self.totals_path, n))]
-
-    def _version(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest one older than batch ``before``."""
-        found = [n for n in self._versions(spark) if before is None or n < before]
-        if not found:
-            return spark.createDataFrame([], self.SCHEMA)
-        return spark.read.schema(self.SCHEMA).parquet(_batch_path(self.totals_path, found[-1]))
-
     def __call__(self, words: DataFrame, batch_id: int) -> None:
         spark = words.sparkSession
         claim_folder(spark, self.out_dir)
-        old = self._version(spark, batch_id).select("word", F.col("cnt").alias("before"))
+        old = newest_batch(spark, self.totals_path, self.SCHEMA, batch_id).select("word", F.col("cnt").alias("before"))
         new = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
         before = F.coalesce("before", F.lit(0))
         merged = old.join(new, "word", "full_outer").select(
@@ -259,8 +257,33 @@ class CountTable:
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """``word, cnt`` after the newest batch."""
-        return self._version(spark).select("word", "cnt")
+        return newest_batch(spark, self.totals_path, self.SCHEMA).select("word", "cnt")
 
     def steps(self, spark: SparkSession) -> DataFrame:
         """``word, cnt``: every count that a word has had."""
         return read_batches(spark, self.steps_path, "word string, cnt bigint").select("word", "cnt")
+
+
+class DailyTop:
+    """``foreachBatch`` handler for running counts per day (``day, word, cnt`` updates of one batch).
+
+    Each batch publishes the n greatest counts of every day so far. They come from the previous
+    ones and the updates alone: counts only grow, so no other word can enter.
+    """
+
+    SCHEMA = "day date, rank int, word string, cnt bigint"
+
+    def __init__(self, out_dir: str, n: int = 10):
+        self.path, self.n, self.query = f"{out_dir}/daily-top", n, None
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        claim_folder(spark, self.path)
+        before = newest_batch(spark, self.path, self.SCHEMA, batch_id).select("day", "word", "cnt")
+        newest = before.unionByName(updates).groupBy("day", "word").agg(F.max("cnt").alias("cnt"))
+        top = top_n_per_group(newest, ["day"], "word", self.n, ties="desc")
+        write_batch(top.select("day", "rank", "word", "cnt"), self.path, batch_id)
+
+    def top(self, spark: SparkSession) -> DataFrame:
+        """``day, rank, word, cnt`` after the newest batch."""
+        return newest_batch(spark, self.path, self.SCHEMA)

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyloom.functions.digest import draw_position, seed_text
 from tallyloom.functions.text import trim_control
@@ -15,6 +16,15 @@ from tallyloom.operators.joins import small_side_join
 LANDING_SCHEMA = "file_name string, line_no int, line string, arrived_at timestamp"
 
 
+def _limited(spark: SparkSession, max_files: int | None, max_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
+    return reader
+
+
 def landing_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
@@ -24,12 +34,19 @@ def landing_stream(
     restarted query reads every file exactly once. A file delivered twice under two
     names is read twice, as it should be.
     """
-    reader = spark.readStream.schema(LANDING_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    return reader.parquet(folder)
+    return _limited(spark, max_files_per_trigger, max_bytes_per_trigger).schema(LANDING_SCHEMA).parquet(folder)
+
+
+def text_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Lines of text files arriving in ``folder``: ``day, line``; a line ends at LF, CR or CRLF.
+
+    ``day`` is the date in the file's path (``.../day=2026-01-31/...``), null without one.
+    """
+    rows = _limited(spark, max_files_per_trigger, max_bytes_per_trigger).text(folder)
+    day = F.regexp_extract(F.col("_metadata.file_path"), "/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
+    return rows.select(day.alias("day"), F.col("value").alias("line"))
 
 
 def trimmed_lines(rows: DataFrame) -> DataFrame:

@@ -108,3 +108,36 @@ def test_list_drop_and_recreate(spark, store):
         store.current("plants").count()
     store.create_table("plants", ["kind", "site"])
     assert store.current("plants").count() == 0
+
+
+def test_compaction_keeps_the_newest_versions_and_changes_no_read(spark):
+    store = CellStore(spark)
+    store.create_table("visits", ["seen"])
+    puts = [("a", v, f"v{v}") for v in (5, 1, 4, 2)] + [("a", 4, "v4x"), ("b", 7, "only")]
+    cells = spark.createDataFrame(puts, "row_key string, version long, value string")
+    store.put("visits", cells.selectExpr("*", "'seen' AS family", "'last' AS qualifier"))
+    before = sorted(store.current("visits").collect())
+    for _ in range(2):
+        store.compact("visits", versions=2)
+        left = store.puts("visits").select("row_key", "version", "value").collect()
+        assert sorted(map(tuple, left)) == [("a", 4, "v4x"), ("a", 5, "v5"), ("b", 7, "only")]
+        assert sorted(store.current("visits").collect()) == before
+        assert store.table_names() == ["visits"]
+
+
+def test_a_failed_compaction_keeps_the_table(spark, monkeypatch):
+    store = CellStore(spark)
+    store.create_table("visits", ["seen"])
+    cell = spark.createDataFrame([("a", 1, "x", "seen", "last")], "row_key string, version long, value string, family string, qualifier string")
+    store.put("visits", cell)
+    rename = store._rename
+
+    def broken(name, new):
+        if new == "visits" and "__next_" in name:
+            raise OSError("made up for the test")
+        rename(name, new)
+
+    monkeypatch.setattr(store, "_rename", broken)
+    with pytest.raises(OSError):
+        store.compact("visits")
+    assert store.current("visits").count() == 1

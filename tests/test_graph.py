@@ -85,3 +85,35 @@ def test_grammar(spark):
         (9, 8, []),
     ]
     assert sorted(r["offset"] for r in invalid.collect()) == [4, 5, 6, 7]
+
+
+def test_page_rank_solves_its_equation(graph):
+    ranks = {r["page"]: r["rank"] for r in g.page_rank(graph).collect()}
+    links = {1: [2, 3, 3], 2: [3, 9], 3: [2], 4: [4], 6: [2]}
+    for_all = sum(ranks[p] for p in (5, 9)) / 7
+    assert sorted(ranks) == [1, 2, 3, 4, 5, 6, 9]
+    assert sum(ranks.values()) == pytest.approx(1)
+    for page, rank in ranks.items():
+        got = sum(ranks[p] * to.count(page) / len(to) for p, to in links.items())
+        assert rank == pytest.approx(0.15 / 7 + 0.85 * (got + for_all), rel=1e-3)
+
+
+def test_page_rank_of_pages_that_link_in_pairs(spark):
+    pairs = spark.createDataFrame([(1, [2]), (2, [1]), (3, [1])], "src long, dsts array<long>")
+    ranks = {r["page"]: r["rank"] for r in g.page_rank(pairs).collect()}
+    # r3 = 0.05, r1 = 0.05 + 0.85 (r2 + r3), r2 = 0.05 + 0.85 r1
+    one = (0.05 + 0.85 * 0.1) / (1 - 0.85**2)
+    assert ranks == pytest.approx({1: one, 2: 0.05 + 0.85 * one, 3: 0.05}, rel=1e-3)
+
+
+def test_link_distances(spark, graph):
+    starts = spark.createDataFrame([(1,), (4,), (77,)], "page long")
+    assert dict(_pairs(g.link_distances(graph, starts).fillna(-1), "page", "clicks")) == {
+        1: 0, 2: 1, 3: 1, 4: 0, 5: -1, 6: -1, 9: 2,
+    }
+
+
+def test_an_empty_graph_has_no_ranks_and_no_distances(graph):
+    none = graph.where("src < 0")
+    assert g.page_rank(none).count() == 0
+    assert g.link_distances(none, graph.selectExpr("src AS page")).count() == 0

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from tallyloom.session import new_work_dir
-from tallyloom.streaming.jobs import StreamRun, run_count_table, run_counts, run_lines
+from tallyloom.streaming.jobs import StreamRun, run_count_table, run_counts, run_daily_top, run_lines
 
 STOP = ["the", "and", "a", "she", " "]
 
@@ -173,3 +173,22 @@ def test_triggers_are_limited_by_bytes(spark, stop):
     _land(spark, landing, 1, "two.txt", FILE_2)
     log = run_counts(spark, f"{landing}/*", run, stop).update_log(spark)
     assert log.select("batch_id").distinct().count() == 2
+
+
+def test_daily_top_over_text_files_that_arrive_in_two_runs(spark, stop, tmp_path):
+    run = StreamRun(checkpoint=str(tmp_path / "ckpt"), out_dir=str(tmp_path / "out"), max_files_per_trigger=1)
+
+    def land(name, day, text):
+        folder = tmp_path / "landing" / f"day={day}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, newline="")
+
+    def top():
+        rows = run_daily_top(spark, f"{tmp_path}/landing/*", run, stop, n=2).top(spark).collect()
+        return sorted((str(r["day"]), r["rank"], r["word"], r["cnt"]) for r in rows)
+
+    land("one.txt", "2026-01-05", "Cow moon\rcow\r\n\nsun")
+    land("two.txt", "2026-01-06", "moon")
+    assert top() == [("2026-01-05", 1, "cow", 2), ("2026-01-05", 2, "sun", 1), ("2026-01-06", 1, "moon", 1)]
+    land("three.txt", "2026-01-05", "moon the moon")
+    assert top() == [("2026-01-05", 1, "moon", 3), ("2026-01-05", 2, "cow", 2), ("2026-01-06", 1, "moon", 1)]
