@@ -88,9 +88,9 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     the ranks of the pages that link to it (repeated links count) and, from every page without
     links, a share for all N pages. Steps repeat until no rank moves by more than ``tolerance``
     times ``(1 - damping) / N``; then every rank is within ``tolerance`` of the solution, relative
-    to its own size. Groups of pages that lead nowhere else settle slowest, their moves shrinking by
-    ``damping`` a step, so two early steps leap ahead by the sum of such moves. Each step is written
-    to shared storage. No pages give no rows.
+    to its own size. Groups of pages that lead nowhere else settle slowest: their moves shrink by
+    ``damping`` a step, with the same sign or by turns. So two early steps leap ahead by the sum of
+    such moves. Each step is written to shared storage. No pages give no rows.
     """
     links = graph.select("src", F.explode("dsts").alias("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     links = materialize(links, "links")
@@ -98,18 +98,20 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         "src", "dst", (F.col("n") / F.col("all")).alias("share"), F.lit(False).alias("own")
     )
     pages = materialize(endpoints(graph).select("page").distinct(), "pages")
-    # A row from each page to itself carries its last rank along and keeps pages that nobody links to.
+    # A row from each page to itself carries its last two ranks along and keeps pages that nobody links to.
     own = pages.select(F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("own"))
     shares = materialize(shares.unionByName(own), "shares")
     count = pages.count()
     base = (1 - damping) / max(count, 1)
-    ranks = pages.withColumn("rank", F.lit(1 / max(count, 1)))
+    ranks = pages.select("page", F.lit(1 / max(count, 1)).alias("rank"), F.lit(0.0).alias("last"))
     step = 0
     while count:
         step += 1
         sent = shares.join(ranks.withColumnRenamed("page", "src"), "src")
         received = sent.groupBy(F.col("dst").alias("page")).agg(
-            F.sum(F.col("rank") * F.col("share")).alias("got"), F.max(F.when(F.col("own"), F.col("rank"))).alias("before")
+            F.sum(F.col("rank") * F.col("share")).alias("got"),
+            F.max(F.when(F.col("own"), F.col("rank"))).alias("before"),
+            F.max(F.when(F.col("own"), F.col("last"))).alias("last"),
         )
         received = materialize(received, "ranks")
         move = F.col("got") * damping - F.col("before")
@@ -120,9 +122,9 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         if max(abs(lowest + for_all), abs(highest + for_all)) <= max(tolerance * base, 1e-15):
             return received.select("page", new.alias("rank"))
         if step in LEAPS:
-            new = (new - F.col("before") * damping) / (1 - damping)
-        ranks = received.select("page", new.alias("rank"))
-    return ranks
+            new = (new - F.col("last") * damping**2) / (1 - damping**2)
+        ranks = received.select("page", new.alias("rank"), F.col("before").alias("last"))
+    return ranks.select("page", "rank")
 
 
 def link_distances(graph: DataFrame, starts: DataFrame) -> DataFrame:
