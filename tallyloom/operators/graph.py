@@ -77,8 +77,8 @@ def occurrences_by_role(page_roles: DataFrame) -> DataFrame:
     return page_roles.groupBy("page", "role").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-#: Steps of the page ranks that are followed by a leap to where the moves seem to lead.
-LEAPS = (10, 20)
+#: Steps of the page ranks between two writes, and writes between two leaps.
+STEPS_A_WRITE, WRITES_A_LEAP = 4, 3
 
 
 def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -86,11 +86,14 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
     A page's rank is ``(1 - damping) / N`` plus ``damping`` times what it receives: equal shares of
     the ranks of the pages that link to it (repeated links count) and, from every page without
-    links, a share for all N pages. Steps repeat until no rank moves by more than ``tolerance``
-    times ``(1 - damping) / N``; then every rank is within ``tolerance`` of the solution, relative
-    to its own size. Groups of pages that lead nowhere else settle slowest: their moves shrink by
-    ``damping`` a step, with the same sign or by turns. So two early steps leap ahead by the sum of
-    such moves. Each step is written to shared storage. No pages give no rows.
+    links, a share for all N pages. No pages give no rows.
+
+    All pages get the same from the pages without links, so the ranks are in proportion to the
+    weights ``1 + damping * (shares of the weights of linking pages)``, which are found step by step.
+    Once no weight moves by more than ``tolerance / 2`` in a step, every rank is within ``tolerance``
+    of the solution, relative to its own size. Groups of pages that lead nowhere else settle slowest:
+    their moves shrink by ``damping`` a step, with the same sign or by turns. So the weights leap
+    ahead by the sum of such moves now and then.
     """
     links = graph.select("src", F.explode("dsts").alias("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     links = materialize(links, "links")
@@ -98,33 +101,25 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         "src", "dst", (F.col("n") / F.col("all")).alias("share"), F.lit(False).alias("own")
     )
     pages = materialize(endpoints(graph).select("page").distinct(), "pages")
-    # A row from each page to itself carries its last two ranks along and keeps pages that nobody links to.
-    own = pages.select(F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("own"))
+    # A row from each page to itself carries its last weights along and keeps pages that nobody links to.
+    own = pages.selectExpr("page AS src", "page AS dst", "0D AS share", "true AS own")
     shares = materialize(shares.unionByName(own), "shares")
-    count = pages.count()
-    base = (1 - damping) / max(count, 1)
-    ranks = pages.select("page", F.lit(1 / max(count, 1)).alias("rank"), F.lit(0.0).alias("last"))
-    step = 0
-    while count:
-        step += 1
-        sent = shares.join(ranks.withColumnRenamed("page", "src"), "src")
-        received = sent.groupBy(F.col("dst").alias("page")).agg(
-            F.sum(F.col("rank") * F.col("share")).alias("got"),
-            F.max(F.when(F.col("own"), F.col("rank"))).alias("before"),
-            F.max(F.when(F.col("own"), F.col("last"))).alias("last"),
-        )
-        received = materialize(received, "ranks")
-        move = F.col("got") * damping - F.col("before")
-        got, before, lowest, highest = received.agg(F.sum("got"), F.sum("before"), F.min(move), F.max(move)).first()
-        for_all = base + damping * (before - got) / count
-        new = F.col("got") * damping + for_all
-        # Sums of doubles differ in their last digits from run to run, hence the floor.
-        if max(abs(lowest + for_all), abs(highest + for_all)) <= max(tolerance * base, 1e-15):
-            return received.select("page", new.alias("rank"))
-        if step in LEAPS:
-            new = (new - F.col("last") * damping**2) / (1 - damping**2)
-        ranks = received.select("page", new.alias("rank"), F.col("before").alias("last"))
-    return ranks.select("page", "rank")
+    weights, writes = pages.select("page", F.lit(1 / (1 - damping)).alias("weight"), F.lit(0.0).alias("last")), 0
+    while True:
+        for _ in range(STEPS_A_WRITE):
+            sent = shares.join(weights.withColumnRenamed("page", "src"), "src")
+            weights = sent.groupBy(F.col("dst").alias("page")).agg(
+                (F.sum(F.col("weight") * F.col("share")) * damping + 1).alias("weight"),
+                F.max(F.when(F.col("own"), F.col("weight"))).alias("last"),
+                F.max(F.when(F.col("own"), F.col("last"))).alias("earlier"),
+            )
+        weights, writes = materialize(weights, "weights"), writes + 1
+        move, total = weights.agg(F.max(F.abs(F.col("weight") - F.col("last"))), F.sum("weight")).first()
+        if move is None or move <= tolerance / 2:
+            return weights.select("page", (F.col("weight") / F.lit(total)).alias("rank"))
+        if writes % WRITES_A_LEAP == 0:
+            ahead = (F.col("weight") - F.col("earlier") * damping**2) / (1 - damping**2)
+            weights = weights.select("page", ahead.alias("weight"), "last")
 
 
 def link_distances(graph: DataFrame, starts: DataFrame) -> DataFrame:
