@@ -19,8 +19,13 @@ from tallyloom.llm.located import located
 from tallyloom.session import materialize
 from tallyloom.sources.tables import read_table
 
-KEY = "A-Za-z0-9+/=_-"
-CANDIDATE = rf"(?<![{KEY}])(?=[A-Za-z+/=_-]*+[0-9])(?=[0-9+/=_-]*+[A-Za-z])[{KEY}]{{16,}}+"
+KEY = "A-Za-z0-9+/_-"
+#: An equals sign belongs to a string only as padding at its end, so that in ``name=value`` the value stands alone.
+PADDING = rf"={{1,2}}+(?![={KEY}])"
+CANDIDATE = (
+    rf"(?<![{KEY}])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
+    rf"(?=[{KEY}]{{16}}|[{KEY}]{{15}}{PADDING}|[{KEY}]{{14}}==(?![={KEY}]))[{KEY}]++(?:{PADDING})?+"
+)
 #: Most labelled findings that the forest is trained on, chosen by a hash.
 SAMPLE_ROWS = 20_000
 TREES, DEPTH = 20, 6

@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from tallyloom.llm.secret_scan import find_secrets, redact
+from tallyloom.llm.secret_scan import candidates, find_secrets, redact
 
 
 @pytest.fixture(scope="module")
@@ -30,13 +30,34 @@ def test_redaction_keeps_the_rest(notes):
 
 
 def test_labelled_findings_decide(notes):
-    from tallyloom.llm.secret_scan import candidates
-
     found = candidates(notes, "source")
     labelled = found.selectExpr("*", "cast(doc_id between 100 and 199 as double) as label")
     assert {r.doc_id for r in find_secrets(notes, "source", labelled).collect()} == set(range(100, 200))
 
 
+def test_unquoted_assignments_and_url_parameters(spark):
+    """All keys are made up for the test."""
+    digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    padded = lambda i: digest(i)[:22] + "=="
+    issued = lambda i: "AKIA" + digest(i)[:16].upper()
+    forms = [
+        ("api_key={} in .env", digest), ("export AWS_ACCESS_KEY_ID={}", issued), ("CLIENT_SECRET={}\n", padded),
+        ("GET https://host/v1/items?page=2&access_token={}&sort=up", digest), ("commit={} fixed it", digest),
+    ]
+    rows = [(i, forms[i % 5][0], forms[i % 5][1](i)) for i in range(300)]
+    texts = spark.createDataFrame([(i, form.format(key), "src/a") for i, form, key in rows], "doc_id bigint, text string, source string")
+    clean = {r.doc_id: r.text for r in redact(texts, "source").collect()}
+    assert clean == {i: form.format(key if "commit" in form else "[SECRET]") for i, form, key in rows}
+
+
+def test_padding_counts_towards_the_length(spark):
+    """Short strings, made up for the test."""
+    texts = ["x=a1b2c3d4e5f6g7==", "x=a1b2c3d4e5f6g7h=", "x=a1b2c3d4e5f6g7=", "a1b2c3d4e5f6g7h=y", "a1b2c3d4e5f6g7h8=y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.value for r in candidates(docs).collect()}
+    assert found == {0: "a1b2c3d4e5f6g7==", 1: "a1b2c3d4e5f6g7h=", 4: "a1b2c3d4e5f6g7h8"}
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert find_secrets(odd_docs).count() == 0
     assert sorted(map(str, redact(odd_docs, "source").collect())) == sorted(map(str, odd_docs.collect()))
