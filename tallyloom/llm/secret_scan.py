@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.located import located
@@ -26,7 +26,8 @@ CANDIDATE = (
     rf"(?<![{KEY}])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
     rf"(?=[{KEY}]{{16}}|[{KEY}]{{15}}{PADDING}|[{KEY}]{{14}}==(?![={KEY}]))[{KEY}]++(?:{PADDING})?+"
 )
-#: Most labelled findings that the forest is trained on, chosen by a hash.
+#: Up to so many labelled findings of a label are all trained on; of more, this many by how often they occur
+#: and as many again from the different ones.
 SAMPLE_ROWS = 20_000
 TREES, DEPTH = 20, 6
 CONTEXT = 40
@@ -93,19 +94,37 @@ def self_labelled(found: DataFrame) -> DataFrame:
     return found.withColumn("label", F.when(secret, 1.0).when(plain, 0.0)).where("label IS NOT NULL")
 
 
+def training_rows(kinds: DataFrame, totals: list[Row], most: int = SAMPLE_ROWS) -> DataFrame:
+    """Findings to train on (label, features, weight) from ``kinds``, which has each different one with its number ``n``.
+
+    ``totals`` has the ``total`` of findings and the number of ``kinds`` per label. A kind gets its share of
+    ``most`` rows, or an equal share if that is more, and never more than its ``n``. Weights make up for
+    the findings left out, so each label and kind counts as much as in all findings.
+    """
+    share = F.lit(None).cast("double")
+    for row in totals:
+        own = F.greatest(F.col("n") * (most / row.total), F.lit(most / row.kinds))
+        share = F.when(F.col("label") == row.label, F.least(F.col("n").cast("double"), own)).otherwise(share)
+    chance = F.pmod(F.xxhash64("label", *FEATURES), F.lit(1 << 20)) / (1 << 20)
+    drawn = kinds.withColumn("share", share).withColumn("rows", F.floor(F.col("share") + chance).cast("int"))
+    rows = drawn.select("label", *FEATURES, (F.col("n") / F.col("share")).alias("weight"), F.explode(F.array_repeat(F.lit(0), F.col("rows"))))
+    return rows.drop("col").repartition(1).sortWithinPartitions("label", *FEATURES)
+
+
 def judged(found: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """``found`` plus ``probability`` that a finding is a secret.
 
     ``labelled`` has the feature columns and ``label`` (1 secret, 0 false alarm). With labels of
     one kind only there is nothing to learn, and that label is every finding's probability.
     """
-    sample = (self_labelled(found) if labelled is None else labelled).select("label", *FEATURES)
-    sample = materialize(sample.orderBy(F.xxhash64(*FEATURES), *FEATURES).limit(SAMPLE_ROWS), "labelled-findings")
-    labels = [row.label for row in sample.select("label").distinct().collect()]
-    if len(labels) < 2:
-        return found.withColumn("probability", F.lit(labels[0] if labels else 0.0))
+    labelled = self_labelled(found) if labelled is None else labelled
+    kinds = materialize(labelled.groupBy("label", *FEATURES).agg(F.count("*").alias("n")), "labelled-findings")
+    totals = kinds.groupBy("label").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).collect()
+    if len(totals) < 2:
+        return found.withColumn("probability", F.lit(totals[0].label if totals else 0.0))
+    sample = materialize(training_rows(kinds, totals), "training-rows")
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(vectors.transform(sample))
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1, weightCol="weight").fit(vectors.transform(sample))
     rated = forest.transform(vectors.transform(found))
     return rated.select(*found.columns, vector_to_array("probability")[1].alias("chance")).withColumnRenamed("chance", "probability")
 

@@ -3,8 +3,9 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyloom.llm.secret_scan import candidates, find_secrets, redact
+from tallyloom.llm.secret_scan import FEATURES, candidates, find_secrets, redact, training_rows
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,28 @@ def test_padding_counts_towards_the_length(spark):
     assert found == {0: "a1b2c3d4e5f6g7==", 1: "a1b2c3d4e5f6g7h=", 4: "a1b2c3d4e5f6g7h8"}
 
 
+def test_much_copied_findings_leave_room_for_others(spark):
+    """Far more copies of a false alarm than the forest is trained on; the keys are made up for the test."""
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    texts = spark.createDataFrame([(i, f'api_key = "{key(1)}"') for i in range(50)], "doc_id bigint, text string")
+    copies = spark.range(100, 30_100).select(F.col("id").alias("doc_id"), F.lit(f"commit {key(1000)} fixed it").alias("text"))
+    assert {r.doc_id for r in find_secrets(texts.union(copies)).collect()} == set(range(50))
+
+
+def test_training_rows_stand_for_all_findings(spark):
+    columns = [F.lit(0.0).alias(f) for f in FEATURES if f != "length"]
+    kinds = spark.range(5001).select(
+        F.when(F.col("id") < 5, 1.0).otherwise(0.0).alias("label"), F.col("id").cast("double").alias("length"), *columns,
+        F.when(F.col("id") == 5000, 100_000).otherwise(1).alias("n"),
+    )
+    totals = kinds.groupBy("label").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).collect()
+    rows = training_rows(kinds, totals, 1000)
+    found = {r.label: r for r in rows.groupBy("label").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")).collect()}
+    assert (found[1.0].n, found[1.0].weight) == (5, 5)
+    assert 1500 < found[0.0].n < 2100 and abs(found[0.0].weight / 104_995 - 1) < 0.02
+    assert rows.where("length = 5000").count() > 900
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert find_secrets(odd_docs).count() == 0
     assert sorted(map(str, redact(odd_docs, "source").collect())) == sorted(map(str, odd_docs.collect()))
