@@ -1,7 +1,7 @@
 """Benchmark passages inside documents, found by SimHash of item-sized windows.
 
-An item of n words is compared with the windows of n words of every text. A window is a
-candidate when its 64-bit SimHash is within ``RADIUS`` bits of the item's: of the eight
+An item of n words is compared with the windows of n words of every text, and with the whole
+of a text that is shorter. A window is a candidate when its 64-bit SimHash is within ``RADIUS`` bits of the item's: of the eight
 bytes at least one then differs in at most ``RADIUS // 8`` bits, so a table per byte that
 lists the items around each value finds every such item. Candidates are kept when their
 word shingles, weighted by how often they occur, have Jaccard similarity 0.8 or more.
@@ -25,6 +25,8 @@ from tallyloom.sources.tables import read_table
 SHINGLE_WORDS, MIN_SIMILARITY = 5, 0.8
 #: Two windows that share 80 % of their shingles differ in 9 bits on average, and in over 20 about once in 10,000.
 RADIUS = 20
+#: A whole text has fewer shingles than the item, which moves more bits when both are short. The tables per byte find all up to here.
+WHOLE_RADIUS = 23
 #: Benchmark text that one index holds; more text is dealt into several indexes.
 INDEX_BYTES = 32 << 20
 
@@ -52,15 +54,16 @@ class ItemsOfLength:
         near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None, None] ^ self.prints) <= RADIUS // 8
         self.around = [[np.flatnonzero(near[value, :, byte]) for value in range(256)] for byte in range(8)]
 
-    def matches(self, windows: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """(window, item, similarity) for rows of shingle hashes."""
+    def matches(self, windows: np.ndarray, radius: int = RADIUS) -> Iterator[tuple[int, int, float]]:
+        """(window, item, similarity) for rows of shingle hashes, as many as an item has or fewer."""
+        both = windows.shape[1] + self.words - self.size + 1
         for at, mark in enumerate(simhashes(windows)):
             items = np.unique(np.concatenate([self.around[byte][value] for byte, value in enumerate(mark)]))
-            items = items[np.bitwise_count(self.prints[items] ^ mark).sum(1) <= RADIUS]
+            items = items[np.bitwise_count(self.prints[items] ^ mark).sum(1) <= radius]
             own = Counter(windows[at].tolist()) if len(items) else None
             for item in items.tolist():
                 shared = (own & self.weights[item]).total()
-                similarity = shared / (2 * windows.shape[1] - shared)
+                similarity = shared / (both - shared)
                 if similarity >= MIN_SIMILARITY:
                     yield at, item, similarity
 
@@ -80,12 +83,14 @@ def build_index(ids: list[int], texts: list[str]) -> list[ItemsOfLength]:
 def find_in(texts: pa.Array, index: list[ItemsOfLength]) -> dict[tuple[int, int], tuple[float, int]]:
     """(row, item id) -> (similarity, first word) of the best window.
 
-    A window can only reach the similarity if that share of its shingles occurs in an item of
-    its length, so other windows are not fingerprinted.
+    A window can only reach the similarity if that share of the item's number of shingles occurs in
+    an item of that length, so other windows are not fingerprinted.
     """
     words = words_of(texts, lower=True)
     best: dict[tuple[int, int], tuple[float, int]] = {}
     by_size = {size: window_hashes(words.hash, size) for size in {g.size for g in index}}
+    counts = np.bincount(words.row, minlength=len(texts))
+    firsts = np.cumsum(counts) - counts
     rough = {}
     for size, hashes in by_size.items():
         known = np.zeros(1 << 20, bool)
@@ -99,6 +104,15 @@ def find_in(texts: pa.Array, index: list[ItemsOfLength]) -> dict[tuple[int, int]
         at = at[np.isin(hashes[at], group.shingles)]
         if not len(at):
             continue
+        short = np.flatnonzero((counts < group.words) & (counts - group.size + 1 >= MIN_SIMILARITY * span))
+        sizes = counts[short] - group.size + 1
+        hits = np.searchsorted(at, firsts[short] + sizes) - np.searchsorted(at, firsts[short])
+        short, sizes = short[hits >= MIN_SIMILARITY * span], sizes[hits >= MIN_SIMILARITY * span]
+        for size in np.unique(sizes).tolist():
+            rows = short[sizes == size]
+            for window, item, similarity in group.matches(hashes[firsts[rows][:, None] + np.arange(size)], WHOLE_RADIUS):
+                key = int(rows[window]), group.ids[item]
+                best[key] = max(best.get(key, (0.0, 0)), (similarity, -int(firsts[rows[window]])))
         starts = np.unique((at[:, None] - np.arange(span)).ravel())
         starts = starts[(starts >= 0) & (starts + group.words <= len(words.hash))]
         starts = starts[words.row[starts] == words.row[starts + group.words - 1]]
@@ -108,7 +122,6 @@ def find_in(texts: pa.Array, index: list[ItemsOfLength]) -> dict[tuple[int, int]
             for window, item, similarity in group.matches(hashes[part[:, None] + np.arange(span)]):
                 key = int(words.row[part[window]]), group.ids[item]
                 best[key] = max(best.get(key, (0.0, 0)), (similarity, -int(part[window])))
-    firsts = np.searchsorted(words.row, np.arange(len(texts)))
     return {key: (similarity, -at - int(firsts[key[0]])) for key, (similarity, at) in best.items()}
 
 

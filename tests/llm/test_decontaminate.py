@@ -37,6 +37,24 @@ def test_matches_equal_those_of_all_windows(spark):
     assert clean == {d for d, _ in docs} - {d for d, _ in expected}
 
 
+def test_texts_shorter_than_the_item(spark):
+    pick = random.Random(3)
+    words = [f"v{i}" for i in range(5000)]
+    items = [(i, pick.choices(words, k=n)) for i, n in enumerate([1, 3, 5, 6, 9, 10, 14, 30, 60, 60] * 20)]
+    texts = [w[a : len(w) - b] for _, w in items for a, b in ((0, 1), (1, 0), (2, 3), (0, 12), (6, 7))]
+    expected = {
+        (doc, item): round(alike, 9)
+        for doc, text in enumerate(texts)
+        for item, wanted in items
+        if len(text) < len(wanted) and len(set(text) & set(wanted)) > 3 and (alike := similarity(wanted, text)) >= 0.8
+    }
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items if len(t) > 3], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): (round(r.similarity, 9), r.first_word) for r in benchmark_matches(docs, bench).collect()}
+    assert found == {key: (alike, 0) for key, alike in expected.items()} and len(found) > 250
+    assert {r.doc_id for r in without_benchmark(docs, bench).collect()} == set(range(len(texts))) - {d for d, _ in expected}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, None), (2, " "), (3, "Same row"), (3, "Same row"), (None, "word3 word4")], "item_id bigint, text string")
     found = sorted((r.doc_id, r.item_id or 0) for r in benchmark_matches(odd_docs, items).collect())
