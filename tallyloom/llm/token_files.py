@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +29,6 @@ from tallyloom.sources.tables import read_table
 END_ID = 2
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 20
-#: Passes over a block; each replaces many pairs that share no symbol.
-PASSES = 8
-PAIRS_A_PASS = 4096
 SLOT_BITS = 18
 #: Rarer pairs cost more in the table than they save.
 LEAST_COUNT = 8
@@ -76,42 +74,59 @@ class Grammar(NamedTuple):
         return self.expand(self.symbols[low : high + 1])[start - before : stop - before]
 
 
-def compress(ids: np.ndarray, passes: int = PASSES) -> Grammar:
-    """Replace frequent neighbours by new symbols, many pairs a pass.
+def apart(symbols: np.ndarray) -> np.ndarray:
+    """Where pairs begin; in a run of equal symbols every second place, so that its pairs do not overlap."""
+    equal = symbols[:-1] == symbols[1:]
+    at = np.arange(len(equal))
+    run = np.maximum.accumulate(np.where(equal, -1, at))
+    return np.flatnonzero(~equal | ((at - run) % 2 == 1))
+
+
+def compress(ids: np.ndarray) -> Grammar:
+    """Replace frequent neighbours by new symbols, many pairs a pass, until none occurs ``LEAST_COUNT`` times.
 
     A pass counts one pair per hash slot exactly; pairs that share its slot wait for the next
-    pass, which hashes differently. No symbol is first in one chosen pair and second in another,
+    pass, which hashes differently. When no slot has a frequent pair, all are counted by sorting. No symbol is first in one chosen pair and second in another,
     so chosen pairs never overlap.
     """
     symbols = ids.astype(np.uint32)
     first = following = int(symbols.max(initial=0)) + 1
     pairs, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
-    for number in range(passes):
+    for number in count():
         if len(symbols) < 2:
             break
-        codes = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        places = apart(symbols)
+        codes = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
         slots = (codes * np.uint64(0x9E3779B97F4A7C15 + 2 * number) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
         owner = np.zeros(1 << SLOT_BITS, np.uint64)
         owner[slots] = codes
         owned = np.flatnonzero(owner[slots] == codes)
         counts = np.bincount(slots[owned], minlength=1 << SLOT_BITS)
         frequent = np.flatnonzero(counts >= LEAST_COUNT)
-        frequent = frequent[np.lexsort((owner[frequent], -counts[frequent]))][:PAIRS_A_PASS]
+        if not len(frequent):
+            different, numbers = np.unique(codes, return_counts=True)
+            if numbers.max() < LEAST_COUNT:
+                break
+            hidden = different[numbers >= LEAST_COUNT]
+            slots_of = (hidden * np.uint64(0x9E3779B97F4A7C15 + 2 * number) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+            owner[slots_of] = hidden
+            owned = np.flatnonzero(owner[slots] == codes)
+            counts = np.bincount(slots[owned], minlength=1 << SLOT_BITS)
+            frequent = np.unique(slots_of)
+        frequent = frequent[np.lexsort((owner[frequent], -counts[frequent]))]
         firsts, seconds, chosen = set(), set(), []
         for slot, code in zip(frequent.tolist(), owner[frequent].tolist()):
             a, b = code >> 32, code & 0xFFFFFFFF
-            if a != b and a not in seconds and b not in firsts:
+            if a not in seconds and b not in firsts:
                 firsts.add(a)
                 seconds.add(b)
                 chosen.append(slot)
-        if not chosen:
-            break
         symbol_of = np.zeros(1 << SLOT_BITS, np.uint32)
         symbol_of[chosen] = np.arange(following, following + len(chosen))
         both = np.stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64)
         known = np.concatenate([np.ones(first, np.uint32), lengths])
         found = symbol_of[slots[owned]]
-        at, found = owned[found > 0], found[found > 0]
+        at, found = places[owned[found > 0]], found[found > 0]
         symbols[at] = found
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyloom.llm.byte_bpe import ByteBpe
-from tallyloom.llm.token_files import compress, grammar_of, read_token_files, write_token_files
+from tallyloom.llm.token_files import LEAST_COUNT, apart, compress, grammar_of, read_token_files, write_token_files
 from tallyloom.session import new_work_dir
 
 TEXTS = [
@@ -49,6 +49,23 @@ def test_repeated_ids_shrink():
     assert len(grammar.symbols) < len(ids) / 20 and grammar.lengths.max() > 20
 
 
+def test_no_frequent_pair_remains():
+    ids = np.concatenate([np.random.default_rng(2).zipf(1.2, 200_000).clip(max=50_000), np.full(1001, 7)])
+    grammar = compress(ids)
+    symbols = grammar.symbols
+    places = apart(symbols)
+    pairs = np.stack([symbols[places], symbols[places + 1]], axis=1)
+    assert np.unique(pairs, axis=0, return_counts=True)[1].max() < LEAST_COUNT
+    assert (grammar.expand(symbols) == ids).all()
+
+
+def test_runs_of_one_id_shrink():
+    """Too few pairs for a new symbol stay at the end, and at most one odd id per halving."""
+    for n in (1000, 1001, 100_000):
+        grammar = compress(np.full(n, 7))
+        assert len(grammar.symbols) < 2 * LEAST_COUNT + np.log2(n) and (grammar.expand(grammar.symbols) == np.full(n, 7)).all()
+
+
 def test_files_hold_all_ids_in_order(spark, model):
     docs = spark.createDataFrame([(i * 7 % 97, TEXTS[i % len(TEXTS)] * (i % 5)) for i in range(97)], "doc_id bigint, text string")
     path = new_work_dir(spark, "files")
