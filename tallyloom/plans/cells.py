@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.cells import CellStore, resolve_current, to_cells
+from tallyloom.operators.cells import CellStore, column_name, resolve_current, to_cells
 from tallyloom.operators.joins import small_side_join
 from tallyloom.operators.positions import number_rows
+from tallyloom.operators.timeline import in_force
 from tallyloom.session import new_work_dir
 from tallyloom.sources.sinks import write_quarantine
 from tallyloom.sources.tables import read_table
@@ -162,6 +163,25 @@ def cells_compaction(spark: SparkSession, data_dir: str, versions: int = 3) -> D
     )
 
 
+def cells_joint_history(
+    spark: SparkSession, data_dir: str, table: str = "staff", columns: dict[str, str] | None = None
+) -> DataFrame:
+    """Which values two cells of a row held together, and when: ``row_key, from_version, to_version, ...``.
+
+    A value holds until the cell's next version, the newest without end. Every version of either
+    cell starts a period, so periods that overlap are found in one pass along the versions of a row,
+    without pairing them. A row written very often is handled one day of versions at a time.
+    """
+    columns = columns or {"city": "personal:city", "designation": "professional:designation"}
+    store, _ = load_store(spark, data_dir, only=[table])
+    wanted = store.puts(table).where(column_name().isin(list(columns.values())))
+    picks = [F.max(F.when(column_name() == cell, F.col("value"))).alias(out) for out, cell in columns.items()]
+    changes = wanted.groupBy("row_key", "version").agg(*picks)
+    periods = in_force(changes, ["row_key"], "version", list(columns), F.floor(F.col("version") / 86_400_000), until="to_version")
+    known = periods.where(" AND ".join(f"{out} IS NOT NULL" for out in columns))
+    return known.select("row_key", F.col("version").alias("from_version"), "to_version", *columns)
+
+
 def customer_cells(customer: DataFrame) -> DataFrame:
     return to_cells(customer, "c_custkey", CUSTOMER_COLUMNS, version=0)
 
@@ -287,3 +307,13 @@ WITH v AS (SELECT table_name, row_key, family, qualifier, version, max(value) AS
 SELECT *, (row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY version DESC))::INT AS age
 FROM v QUALIFY age <= 3
 """
+
+CELLS_JOINT_HISTORY_SQL = f"""
+WITH v AS (SELECT row_key, qualifier, version, max(value) AS value FROM ({_VALID_PUTS})
+           WHERE table_name = 'staff' AND (family, qualifier) IN (('personal', 'city'), ('professional', 'designation')) GROUP BY ALL),
+p AS (SELECT *, lead(version) OVER (PARTITION BY row_key, qualifier ORDER BY version) AS until FROM v)
+SELECT c.row_key, greatest(c.version, d.version) AS from_version, least(c.until, d.until) AS to_version,
+       c.value AS city, d.value AS designation
+FROM p c JOIN p d ON c.row_key = d.row_key AND c.qualifier = 'city' AND d.qualifier = 'designation'
+ AND (d.until IS NULL OR c.version < d.until) AND (c.until IS NULL OR d.version < c.until)
+"""

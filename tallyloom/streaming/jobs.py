@@ -13,13 +13,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.text import trim_control
 from tallyloom.operators.filters import drop_blank
 from tallyloom.streaming.counts import normalized_words, running_counts, sentence_words
+from tallyloom.streaming.event_time import LastClicks, TrendingWords, UserVisits
 from tallyloom.streaming.sinks import BatchAppender, CountPublisher, CountTable, DailyTop
-from tallyloom.streaming.sources import landing_stream, phrase_events, sequence_stream, text_stream, trimmed_lines
+from tallyloom.streaming.sources import event_stream, landing_stream, phrase_events, sequence_stream, text_stream, trimmed_lines
 
 # State of the running counts grows with the vocabulary and never expires, so it is kept
 # in RocksDB (off the JVM heap, incremental checkpoints) unless the session names a store.
@@ -130,6 +132,34 @@ def run_daily_top(spark: SparkSession, landing: str, run: StreamRun, stop_words:
     return top
 
 
+def run_trending_words(spark: SparkSession, landing: str, run: StreamRun, stop_words: DataFrame, n: int = 10) -> TrendingWords:
+    """The n words of each day that rise most above their own past week; late lines correct the days they touch."""
+    lines = landing_stream(spark, landing, run.max_files_per_trigger, run.max_bytes_per_trigger)
+    trends = TrendingWords(run.out_dir, stop_words, n)
+    trends.query = _finish(_start(lines.writeStream.foreachBatch(trends), run, "trending-words"), run)
+    return trends
+
+
+def run_visits(spark: SparkSession, landing: str, run: StreamRun, gap: str = "6 hours") -> UserVisits:
+    """Each user's visits over arriving event files, which may come in any order."""
+    events = event_stream(spark, landing, run.max_files_per_trigger, run.max_bytes_per_trigger)
+    visits = UserVisits(run.out_dir, gap)
+    visits.query = _finish(_start(events.writeStream.foreachBatch(visits), run, "visits"), run)
+    return visits
+
+
+def run_last_clicks(spark: SparkSession, clicks: str, purchases: str, run: StreamRun, span: str = "24 hours") -> LastClicks:
+    """Each purchase with its user's last click, from a folder of click files and one of purchase files.
+
+    Each folder must receive its events in time order; the two need not keep pace.
+    """
+    limits = run.max_files_per_trigger, run.max_bytes_per_trigger
+    streams = [event_stream(spark, folder, *limits).withColumn("kind", F.lit(kind)) for folder, kind in ((clicks, "click"), (purchases, "purchase"))]
+    credits = LastClicks(run.out_dir, span)
+    credits.query = _finish(_start(streams[0].unionByName(streams[1]).writeStream.foreachBatch(credits), run, "last-clicks"), run)
+    return credits
+
+
 def run_phrase_stream(
     spark: SparkSession, phrases: DataFrame, seed: str, events: int, run: StreamRun, count_words: bool = False
 ):

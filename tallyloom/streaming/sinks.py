@@ -47,8 +47,8 @@ def claim_folder(spark: SparkSession, folder: str, query_id: str | None = None)
         fs.create(owner, False).close()
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into its own folder, once.
+def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows into its own folder, once; ``by`` columns become folders below it.
 
     Spark replays a micro-batch with the same input after a failure, so a batch whose
     earlier write finished is skipped; only an unfinished attempt is replaced.
@@ -56,7 +56,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     target = _batch_path(path, batch_id)
     if _committed(df.sparkSession, target):
         return
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").partitionBy(*by).parquet(target)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

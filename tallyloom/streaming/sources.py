@@ -14,6 +14,7 @@ from tallyloom.operators.joins import small_side_join
 
 # Files dropped into the landing folder are Parquet with these columns.
 LANDING_SCHEMA = "file_name string, line_no int, line string, arrived_at timestamp"
+EVENT_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string"
 
 
 def _limited(spark: SparkSession, max_files: int | None, max_bytes: int | None) -> DataStreamReader:
@@ -37,6 +38,13 @@ def landing_stream(
     return _limited(spark, max_files_per_trigger, max_bytes_per_trigger).schema(LANDING_SCHEMA).parquet(folder)
 
 
+def event_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Events of Parquet files arriving in ``folder``."""
+    return _limited(spark, max_files_per_trigger, max_bytes_per_trigger).schema(EVENT_SCHEMA).parquet(folder)
+
+
 def text_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:

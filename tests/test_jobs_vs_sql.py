@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tallyloom.plans import cells, corpus, count_files, links, sampling, streams, titles
+from tallyloom.plans import activity, cells, corpus, count_files, documents, links, sampling, streams, titles
 from tests.conftest import assert_matches_sql
 
-MODULES = (corpus, titles, count_files, links, sampling, cells, streams)
+MODULES = (corpus, titles, documents, count_files, links, sampling, activity, cells, streams)
 
 CASES = [
     (module, name[: -len("_SQL")].lower())

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tallyloom.plans import cells, corpus, count_files, links, sampling, titles
+from tallyloom.plans import activity, cells, corpus, count_files, documents, links, sampling, titles
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -23,6 +23,9 @@ CASES = [
     (cells, "cells_put_validation"),
     (cells, "cells_full_scan"),
     (cells, "event_cells_current"),
+    (cells, "cells_joint_history"),
+    (documents, "document_totals_by_level"),
+    (activity, "user_week_activity"),
 ]
 
 
