@@ -92,7 +92,7 @@ class TokenTree:
 
 
 def build_trees(docs: DataFrame, ranks: str) -> DataFrame:
-    """``docs`` (doc_id, text) -> (doc_id, ends, sums), about 3 % of the size of the text."""
+    """``docs`` (doc_id, text) -> (doc_id, text_hash, ends, sums), about 3 % of the size of the text."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,17 +101,24 @@ def build_trees(docs: DataFrame, ranks: str) -> DataFrame:
             for part in text_slices(batch, "text"):
                 trees = [TokenTree.of(t or "", encoder) for t in part.column("text").to_pylist()]
                 lists = [pa.array([getattr(t, k) for t in trees], pa.list_(pa.int32())) for k in ("ends", "sums")]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], ["doc_id", "ends", "sums"])
+                keys = [part.column("doc_id"), part.column("text_hash")]
+                yield pa.RecordBatch.from_arrays([*keys, *lists], ["doc_id", "text_hash", "ends", "sums"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(build, "doc_id bigint, ends array<int>, sums array<int>")
+    return keyed_texts(docs).mapInArrow(build, "doc_id bigint, text_hash bigint, ends array<int>, sums array<int>")
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Rows are told apart by id and text: (doc_id, text_hash, text)."""
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
 
 def recount(docs: DataFrame, trees: DataFrame, edits: DataFrame, ranks: str) -> DataFrame:
-    """New trees (doc_id, ends, sums, n_encoded) of the documents that ``edits`` change.
+    """New trees (doc_id, before, ends, sums, n_encoded) of the rows of ``docs`` that ``edits`` change.
 
-    ``edits`` (doc_id, start, end, new) replace characters ``start`` to ``end``, exclusive, of the
-    old text; they are applied from the last to the first. Places outside the text are moved to its
+    ``edits`` (doc_id, start, end, new) replace characters ``start`` to ``end``, exclusive, of every
+    row with their id. They are applied from the last to the first, so each finds its place in the old text;
+    one that reaches into another works on what that one left. Places outside the text are moved to its
     ends, a null ``new`` deletes, and edits with a null id or place are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -123,21 +130,23 @@ def recount(docs: DataFrame, trees: DataFrame, edits: DataFrame, ranks: str) ->
                 rows = []
                 for row in part.to_pylist():
                     tree, text, encoded = TokenTree(row["ends"], row["sums"]), row["text"] or "", 0
+                    before = tree.total
                     for edit in reversed(row["edits"]):
                         text, n = tree.replace(text, edit["start"], edit["end"], edit["new"] or "", encoder)
                         encoded += n
-                    rows.append({"doc_id": row["doc_id"], "ends": tree.ends, "sums": tree.sums, "n_encoded": encoded})
+                    rows.append({"doc_id": row["doc_id"], "before": before, "ends": tree.ends, "sums": tree.sums, "n_encoded": encoded})
                 yield pa.RecordBatch.from_pylist(rows, schema=RECOUNTED)
 
     whole = edits.where("doc_id IS NOT NULL AND start IS NOT NULL AND `end` IS NOT NULL")
     lists = whole.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "new"))).alias("edits"))
-    changed = lists.join(trees, "doc_id").join(docs.select("doc_id", "text"), "doc_id")
-    schema = "doc_id bigint, ends array<int>, sums array<int>, n_encoded bigint"
-    return changed.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "ends", "sums", "edits").mapInArrow(apply, schema)
+    key = ["doc_id", "text_hash"]
+    changed = lists.join(trees.dropDuplicates(key), "doc_id").join(keyed_texts(docs), key)
+    schema = "doc_id bigint, before bigint, ends array<int>, sums array<int>, n_encoded bigint"
+    return changed.select("doc_id", "text", "ends", "sums", "edits").mapInArrow(apply, schema)
 
 
 RECOUNTED = pa.schema(
-    [("doc_id", pa.int64()), ("ends", pa.list_(pa.int32())), ("sums", pa.list_(pa.int32())), ("n_encoded", pa.int64())]
+    [("doc_id", pa.int64()), ("before", pa.int64()), ("ends", pa.list_(pa.int32())), ("sums", pa.list_(pa.int32())), ("n_encoded", pa.int64())]
 )
 
 
@@ -145,14 +154,15 @@ def token_counts(docs: DataFrame, edits: DataFrame, ranks: str | None = None) ->
     """(doc_id, n_tokens_before, n_tokens, n_encoded) per document, after ``edits``.
 
     ``n_encoded`` is the number of characters that the edits made necessary to encode.
-    Null and empty texts have no tokens. An id names one document, so rows should not repeat one.
+    Null and empty texts have no tokens. Every row of ``docs`` gives one row, also if it repeats; the edits
+    of an id change each of its rows.
     """
     ranks = ranks or read_ranks()
     trees = materialize(build_trees(docs, ranks), "token-trees")
-    after = recount(docs, trees, edits, ranks).select("doc_id", F.col("sums")[1].alias("new"), "n_encoded")
-    before = trees.select("doc_id", F.col("sums")[1].cast("bigint").alias("n_tokens_before"))
-    return before.join(after, "doc_id", "left").select(
-        "doc_id", "n_tokens_before",
-        F.coalesce(F.col("new").cast("bigint"), "n_tokens_before").alias("n_tokens"),
-        F.coalesce("n_encoded", F.lit(0)).alias("n_encoded"),
+    known = edits.where("start IS NOT NULL AND `end` IS NOT NULL").select("doc_id")
+    total = F.col("sums")[1].cast("bigint")
+    changed = recount(docs, trees, edits, ranks).select("doc_id", F.col("before").alias("n_tokens_before"), total.alias("n_tokens"), "n_encoded")
+    same = trees.join(known, "doc_id", "left_anti").select(
+        "doc_id", total.alias("n_tokens_before"), total.alias("n_tokens"), F.lit(0).cast("bigint").alias("n_encoded")
     )
+    return changed.unionByName(same)

@@ -6,26 +6,52 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Matches that are placed one after another before the next group starts.
+GROUP = 1000
+MATCHES = "array<struct<start: int, end: int, value: string>>"
+
+
+def _placed(steps: Column) -> Column:
+    """Matches of one group with places from the group's start, and where the group ends."""
+
+    def step(so_far: Column, s: Column) -> Column:
+        begin = so_far["at"] + s["gap"]
+        end = begin + F.length(s["value"])
+        hit = F.struct(begin.alias("start"), end.alias("end"), s["value"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(so_far["found"], F.array(hit)).alias("found"))
+
+    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {MATCHES})").alias("found")), step)
+
+
+def _moved(so_far: Column, group: Column) -> Column:
+    """Append a group, moved to where the last one ended."""
+    found = F.transform(
+        group["found"],
+        lambda m: F.struct((m["start"] + so_far["at"]).alias("start"), (m["end"] + so_far["at"]).alias("end"), m["value"].alias("value")),
+    )
+    return F.struct((so_far["at"] + group["at"]).alias("at"), F.concat(so_far["found"], F.array(found)).alias("found"))
+
+
 def located(text: Column, pattern: str) -> Column:
     """All matches, left to right, as array<struct<start, end, value>>; offsets count code points.
 
     ``split`` gives the text between matches, so each match starts where the lengths before it
-    end. The pattern must not match an empty string.
+    end. They are added up group by group, since appending to an array copies it: a text with a
+    million matches copies groups, not all matches each time. The pattern must not match an empty string.
     """
     steps = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("value")
     )
     steps = F.filter(steps, lambda s: s["value"].isNotNull())
-    none = "cast(array() as array<struct<start: int, end: int, value: string>>)"
-    start = F.struct(F.lit(0).alias("at"), F.expr(none).alias("found"))
 
-    def step(so_far: Column, s: Column) -> Column:
-        begin = so_far["at"] + s["gap"]
-        end = begin + F.length(s["value"])
-        hit = F.struct(begin.alias("start"), end.alias("end"), s["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(so_far["found"], F.array(hit)).alias("found"))
+    def by_group(all_steps: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_steps), F.lit(1)), F.lit(GROUP))
+        return F.transform(starts, lambda at: _placed(F.slice(all_steps, at, F.lit(GROUP))))
 
-    return F.aggregate(steps, start, step, lambda done: done["found"])
+    # The steps become the variable of an outer function, so they are found once and not once per group.
+    groups = F.transform(F.array(steps), by_group)[0]
+    none = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{MATCHES}>)").alias("found"))
+    return F.aggregate(groups, none, _moved, lambda done: F.flatten(done["found"]))
 
 
 def runs_of(characters: str) -> str:

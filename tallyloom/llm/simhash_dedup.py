@@ -47,16 +47,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, fp: the fingerprint as a signed bigint) for every row."""
+    """(doc_id, text_hash, fp: the fingerprint as a signed bigint) for every row."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
             fps = pa.array(np.array(values, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), fps], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), fps], ["doc_id", "text_hash", "fp"])
 
-    rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(compute, "doc_id bigint, fp bigint")
+    text = F.col(text_column).cast("string").alias("text")
+    rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text, F.xxhash64(text))
+    return rows.mapInArrow(compute, "doc_id bigint, text_hash bigint, fp bigint")
 
 
 def block_keys(fp: Column, blocks: int, max_bits: int) -> Column:
@@ -111,6 +112,13 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, blocks: int, tile: int
     return groups.select("fps").where("size(fps) > 1").distinct().mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def fingerprint_groups(marked: DataFrame, max_bits: int, blocks: int) -> DataFrame:
+    """(fp, first, root) for every fingerprint: its smallest id, and a fingerprint that names its group."""
+    distinct = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprint-ids")
+    roots = connected_components(fingerprint_links(distinct, max_bits, blocks))
+    return distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -126,25 +134,28 @@ def near_duplicates(
     a row each; a null id never names a component unless all of its ids are null.
     """
     marked = materialize(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
-    distinct = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprint-ids")
-    roots = connected_components(fingerprint_links(distinct, max_bits, blocks))
-    named = distinct.join(roots, distinct.fp == roots.node, "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root")
-    )
+    named = fingerprint_groups(marked, max_bits, blocks)
     least = named.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = named.join(least, "root").select("fp", "component_id")
     return marked.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with one document of each near-duplicate group: that of the smallest id.
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, blocks: int = BLOCKS
+) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with one row of each near-duplicate group: that of the smallest id.
 
-    Of rows that repeat an id one stays. Rows without an id cannot be named and all stay.
+    Rows are told apart by id and text, so different texts under one id are judged each for itself,
+    and of rows equal in both one stays. A row without an id stays only if no other of its group has one.
     """
-    groups = near_duplicates(docs, **options)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    marked = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fp", "text_hash")
+    grouped = marked.join(fingerprint_groups(marked, max_bits, blocks).select("fp", "root"), "fp")
+    best = grouped.groupBy("root").agg(F.min(order).alias("best")).select("best.doc_id", "best.text_hash")
+    hashed = docs.withColumn("__text_hash", F.xxhash64(F.col("text").cast("string")))
+    same = F.col("d.doc_id").cast("bigint").eqNullSafe(F.col("b.doc_id")) & (F.col("__text_hash") == F.col("b.text_hash"))
+    kept = hashed.alias("d").join(best.alias("b"), same, "left_semi")
+    return kept.dropDuplicates(["doc_id", "__text_hash"]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,13 @@ def test_components_equal_those_over_all_pairs(spark):
         assert components(map(tuple, links)) == expected
 
 
+def test_different_texts_under_one_id_stay(spark):
+    texts = {name: " ".join(f"{name}{i * i}" for i in range(60)) for name in "ABCD"}
+    rows = [(1, "A"), (2, "A"), (2, "B"), (4, "C"), (4, "D"), (4, "D"), (None, "D")]
+    docs = spark.createDataFrame([(i, texts[name], name) for i, name in rows], "doc_id int, text string, name string")
+    assert sorted((r.doc_id, r.name) for r in drop_near_duplicates(docs).collect()) == [(1, "A"), (2, "B"), (4, "C"), (4, "D")]
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
