@@ -2,56 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-#: Matches that are placed one after another before the next group starts.
-GROUP = 1000
-MATCHES = "array<struct<start: int, end: int, value: string>>"
+#: Numbers that are added up in one go.
+GROUP = 128
 
 
-def _placed(steps: Column) -> Column:
-    """Matches of one group with places from the group's start, and where the group ends."""
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also if ``use`` needs it for every item of an array."""
+    return F.transform(F.array(value), use)[0]
 
-    def step(so_far: Column, s: Column) -> Column:
-        begin = so_far["at"] + s["gap"]
-        end = begin + F.length(s["value"])
-        hit = F.struct(begin.alias("start"), end.alias("end"), s["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(so_far["found"], F.array(hit)).alias("found"))
 
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {MATCHES})").alias("found")), step)
+def _sums(numbers: Column) -> Column:
+    """Running sums, by appending to an array that is copied each time: for short arrays."""
+    start = F.struct(F.lit(0).alias("sum"), F.expr("cast(array() as array<int>)").alias("all"))
 
+    def add(so_far: Column, number: Column) -> Column:
+        total = so_far["sum"] + number
+        return F.struct(total.alias("sum"), F.concat(so_far["all"], F.array(total)).alias("all"))
 
-def _moved(so_far: Column, group: Column) -> Column:
-    """Append a group, moved to where the last one ended."""
-    found = F.transform(
-        group["found"],
-        lambda m: F.struct((m["start"] + so_far["at"]).alias("start"), (m["end"] + so_far["at"]).alias("end"), m["value"].alias("value")),
-    )
-    return F.struct((so_far["at"] + group["at"]).alias("at"), F.concat(so_far["found"], F.array(found)).alias("found"))
+    return F.aggregate(numbers, start, add, lambda done: done["all"])
+
+
+def running_sums(numbers: Column) -> Column:
+    """Running sums of an array of integers: within groups first, then each group is moved to its start."""
+
+    def by_group(all_numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_numbers), F.lit(1)), F.lit(GROUP))
+        return F.transform(starts, lambda at: _sums(F.slice(all_numbers, at, F.lit(GROUP))))
+
+    def joined(groups: Column) -> Column:
+        ends = _sums(F.transform(groups, lambda g: F.coalesce(F.get(g, F.size(g) - 1), F.lit(0))))
+        starts = F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1))
+        return F.flatten(F.zip_with(groups, starts, lambda g, start: F.transform(g, lambda n: n + start)))
+
+    return _with(_with(numbers, by_group), joined)
 
 
 def located(text: Column, pattern: str) -> Column:
     """All matches, left to right, as array<struct<start, end, value>>; offsets count code points.
 
-    ``split`` gives the text between matches, so each match starts where the lengths before it
-    end. They are added up group by group, since appending to an array copies it: a text with a
-    million matches copies groups, not all matches each time. The pattern must not match an empty string.
+    ``split`` gives the text between matches, so each match ends where the lengths up to it
+    add up to. The pattern must not match an empty string.
     """
     steps = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("value")
     )
-    steps = F.filter(steps, lambda s: s["value"].isNotNull())
 
-    def by_group(all_steps: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(all_steps), F.lit(1)), F.lit(GROUP))
-        return F.transform(starts, lambda at: _placed(F.slice(all_steps, at, F.lit(GROUP))))
+    def placed(matches: Column) -> Column:
+        ends = running_sums(F.transform(matches, lambda m: m["gap"] + F.length(m["value"])))
+
+        def hit(match: Column, end: Column) -> Column:
+            return F.struct((end - F.length(match["value"])).alias("start"), end.alias("end"), match["value"].alias("value"))
+
+        return F.zip_with(matches, ends, hit)
 
-    # The steps become the variable of an outer function, so they are found once and not once per group.
-    groups = F.transform(F.array(steps), by_group)[0]
-    none = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{MATCHES}>)").alias("found"))
-    return F.aggregate(groups, none, _moved, lambda done: F.flatten(done["found"]))
+    return _with(F.filter(steps, lambda s: s["value"].isNotNull()), placed)
 
 
 def runs_of(characters: str) -> str:
