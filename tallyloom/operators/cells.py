@@ -5,7 +5,8 @@ the partition column ``family``. Families are fixed when the table is created (k
 the table properties); qualifiers appear with the puts. Puts only ever append; the
 current value of a cell ``(row_key, family, qualifier)`` is resolved on read as the put
 with the greatest version, and among equal versions the greatest value (code-point
-order). Reads that name columns prune partitions by family; reads by row key push the
+order). A delete is a row without a value beside the puts: it hides what it covers up to its own
+version, whenever it arrives. Reads that name columns prune partitions by family; reads by row key push the
 key filter into the Parquet scan below the resolution.
 
 This is an analytical layout for bulk loads and scans, not a row store: it assumes one
@@ -27,6 +28,7 @@ from tallyloom.session import new_work_dir
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 FAMILIES_PROPERTY = "cells.families"
+DELETES_PROPERTY = "cells.deletes"
 
 
 def to_cells(
@@ -150,9 +152,43 @@ class CellStore:
         valid.sortWithinPartitions("family", "row_key", "qualifier").write.insertInto(self._qualified(name))
         return checked.where(F.col("__reason").isNotNull()).select("put_id", F.col("__reason").alias("reason"))
 
+    def delete(self, name: str, marks: DataFrame) -> None:
+        """Hide older puts: ``marks`` has ``row_key, family, qualifier, version``.
+
+        Without a ``qualifier`` a mark covers the whole family in its row, without a ``family`` the whole row.
+        It hides every put that it covers and whose version is not greater, also one that
+        arrives later. Marks without a row key or version, or of an undeclared family, do nothing.
+        """
+        families = F.array(*map(F.lit, self.families(name)))
+        whole_row = F.col("family").isNull()
+        covered = F.when(whole_row, families).otherwise(F.array_intersect(F.array("family"), families))
+        rows = marks.where("row_key IS NOT NULL AND version IS NOT NULL").select(
+            F.col("row_key").cast("string"),
+            F.when(~whole_row, F.col("qualifier").cast("string")).alias("qualifier"),
+            F.lit(None).cast("string").alias("value"),
+            F.col("version").cast("bigint"),
+            F.lit(None).cast("bigint").alias("put_id"),
+            F.explode(covered).alias("family"),
+        )
+        self._note_deletes(name)
+        rows.sortWithinPartitions("family", "row_key", "qualifier").write.insertInto(self._qualified(name))
+
+    def _note_deletes(self, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET TBLPROPERTIES ('{DELETES_PROPERTY}' = 'true')")
+
+    def _has_deletes(self, name: str) -> bool:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(name)} ('{DELETES_PROPERTY}')").collect()
+        return rows[0]["value"] == "true"
+
+    def _marks(self, name: str) -> DataFrame:
+        """The newest delete per row, family and qualifier (null: the whole family)."""
+        marks = self.spark.table(self._qualified(name)).where("value IS NULL")
+        return marks.groupBy("row_key", "family", "qualifier").agg(F.max("version").alias("version"))
+
     def compact(self, name: str, versions: int = 3) -> None:
-        """Replace the stored puts by the newest ``versions`` distinct versions of every cell.
+        """Replace the stored puts by the newest ``versions`` distinct versions of every cell in sight.
 
+        Hidden puts go; the newest delete of each cell and family stays, for puts that arrive later.
         Of puts that share a version the greatest value stays, as on reads. The kept rows are
         written to a table of their own, which then takes over the name; if that fails, the
         table gets its old puts back.
@@ -162,7 +198,11 @@ class CellStore:
         mark = uuid.uuid4().hex[:8]
         fresh, replaced = f"{name}__next_{mark}", f"{name}__old_{mark}"
         self.create_table(fresh, self.families(name))
-        kept = self.versions(name).where(F.col("age") <= versions).select(*self.puts(name).columns)
+        columns = self.puts(name).columns
+        kept = self.versions(name).where(F.col("age") <= versions).select(*columns)
+        if self._has_deletes(name):
+            self._note_deletes(fresh)
+            kept = kept.unionByName(self._marks(name), allowMissingColumns=True).select(*columns)
         kept.sortWithinPartitions("family", "row_key", "qualifier").write.insertInto(self._qualified(fresh))
         self._rename(name, replaced)
         try:
@@ -180,7 +220,16 @@ class CellStore:
     # --- reads ----------------------------------------------------------------------
 
     def puts(self, name: str) -> DataFrame:
-        return self.spark.table(self._qualified(name))
+        """Stored puts that no delete hides."""
+        stored = self.spark.table(self._qualified(name))
+        if not self._has_deletes(name):
+            return stored
+        marks, columns = self._marks(name), stored.columns
+        cells = marks.where("qualifier IS NOT NULL").withColumnRenamed("version", "__cell")
+        families = marks.where("qualifier IS NULL").select("row_key", "family", F.col("version").alias("__family"))
+        joined = stored.where("value IS NOT NULL").join(cells, ["row_key", "family", "qualifier"], "left").join(families, ["row_key", "family"], "left")
+        # greatest() skips nulls, and without any mark the comparison is null.
+        return joined.where(F.coalesce(F.col("version") > F.greatest("__cell", "__family"), F.lit(True))).select(*columns)
 
     def versions(self, name: str) -> DataFrame:
         """Every stored version of every cell with its ``age``: 1 for the newest, then 2, and so on."""

@@ -16,7 +16,7 @@ from tallyloom.operators.cells import CellStore, column_name, resolve_current, t
 from tallyloom.operators.joins import small_side_join
 from tallyloom.operators.positions import number_rows
 from tallyloom.operators.timeline import in_force
-from tallyloom.session import new_work_dir
+from tallyloom.session import materialize, new_work_dir
 from tallyloom.sources.sinks import write_quarantine
 from tallyloom.sources.tables import read_table
 
@@ -64,14 +64,24 @@ def load_store(
     """
     declared = declared_families(read_table(spark, data_dir, "cell_tables"))
     store = CellStore(spark)
-    puts = read_table(spark, data_dir, "cell_puts", spread_rows=True)
-    for name in sorted(declared):
-        if only is None or name in only:
-            store.create_table(name, declared[name])
-            store.put(name, puts.where(F.col("table_name") == name))
+    names = [name for name in sorted(declared) if only is None or name in only]
+    puts = read_table(spark, data_dir, "cell_puts", spread_rows=True).where(F.col("table_name").isin(names))
+    if len(names) > 1:  # dealt out by table in one pass, so that each load reads its own part alone
+        puts = materialize(puts, "puts-by-table", by=("table_name",))
+    for name in names:
+        store.create_table(name, declared[name])
+        store.put(name, puts.where(F.col("table_name") == name))
     return store, declared
 
 
+def deleted_and_read(store: CellStore, marks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Delete what ``marks`` (table_name, row_key, family, qualifier, version) cover, compact, and scan what is left."""
+    for name in names:
+        store.delete(name, marks.where(F.col("table_name") == name))
+        store.compact(name, versions=1)
+    return full_scan(store, names)
+
+
 def cells_put_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid puts with their reason; written to a quarantine table, never to a cell table."""
     classified = classify_puts(read_table(spark, data_dir, "cell_puts", spread_rows=True), read_table(spark, data_dir, "cell_tables"))
@@ -81,7 +91,8 @@ def cells_put_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _full_scan(store: CellStore, names: Sequence[str]) -> DataFrame:
+def full_scan(store: CellStore, names: Sequence[str]) -> DataFrame:
+    """Every current cell of the named tables."""
     parts = [store.current(n).select(F.lit(n).alias("table_name"), "*") for n in names]
     out = parts[0]
     for p in parts[1:]:
@@ -92,7 +103,7 @@ def _full_scan(store: CellStore, names: Sequence[str]) -> DataFrame:
 def cells_full_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current cell of every table after all puts."""
     store, declared = load_store(spark, data_dir)
-    return _full_scan(store, sorted(declared)).select(
+    return full_scan(store, sorted(declared)).select(
         "table_name", "row_key", "family", "qualifier", "value", "version"
     )
 
@@ -217,7 +228,7 @@ def event_cells_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the same results in DuckDB SQL (tables registered as views) ---------------
 
-_VALID_PUTS = """
+VALID_PUTS = """
 SELECT p.* FROM cell_puts p JOIN (SELECT DISTINCT table_name, family FROM cell_tables) d
   ON p.table_name = d.table_name AND p.family = d.family
 WHERE p.value IS NOT NULL
@@ -226,7 +237,7 @@ WHERE p.value IS NOT NULL
 _CURRENT = f"""
 SELECT table_name, row_key, family, qualifier,
        max_by(value, (version, value)) AS value, max(version) AS version
-FROM ({_VALID_PUTS}) GROUP BY table_name, row_key, family, qualifier
+FROM ({VALID_PUTS}) GROUP BY table_name, row_key, family, qualifier
 """
 
 CELLS_PUT_VALIDATION_SQL = """
@@ -303,13 +314,13 @@ FROM c GROUP BY row_key, qualifier
 """
 
 CELLS_COMPACTION_SQL = f"""
-WITH v AS (SELECT table_name, row_key, family, qualifier, version, max(value) AS value FROM ({_VALID_PUTS}) GROUP BY ALL)
+WITH v AS (SELECT table_name, row_key, family, qualifier, version, max(value) AS value FROM ({VALID_PUTS}) GROUP BY ALL)
 SELECT *, (row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY version DESC))::INT AS age
 FROM v QUALIFY age <= 3
 """
 
 CELLS_JOINT_HISTORY_SQL = f"""
-WITH v AS (SELECT row_key, qualifier, version, max(value) AS value FROM ({_VALID_PUTS})
+WITH v AS (SELECT row_key, qualifier, version, max(value) AS value FROM ({VALID_PUTS})
            WHERE table_name = 'staff' AND (family, qualifier) IN (('personal', 'city'), ('professional', 'designation')) GROUP BY ALL),
 p AS (SELECT *, lead(version) OVER (PARTITION BY row_key, qualifier ORDER BY version) AS until FROM v)
 SELECT c.row_key, greatest(c.version, d.version) AS from_version, least(c.until, d.until) AS to_version,

@@ -153,13 +153,19 @@ def top_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def top_words_no_digits(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The n greatest of the punctuation-and-digit counts; the smaller word wins ties."""
+    """The n greatest of the punctuation-and-digit counts, printed as a report; the smaller word wins ties."""
     top = top_n(count_no_digit_words(_corpus(spark, data_dir)), "word", n, ties="asc")
     kept = materialize(top.select("word", "cnt", "rank"))
-    write_lines(kept.orderBy("rank").coalesce(1), colon_line("word", "cnt"), new_work_dir(spark, "top_words_no_digits"))
+    print_report(kept)
     return kept
 
 
+def print_report(top: DataFrame) -> None:
+    """Print a top n as ``word: count`` lines in rank order."""
+    for row in top.orderBy("rank").select(colon_line("word", "cnt").alias("line")).collect():
+        print(row["line"])
+
+
 def write_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """``word: count`` report lines of the no-digit top words, written as one text file."""
     top = top_n(count_no_digit_words(_corpus(spark, data_dir)), "word", n, ties="asc")

@@ -46,18 +46,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, label: str = "stage", by: tuple[str, ...] = ()) -> DataFrame:
     """Compute ``df`` once into a Parquet table below the shared scratch folder and read it back.
 
     Used where a result feeds several actions or branches (a size check and a join, a
     text export and the returned rows, row tags that must agree between two uses): the
     rows are computed exactly once, survive the loss of any executor, and the lineage
-    behind them is cut.
+    behind them is cut. The text columns in ``by`` become folders, so a filter on them reads only its part.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("errorifexists").partitionBy(*by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path) if by else spark.read.parquet(path)
 
 
 def local_session(app: str = "tallyloom", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:

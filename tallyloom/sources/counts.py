@@ -7,7 +7,7 @@ fits 64 bits. Anything else is an invalid line and is set aside with its reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COUNT = r"^-?[0-9]+\z"
@@ -45,3 +45,9 @@ def read_counts(count_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = parsed.where(F.col("reason").isNull()).select("file", "offset", "word", "cnt")
     invalid = parsed.where(F.col("reason").isNotNull()).select("file", "offset", "line", "reason")
     return valid, invalid
+
+
+def read_count_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_counts` for count files on disk. Text files don't give byte offsets, so ``offset`` is null."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return read_counts(lines.select(F.col("_metadata.file_path").alias("file"), F.lit(None).cast("bigint").alias("offset"), F.col("value").alias("line")))

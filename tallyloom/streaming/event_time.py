@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import utc_day
 from tallyloom.functions.text import trim_control
 from tallyloom.operators.filters import drop_blank
 from tallyloom.operators.ranking import top_n_per_group
@@ -20,11 +21,6 @@ from tallyloom.streaming.parts import PartTable, day_part
 from tallyloom.streaming.sinks import claim_folder, newest_batch, read_batches, write_batch
 
 
-def utc_day(at: str):
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(at) / 86_400_000_000).cast("int"))
-
-
 class TrendingWords:
     """The words of each day that rise most above their week before, over lines with ``arrived_at``.
 

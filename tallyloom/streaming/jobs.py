@@ -10,16 +10,19 @@ processing-time trigger until stopped; the returned sink carries it as ``.query`
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.functions.formats import pair_line
 from tallyloom.functions.text import trim_control
 from tallyloom.operators.filters import drop_blank
 from tallyloom.streaming.counts import normalized_words, running_counts, sentence_words
 from tallyloom.streaming.event_time import LastClicks, TrendingWords, UserVisits
+from tallyloom.streaming.heavy import HeavyWords
 from tallyloom.streaming.sinks import BatchAppender, CountPublisher, CountTable, DailyTop
 from tallyloom.streaming.sources import event_stream, landing_stream, phrase_events, sequence_stream, text_stream, trimmed_lines
 
@@ -91,14 +94,20 @@ def run_counts(
     run: StreamRun,
     stop_words: DataFrame | None = None,
     n: int = 10,
+    text_files: bool = False,
 ) -> CountPublisher:
     """Running word counts of arriving lines, published as an upsert log, a top n and a report.
 
     Without ``stop_words`` words are counted exactly as written; with them, words are
-    lower-cased, trimmed and stop words removed first.
+    lower-cased, trimmed and stop words removed first. ``text_files`` reads plain text instead of Parquet.
     """
     use_rocksdb_state(spark)
-    words = sentence_words(line_stream(spark, landing, run))
+    if text_files:
+        arriving = text_stream(spark, landing, run.max_files_per_trigger, run.max_bytes_per_trigger)
+        lines = drop_blank(arriving).select(trim_control("line").alias("line"))
+    else:
+        lines = line_stream(spark, landing, run)
+    words = sentence_words(lines)
     if stop_words is not None:
         words = normalized_words(words, stop_words)
     publisher = CountPublisher(run.out_dir, n)
@@ -107,6 +116,23 @@ def run_counts(
     return publisher
 
 
+def run_text_files(spark: SparkSession, landing: str, run: StreamRun, stop_words: DataFrame, n: int = 10) -> DataFrame:
+    """Words as written, normalized words, their top n and its report over arriving text files: ``job, line``.
+
+    Both counts publish at every trigger below ``run.out_dir``; the returned lines are the newest results.
+    """
+    runs = [replace(run, checkpoint=f"{run.checkpoint}/{name}", out_dir=f"{run.out_dir}/{name}") for name in ("written", "normalized")]
+    written = run_counts(spark, landing, runs[0], n=n, text_files=True)
+    normal = run_counts(spark, landing, runs[1], stop_words, n, text_files=True)
+    results = {
+        "stream_word_count": written.current_counts(spark).select(pair_line("word", "cnt").alias("line")),
+        "stream_normalized_count": normal.current_counts(spark).select(pair_line("word", "cnt").alias("line")),
+        "stream_top_words": normal.final_top(spark).select(pair_line("word", "cnt").alias("line")),
+        "stream_top_report": normal.final_report(spark).select(F.col("report").alias("line")),
+    }
+    return reduce(DataFrame.unionByName, [lines.select(F.lit(job).alias("job"), "line") for job, lines in results.items()])
+
+
 def run_count_table(
     spark: SparkSession, landing: str, run: StreamRun, stop_words: DataFrame, steps: bool = False
 ) -> CountTable:
@@ -140,6 +166,14 @@ def run_trending_words(spark: SparkSession, landing: str, run: StreamRun, stop_w
     return trends
 
 
+def run_heavy_words(spark: SparkSession, landing: str, run: StreamRun, stop_words: DataFrame, one_in: int = 1000) -> HeavyWords:
+    """Normalized words that make up more than one in ``one_in`` of all, with bounds on their counts."""
+    words = normalized_words(sentence_words(line_stream(spark, landing, run)), stop_words)
+    heavy = HeavyWords(f"{run.out_dir}/heavy-words", one_in)
+    heavy.query = _finish(_start(words.writeStream.foreachBatch(heavy), run, "heavy-words"), run)
+    return heavy
+
+
 def run_visits(spark: SparkSession, landing: str, run: StreamRun, gap: str = "6 hours") -> UserVisits:
     """Each user's visits over arriving event files, which may come in any order."""
     events = event_stream(spark, landing, run.max_files_per_trigger, run.max_bytes_per_trigger)

@@ -141,3 +141,50 @@ def test_a_failed_compaction_keeps_the_table(spark, monkeypatch):
     with pytest.raises(OSError):
         store.compact("visits")
     assert store.current("visits").count() == 1
+
+
+def test_deletes_hide_older_puts_whenever_they_arrive(spark):
+    store = CellStore(spark)
+    store.create_table("plants", ["kind", "site"])
+    put_schema = "row_key string, family string, qualifier string, value string, version long"
+    mark_schema = "row_key string, family string, qualifier string, version long"
+
+    def put(*cells):
+        store.put("plants", spark.createDataFrame(cells, put_schema))
+
+    def delete(*marks):
+        store.delete("plants", spark.createDataFrame(marks, mark_schema))
+
+    def seen():
+        return {(r.row_key, f"{r.family}:{r.qualifier}"): (r.value, r.version) for r in store.current("plants").collect()}
+
+    put(("a", "kind", "x", "old", 1), ("a", "kind", "y", "old", 1), ("a", "site", "z", "old", 5), ("b", "kind", "x", "b", 2), ("c", "site", "z", "c", 3))
+    delete(("a", "kind", "x", 1), ("b", "kind", None, 2), ("c", None, None, 9), ("a", "other", None, 99), (None, None, None, 99), ("a", None, None, None))
+    expected = {("a", "kind:y"): ("old", 1), ("a", "site:z"): ("old", 5)}
+    assert seen() == expected
+    assert store.get("plants", ["a", "b"], {"x": "kind:x", "y": "kind:y"}).collect() == [("a", None, "old")]
+    assert store.scan("plants", ["kind:x"]).count() == 0
+    for _ in range(2):
+        store.compact("plants", versions=1)
+        assert seen() == expected
+        assert store.puts("plants").count() == 2
+    put(("a", "kind", "x", "late but older", 1), ("a", "kind", "x", "new", 2), ("c", "kind", "q", "late but older", 8))
+    assert seen() == expected | {("a", "kind:x"): ("new", 2)}
+    delete(("a", "kind", "x", 1))  # given twice
+    assert seen() == expected | {("a", "kind:x"): ("new", 2)}
+
+
+def test_all_tables_are_loaded_from_one_scan(spark, small_dir, monkeypatch):
+    from tallyloom.plans import cells
+
+    scans = []
+    read = cells.read_table
+    monkeypatch.setattr(cells, "read_table", lambda spark, data_dir, name, **options: scans.append(name) or read(spark, data_dir, name, **options))
+    loads = []
+    put = CellStore.put
+    monkeypatch.setattr(CellStore, "put", lambda store, name, rows: loads.append(rows) or put(store, name, rows))
+    cells.load_store(spark, small_dir)
+    assert scans.count("cell_puts") == 1 and len(loads) == 3
+    for rows in loads:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "cell_puts.parquet" not in plan and "PartitionFilters: [isnotnull(table_name" in plan
