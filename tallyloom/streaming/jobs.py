@@ -20,10 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.functions.formats import pair_line
 from tallyloom.functions.text import trim_control
 from tallyloom.operators.filters import drop_blank
+from tallyloom.streaming.count_table import CountTable
 from tallyloom.streaming.counts import normalized_words, running_counts, sentence_words
 from tallyloom.streaming.event_time import LastClicks, TrendingWords, UserVisits
 from tallyloom.streaming.heavy import HeavyWords
-from tallyloom.streaming.sinks import BatchAppender, CountPublisher, CountTable, DailyTop
+from tallyloom.streaming.sinks import BatchAppender, CountPublisher, DailyTop
 from tallyloom.streaming.sources import event_stream, landing_stream, phrase_events, sequence_stream, text_stream, trimmed_lines
 
 # State of the running counts grows with the vocabulary and never expires, so it is kept

@@ -96,8 +96,8 @@ class CountPublisher:
 
     Per batch it (1) appends the updates to an upsert log keyed by word, (2) merges them
     into the previous top n (a word outside the old top n that was not updated cannot
-    enter it, because counts only grow), and (3) publishes the top-n report text. Every
-    step writes under the batch id, so a replayed batch rewrites the same folders.
+    enter it, because counts only grow), and (3) publishes it with its report text, which stands
+    beside the first word. Both steps write under the batch id, so a replayed batch rewrites the same folders.
 
     The batch's updates are persisted for the two uses; the top n (at most ``n`` rows)
     is the only thing brought to the driver, and it is kept there between batches (and
@@ -105,14 +105,12 @@ class CountPublisher:
     """
 
     UPDATE_SCHEMA = "word string, cnt bigint"
-    TOP_SCHEMA = "word string, cnt bigint, rank int"
-    REPORT_SCHEMA = "report string"
+    TOP_SCHEMA = "word string, cnt bigint, rank int, report string"
 
     def __init__(self, out_dir: str, n: int = 10, snapshot_every: int = 50):
         self.out_dir = out_dir
         self.updates_path = f"{out_dir}/updates"
         self.top_path = f"{out_dir}/top"
-        self.report_path = f"{out_dir}/report"
         self.snapshot_path = f"{out_dir}/snapshots"
         self.n = n
         self.snapshot_every = snapshot_every
@@ -140,10 +138,8 @@ class CountPublisher:
             top = [(r["word"], r["cnt"]) for r in top_n(candidates, "word", self.n, ties="desc", rank=None).collect()]
         finally:
             fresh.unpersist()
-        ranked = [(w, c, i + 1) for i, (w, c) in enumerate(top)]
+        ranked = [(w, c, i + 1, None if i else report_text(top)) for i, (w, c) in enumerate(top)]
         write_batch(spark.createDataFrame(ranked, self.TOP_SCHEMA).coalesce(1), self.top_path, batch_id)
-        reports = [(report_text(top),)] if top else []
-        write_batch(spark.createDataFrame(reports, self.REPORT_SCHEMA).coalesce(1), self.report_path, batch_id)
         self._last = (batch_id, top)
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
             self.write_snapshot(spark, batch_id)
@@ -190,8 +186,8 @@ class CountPublisher:
         return tops.where(F.col("batch_id") == last).select("word", "cnt", "rank")
 
     def final_report(self, spark: SparkSession) -> DataFrame:
-        reports = read_batches(spark, self.report_path, self.REPORT_SCHEMA)
-        last = reports.where(F.col("report").isNotNull()).agg(F.max("batch_id")).first()[0]
+        reports = read_batches(spark, self.top_path, self.TOP_SCHEMA).where("report IS NOT NULL")
+        last = reports.agg(F.max("batch_id")).first()[0]
         return reports.where(F.col("batch_id") == last).select("report")
 
 
@@ -210,60 +206,6 @@ class BatchAppender:
         return read_batches(spark, self.path, schema).drop("batch_id")
 
 
-#: Steps that one row of the changelog's plan expands to at most.
-STEPS_A_PIECE = 100_000
-
-
-class CountTable:
-    """``foreachBatch`` handler that merges each batch's words into a table of totals.
-
-    The table has one row per word. Every batch writes its next version from the one before,
-    so a replayed batch gives the same version; versions that no replay needs are removed
-    if this handler wrote them. With ``steps`` every intermediate count is published too: a
-    total that goes from 3 to 5 gives 4 and 5.
-    """
-
-    SCHEMA = "word string, before bigint, cnt bigint"
-
-    def __init__(self, out_dir: str, steps: bool = False):
-        self.out_dir, self.totals_path = out_dir, f"{out_dir}/totals"
-        self.steps_path = f"{out_dir}/steps" if steps else None
-        self.query = None
-        self._written: list[int] = []
-
-    def __call__(self, words: DataFrame, batch_id: int) -> None:
-        spark = words.sparkSession
-        claim_folder(spark, self.out_dir)
-        old = newest_batch(spark, self.totals_path, self.SCHEMA, batch_id).select("word", F.col("cnt").alias("before"))
-        new = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        before = F.coalesce("before", F.lit(0))
-        merged = old.join(new, "word", "full_outer").select(
-            "word", before.alias("before"), (before + F.coalesce("n", F.lit(0))).alias("cnt")
-        )
-        write_batch(merged, self.totals_path, batch_id)
-        if self.steps_path:
-            write_batch(self._steps(spark, batch_id), self.steps_path, batch_id)
-        while len(self._written) > 1:
-            folder, fs = _file(spark, _batch_path(self.totals_path, self._written.pop(0)))
-            fs.delete(folder, True)
-        self._written.append(batch_id)
-
-    def _steps(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Counts passed in a batch; a frequent word's are cut into pieces that go to several tasks."""
-        totals = spark.read.schema(self.SCHEMA).parquet(_batch_path(self.totals_path, batch_id)).where("cnt > before")
-        starts = F.explode(F.sequence("before", F.col("cnt") - 1, F.lit(STEPS_A_PIECE).cast("bigint"))).alias("start")
-        pieces = totals.select("word", "cnt", starts).repartition("word", "start")
-        return pieces.select("word", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + STEPS_A_PIECE, "cnt"))).alias("cnt"))
-
-    def totals(self, spark: SparkSession) -> DataFrame:
-        """``word, cnt`` after the newest batch."""
-        return newest_batch(spark, self.totals_path, self.SCHEMA).select("word", "cnt")
-
-    def steps(self, spark: SparkSession) -> DataFrame:
-        """``word, cnt``: every count that a word has had."""
-        return read_batches(spark, self.steps_path, "word string, cnt bigint").select("word", "cnt")
-
-
 class DailyTop:
     """``foreachBatch`` handler for running counts per day (``day, word, cnt`` updates of one batch).
 

@@ -138,7 +138,7 @@ def test_snapshots_give_the_same_counts(spark):
 
 
 def test_count_table_has_one_row_per_word_after_every_batch(spark):
-    from tallyloom.streaming.sinks import CountTable
+    from tallyloom.streaming.count_table import CountTable
 
     out = new_work_dir(spark, "table")
     table = CountTable(out, steps=True)
@@ -149,8 +149,8 @@ def test_count_table_has_one_row_per_word_after_every_batch(spark):
         totals.update(collections.Counter(totals) + collections.Counter(words))
         for handler in (table, CountTable(out, steps=True)):  # the second one is a restarted process
             handler(batch, number)
-            stored = [tuple(r) for r in spark.read.parquet(f"{out}/totals/batch_id={number}").select("word", "cnt").collect()]
-            assert sorted(stored) == sorted(totals.items()) == sorted(tuple(r) for r in handler.totals(spark).collect())
+            assert sorted(tuple(r) for r in handler.totals(spark).collect()) == sorted(totals.items())
+            assert len([at for at in handler.table.places(spark).values() if at == number]) <= len(set(words))
     steps = collections.Counter(tuple(r) for r in table.steps(spark).collect())
     assert steps == collections.Counter((w, i) for w, n in totals.items() for i in range(1, n + 1))
 
