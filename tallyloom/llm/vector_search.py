@@ -4,12 +4,14 @@ A vector is cut into segments. With the mean m and the deviation d (root of the
 differences from the mean) of each segment of length n, a segment's inner product is at most
 n * m * m' + d * d'. Coarse segments rule out most pairs, finer ones more, and only the rest are multiplied
 out. (A bound from above on the product is a bound from below on the distance.)
+
+Queries and vectors are cut into blocks, and each pair of blocks is one task's work. Inside a task similar
+queries are handled together, so that what is out of reach for one is mostly out of reach for all of them.
+Vectors without any preferred direction lie within each other's bounds, and nearly all are multiplied out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,9 +23,9 @@ TOP = 20
 SCALE = 64
 #: Segments per level, coarse to fine.
 LEVELS = (4, 16)
-#: Query vectors sent to the workers at once; more are searched in further rounds.
-QUERY_BYTES = 64 << 20
-QUERY_CHUNK, VECTOR_CHUNK = 512, 4096
+#: Size of a block of queries or vectors, as 8-byte components.
+BLOCK_BYTES = 64 << 20
+QUERY_CHUNK, VECTOR_CHUNK = 64, 4096
 
 
 def usable(ids: pa.Array, vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,11 +62,14 @@ def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class Search:
-    """The best ``top`` vectors so far for each query."""
+    """The best ``top`` vectors so far for each query; ``multiplied`` counts the pairs not ruled out."""
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, top: int):
-        self.ids, self.queries, self.top = ids, queries, top
-        self.bounds = [statistics(queries, n) for n in LEVELS]
+        # Queries that are high in the same segment come together.
+        means = statistics(queries, LEVELS[-1])[:, : LEVELS[-1]]
+        order = np.lexsort((means.max(1, initial=0), means.argmax(1))) if len(ids) else np.arange(0)
+        self.ids, self.queries, self.top, self.multiplied = ids[order], queries[order], top, 0
+        self.bounds = [statistics(self.queries, n) for n in LEVELS]
         self.least = np.full(len(ids), -(2**63), np.int64)
         self.best = np.zeros((0, 3), np.int64)
 
@@ -81,6 +86,7 @@ class Search:
                 columns = columns[open_.any(0)]
             open_ = open_[:, open_.any(0)]
             scores = products(self.queries[rows], vectors[columns])
+            self.multiplied += scores.size
             open_ &= (scores >= self.least[rows, None]) & (ids[columns] != self.ids[rows, None])
             crowded = np.flatnonzero(open_.sum(1) > self.top)
             if len(crowded):
@@ -99,6 +105,12 @@ class Search:
         self.least[full[:, 0]] = np.maximum(self.least[full[:, 0]], full[:, 1])
 
 
+def _usable_rows(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    if not rows.num_rows:
+        return np.zeros(0, np.int64), np.zeros((0, width), np.int64)
+    return usable(*(rows.column(c).combine_chunks() for c in ("vec_id", "embedding")), width)
+
+
 def top_matches(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``top`` highest scores per query over all ``vectors`` but its own.
 
@@ -107,30 +119,27 @@ def top_matches(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataF
     an id, the smallest vector counts.
     """
     vectors, queries = (d.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")) for d in (vectors, queries))
-    width = max(vectors.unionByName(queries).agg(F.max(F.size("embedding"))).first()[0] or 1, 1)
     good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     queries = queries.where("vec_id IS NOT NULL AND embedding IS NOT NULL").where(good)
     queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    rounds = queries.count() * width * 8 // QUERY_BYTES + 1
-    found = []
-    for number in range(rounds):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(rounds)) == number).toArrow().combine_chunks()
-        asked = usable(*(rows.column(c).combine_chunks() for c in ("vec_id", "embedding")), width)
-        shared = vectors.sparkSession.sparkContext.broadcast(asked)
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            state = Search(*shared.value, top)
-            for batch in batches:
-                ids, values = usable(batch.column(0), batch.column(1), width)
-                for at in range(0, len(ids), VECTOR_CHUNK):
-                    state.add(ids[at : at + VECTOR_CHUNK], values[at : at + VECTOR_CHUNK])
-            columns = [state.ids[state.best[:, 0]], state.best[:, 2], state.best[:, 1]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
-
-        found.append(vectors.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint"))
-    matches = found[0]
-    for more in found[1:]:
-        matches = matches.unionByName(more)
+    sizes = [d.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first() for d in (queries, vectors)]
+    width = max(1, *[size for _, size in sizes])
+    parts, blocks = (rows * width * 8 // BLOCK_BYTES + 1 for rows, _ in sizes)
+
+    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+        state = Search(*_usable_rows(asked, width), top)
+        ids, values = _usable_rows(block, width)
+        for at in range(0, len(ids), VECTOR_CHUNK):
+            state.add(ids[at : at + VECTOR_CHUNK], values[at : at + VECTOR_CHUNK])
+        columns = [state.ids[state.best[:, 0]], state.best[:, 2], state.best[:, 1]]
+        return pa.table([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
+
+    part, block = (F.pmod(F.xxhash64("vec_id"), F.lit(n)) for n in (parts, blocks))
+    every = [F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))) for n in (parts, blocks)]
+    asked = queries.select("vec_id", "embedding", part.alias("part"), every[1].alias("block"))
+    searched = vectors.select("vec_id", "embedding", every[0].alias("in_part"), block.alias("in_block"))
+    pairs = asked.groupBy("part", "block").cogroup(searched.groupBy("in_part", "in_block"))
+    matches = pairs.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("query_id", "rank", "vec_id", "score")
