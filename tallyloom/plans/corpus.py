@@ -16,8 +16,8 @@ from tallyloom.operators.counting import count_words
 from tallyloom.operators.filters import drop_blank as drop_blank_rows
 from tallyloom.operators.filters import drop_stop_words as drop_stop_rows
 from tallyloom.operators.positions import ordered_rows
-from tallyloom.operators.ranking import running_counts, top_n, top_n_per_group
-from tallyloom.operators.tokenize import tokenize
+from tallyloom.operators.ranking import running_counts, sorted_head, top_n, top_n_per_group
+from tallyloom.operators.tokenize import token_array, tokenize
 from tallyloom.session import materialize, new_work_dir
 from tallyloom.sources.side_lists import stop_list
 from tallyloom.sources.sinks import write_lines, write_pairs
@@ -219,6 +219,30 @@ def document_keywords(spark: SparkSession, data_dir: str, n: int = 10, stop_file
     return top.select("doc_id", "rank", "word", "cnt", "docs", "score")
 
 
+def corpus_phrases(spark: SparkSession, data_dir: str, n: int = 100, stop_file: str = "long_stop.txt") -> DataFrame:
+    """The n two-word phrases whose words stand together most beyond chance: ``rank, first_word, second_word, cnt, score``.
+
+    ``score`` is ``cnt`` times the logarithm of how much more often the pair occurs than its words would meet
+    if all pairs were formed by chance. Pairs with a stop word count as others do but are not listed.
+    """
+    words = F.transform(token_array("line", "punct"), normalized)
+    kept = _corpus(spark, data_dir).select(F.filter(words, lambda w: w != "").alias("w")).where("size(w) > 1")
+    pairs = F.arrays_zip(F.slice("w", 1, F.size("w") - 1).alias("first_word"), F.slice("w", 2, F.size("w") - 1).alias("second_word"))
+    counts = kept.select(F.inline(pairs)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = materialize(counts, "word-pairs")
+    total = counts.agg(F.sum("cnt")).first()[0] or 0
+    stop = stop_list(read_table(spark, data_dir, "side_files"), stop_file)
+    listed = counts
+    for word, name in (("first_word", "begins"), ("second_word", "ends")):
+        sums = counts.groupBy(word).agg(F.sum("cnt").alias(name))
+        listed = drop_stop_rows(listed, word, stop, lower=False, trim=False).join(sums, word)
+    chance = F.col("begins").cast("double") * F.col("ends")
+    scored = listed.withColumn("score", F.round(F.col("cnt") * F.log(F.col("cnt") * F.lit(float(total)) / chance), 6))
+    order = [F.desc("score"), F.asc("first_word"), F.asc("second_word")]
+    top = sorted_head(scored, order, n, line_no="rank")
+    return top.select("rank", "first_word", "second_word", "cnt", "score")
+
+
 # --- running counts ---------------------------------------------------------------
 
 
@@ -383,3 +407,16 @@ r AS (SELECT *, round(cnt * ln((SELECT count(DISTINCT doc_id) FROM corpus_lines)
 SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word))::INT AS rank, word, cnt, docs, score
 FROM r QUALIFY rank <= 10
 """
+
+CORPUS_PHRASES_SQL = f"""
+WITH t AS (SELECT list_filter(list_transform(regexp_extract_all(line, '{_P3}'),
+                    lambda w: regexp_replace({java_lower_sql('w')}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), lambda w: w <> '') AS w FROM corpus_lines),
+p AS (SELECT unnest(w[:-2]) AS first_word, unnest(w[2:]) AS second_word FROM t WHERE len(w) > 1),
+c AS (SELECT first_word, second_word, count(*)::BIGINT AS cnt FROM p GROUP BY ALL),
+s AS (SELECT *, sum(cnt) OVER () AS n, sum(cnt) OVER (PARTITION BY first_word) AS l, sum(cnt) OVER (PARTITION BY second_word) AS r FROM c),
+x AS (SELECT first_word, second_word, cnt, round(cnt * ln(cnt * n::DOUBLE / (l::DOUBLE * r)), 6) AS score FROM s
+      WHERE first_word NOT IN (SELECT entry FROM side_files WHERE file_name = 'long_stop.txt')
+        AND second_word NOT IN (SELECT entry FROM side_files WHERE file_name = 'long_stop.txt'))
+SELECT (row_number() OVER (ORDER BY score DESC, first_word, second_word))::INT AS rank, first_word, second_word, cnt, score
+FROM x ORDER BY rank LIMIT 100
+"""
