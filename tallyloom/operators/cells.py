@@ -29,6 +29,8 @@ from tallyloom.session import new_work_dir
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 FAMILIES_PROPERTY = "cells.families"
 DELETES_PROPERTY = "cells.deletes"
+#: Tables of a compaction that is under way or was cut short.
+_SWAPPED = re.compile(r"^(.+)__(next|old)_[0-9a-f]{8}$")
 
 
 def to_cells(
@@ -85,6 +87,7 @@ class CellStore:
             raise ValueError(f"bad database name {self.database!r}")
         where = location or new_work_dir(spark, self.database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{where}'")
+        self._finish_compactions()
 
     def _qualified(self, name: str) -> str:
         if not _NAME.match(name):
@@ -108,10 +111,22 @@ class CellStore:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(name)} ('{FAMILIES_PROPERTY}')").collect()
         return json.loads(rows[0]["value"])
 
-    def table_names(self) -> list[str]:
+    def _stored_tables(self) -> list[str]:
         tables = self.spark.catalog.listTables(self.database)
         return sorted(t.name for t in tables if not t.isTemporary and t.tableType != "VIEW")
 
+    def table_names(self) -> list[str]:
+        return [name for name in self._stored_tables() if not _SWAPPED.match(name)]
+
+    def _finish_compactions(self) -> None:
+        """Give a table its name back if a compaction was cut short between its two renames."""
+        stored = self._stored_tables()
+        for old in stored:
+            found = _SWAPPED.match(old)
+            if found and found[2] == "old" and found[1] not in stored:
+                fresh = old.replace("__old_", "__next_")
+                self._rename(fresh if fresh in stored else old, found[1])
+
     def list_tables(self) -> DataFrame:
         """``name, families`` of every cell table in the store (temporary views excluded)."""
         rows = [(n, self.families(n)) for n in self.table_names()]
@@ -203,7 +218,11 @@ class CellStore:
         if self._has_deletes(name):
             self._note_deletes(fresh)
             kept = kept.unionByName(self._marks(name), allowMissingColumns=True).select(*columns)
-        kept.sortWithinPartitions("family", "row_key", "qualifier").write.insertInto(self._qualified(fresh))
+        try:
+            kept.sortWithinPartitions("family", "row_key", "qualifier").write.insertInto(self._qualified(fresh))
+        except BaseException:
+            self.drop_table(fresh)
+            raise
         self._rename(name, replaced)
         try:
             self._rename(fresh, name)

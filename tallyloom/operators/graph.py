@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import small_side_join
-from tallyloom.session import materialize, new_work_dir
+from tallyloom.session import bucketed, materialize, new_work_dir
 
 SOURCE = "source"
 TARGET = "target"
@@ -103,8 +103,14 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     pages = materialize(endpoints(graph).select("page").distinct(), "pages")
     # A row from each page to itself carries its last weights along and keeps pages that nobody links to.
     own = pages.selectExpr("page AS src", "page AS dst", "0D AS share", "true AS own")
-    shares = materialize(shares.unionByName(own), "shares")
-    weights, writes = pages.select("page", F.lit(1 / (1 - damping)).alias("weight"), F.lit(0.0).alias("last")), 0
+    start = pages.select("page", F.lit(1 / (1 - damping)).alias("weight"), F.lit(0.0).alias("last"))
+    # The links stay where they are; a step moves only weights and partial sums.
+    with bucketed(shares.unionByName(own), "src", "shares") as shares:
+        return _settled_ranks(shares, start, damping, tolerance)
+
+
+def _settled_ranks(shares: DataFrame, weights: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    writes = 0
     while True:
         for _ in range(STEPS_A_WRITE):
             sent = shares.join(weights.withColumnRenamed("page", "src"), "src")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +62,22 @@ def materialize(df: DataFrame, label: str = "stage", by: tuple[str, ...] = ()) -
     return spark.read.schema(df.schema).parquet(path) if by else spark.read.parquet(path)
 
 
+@contextmanager
+def bucketed(df: DataFrame, by: str, label: str = "buckets") -> Iterator[DataFrame]:
+    """``df`` written once in hash buckets of ``by``, for repeated joins on it that move only the other side.
+
+    The catalog names the table as long as the context lasts; the files stay in the shared scratch folder.
+    """
+    spark, name = df.sparkSession, f"{label}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, by).write.bucketBy(buckets, by).sortBy(by)
+    writer.option("path", new_work_dir(spark, label)).saveAsTable(name, format="parquet")
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE `{name}`")
+
+
 def local_session(app: str = "tallyloom", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs are written for (AQE on, no UI)."""
     return (

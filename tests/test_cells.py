@@ -188,3 +188,24 @@ def test_all_tables_are_loaded_from_one_scan(spark, small_dir, monkeypatch):
     for rows in loads:
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert "cell_puts.parquet" not in plan and "PartitionFilters: [isnotnull(table_name" in plan
+
+
+def test_a_compaction_cut_short_is_finished_on_opening(spark):
+    store = CellStore(spark)
+    for name in ("visits", "visits__next_0123abcd", "stays", "done", "done__old_0123abcd"):
+        store.create_table(name, ["seen"])
+        store.put(name, spark.createDataFrame([(name, 1, name, "seen", "last")], "row_key string, version long, value string, family string, qualifier string"))
+    store._rename("visits", "visits__old_0123abcd")
+    store._rename("stays", "stays__old_89abcdef")  # its new table is missing
+    assert store.table_names() == ["done"]
+    again = CellStore(spark, store.database)
+    assert again.table_names() == ["done", "stays", "visits"]
+    assert [again.current(n).first()["value"] for n in again.table_names()] == ["done", "stays", "visits__next_0123abcd"]
+
+
+def test_a_side_of_long_texts_is_not_small(spark):
+    from tallyloom.operators.joins import is_small
+
+    rows = spark.range(10).selectExpr("repeat('x', 1000) AS text", "id")
+    assert is_small(rows) and not is_small(rows, limit=9) and not is_small(rows, most_bytes=9000)
+    assert is_small(rows.limit(0))

@@ -117,3 +117,15 @@ def test_an_empty_graph_has_no_ranks_and_no_distances(graph):
     none = graph.where("src < 0")
     assert g.page_rank(none).count() == 0
     assert g.link_distances(none, graph.selectExpr("src AS page")).count() == 0
+
+
+def test_bucketed_links_do_not_move_in_a_join(spark):
+    from tallyloom.session import bucketed
+
+    links = spark.range(100).selectExpr("id % 7 AS src", "id AS dst")
+    weights = spark.range(7).selectExpr("id AS src", "1D AS weight")
+    with bucketed(links, "src") as stored:
+        sent = stored.join(weights.hint("merge"), "src")
+        assert sent.count() == 100
+        plan = sent._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
