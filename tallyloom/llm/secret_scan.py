@@ -39,10 +39,13 @@ DICTIONARY = (
     "|session|source|string|system|table|target|template|test|text|time|token|type|update|user|value|version|with|word|your"
 )
 CREDENTIAL = r"(?i)(?:token|secret|passw(?:or)?d|api[_ -]?key|access[_ -]?key|private[_ -]?key|credentials?|auth|bearer)"
-ASSIGNED = CREDENTIAL + r"[\"']?\s*(?:[:=]|=>|is)?\s*[\"']?$"
+#: The name may go on, as in ``API_KEY_PROD``.
+ASSIGNED = CREDENTIAL + r"(?:[_-][A-Za-z0-9_-]*)?[\"']?\s*(?:[:=]|=>|is)?\s*[\"']?$"
 HARMLESS = r"(?i)(?:commit|sha-?\d*|md5|checksum|digest|hash|uuid|guid|revision|etag|integrity|href|src)[\"']?\s*[:= ]\s*[\"']?$"
 #: Formats that only credentials have, as their issuers publish them.
-ISSUED = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk_live_[A-Za-z0-9]{16,}|xox[abp]-[A-Za-z0-9-]{16,}|AIza[A-Za-z0-9_-]{35})$"
+ISSUED = "AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk_live_[A-Za-z0-9]{16,}|xox[abp]-[A-Za-z0-9-]{16,}|AIza[A-Za-z0-9_-]{35}"
+#: A slash belongs to keys as well as to paths; in a path such a credential stands between two of them.
+IN_PATH = f"(?:^|/)({ISSUED})(?:/|$)"
 FEATURES = ["length", "changes", "digits", "dictionary", "example_path", "path_depth", "assigned", "harmless", "quoted", "issued"]
 
 
@@ -60,9 +63,13 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Proposed findings with their features, one row each, for rows of ``docs`` (doc_id, text, [path])."""
     spans = F.explode(located(F.col("text"), CANDIDATE))
     found = docs.select("doc_id", "text", _place(path).alias("path"), _row_key(path).alias("row_key"), spans.alias("s"))
+    found = found.withColumn("part", F.regexp_extract("s.value", IN_PATH, 1)).withColumn("issued", F.col("part") != "")
+    start = F.when(F.col("issued"), F.col("s.start") + F.expr("instr(s.value, part)") - 1).otherwise(F.col("s.start"))
+    value = F.when(F.col("issued"), F.col("part")).otherwise(F.col("s.value"))
+    found = found.select("doc_id", "row_key", "path", "text", "issued", start.alias("start"), value.alias("value"))
     found = found.select(
-        "doc_id", "row_key", "path", "s.*",
-        F.substring("text", F.greatest(F.col("s.start") - CONTEXT, F.lit(0)) + 1, F.least("s.start", F.lit(CONTEXT))).alias("before"),
+        "doc_id", "row_key", "path", "issued", "start", (F.col("start") + F.length("value")).alias("end"), "value",
+        F.substring("text", F.greatest(F.col("start") - CONTEXT, F.lit(0)) + 1, F.least("start", F.lit(CONTEXT))).alias("before"),
     )
     value = F.col("value")
     kinds = value
@@ -81,7 +88,7 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         yes(F.col("before").rlike(ASSIGNED)).alias("assigned"),
         yes(F.col("before").rlike(HARMLESS)).alias("harmless"),
         yes(F.col("before").rlike("[\"'`]$")).alias("quoted"),
-        yes(value.rlike(ISSUED)).alias("issued"),
+        yes(F.col("issued")).alias("issued"),
     )
 
 

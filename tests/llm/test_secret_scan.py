@@ -51,6 +51,20 @@ def test_unquoted_assignments_and_url_parameters(spark):
     assert clean == {i: form.format(key if "commit" in form else "[SECRET]") for i, form, key in rows}
 
 
+def test_longer_names_and_url_paths(spark):
+    """All keys are made up for the test."""
+    digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    issued = lambda i: "ghp_" + digest(i)[:36]
+    forms = [
+        ("API_KEY_PROD={}", digest), ('"secret-key-2" : "{}"', digest), ("curl https://host/hooks/{}/run", issued), ("commit {} fixed it", digest),
+        ("see https://host/items/{}/history", digest),
+    ]
+    rows = [(i, forms[i % 5][0], forms[i % 5][1](i)) for i in range(300)]
+    texts = spark.createDataFrame([(i, form.format(key)) for i, form, key in rows], "doc_id bigint, text string")
+    clean = {r.doc_id: r.text for r in redact(texts).collect()}
+    assert clean == {i: form.format(key if i % 5 > 2 else "[SECRET]") for i, form, key in rows}
+
+
 def test_padding_counts_towards_the_length(spark):
     """Short strings, made up for the test."""
     texts = ["x=a1b2c3d4e5f6g7==", "x=a1b2c3d4e5f6g7h=", "x=a1b2c3d4e5f6g7=", "a1b2c3d4e5f6g7h=y", "a1b2c3d4e5f6g7h8=y"]
