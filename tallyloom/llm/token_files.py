@@ -30,6 +30,8 @@ END_ID = 2
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 20
 SLOT_BITS = 18
+#: Text that is encoded at a time.
+SLICE_BYTES = 4 << 20
 #: Rarer pairs cost more in the table than they save.
 LEAST_COUNT = 8
 BLOCK_SCHEMA = (
@@ -74,66 +76,83 @@ class Grammar(NamedTuple):
         return self.expand(self.symbols[low : high + 1])[start - before : stop - before]
 
 
-def apart(symbols: np.ndarray) -> np.ndarray:
-    """Where pairs begin; in a run of equal symbols every second place, so that its pairs do not overlap."""
-    equal = symbols[:-1] == symbols[1:]
-    at = np.arange(len(equal))
-    run = np.maximum.accumulate(np.where(equal, -1, at))
-    return np.flatnonzero(~equal | ((at - run) % 2 == 1))
+def apart(places: np.ndarray, following: np.ndarray, equal: np.ndarray) -> np.ndarray:
+    """Which ``places`` to count: all but every second one of a run of equal symbols, so that no two overlap."""
+    at = np.flatnonzero(equal)
+    if not len(at):
+        return np.ones(len(places), bool)
+    new_run = np.append(True, following[at[:-1]] != places[at[1:]])
+    order = np.arange(len(at))
+    within = order - np.maximum.accumulate(np.where(new_run, order, 0))
+    counted = np.ones(len(places), bool)
+    counted[at[within % 2 == 1]] = False
+    return counted
+
+
+def chosen_pairs(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Frequent pairs to replace together, greatest counts first: no symbol is first in one and second in another."""
+    firsts, seconds, chosen = set(), set(), []
+    order = np.lexsort((codes, -counts))
+    for i, code in zip(order.tolist(), codes[order].tolist()):
+        a, b = code >> 32, code & 0xFFFFFFFF
+        if a not in seconds and b not in firsts:
+            firsts.add(a)
+            seconds.add(b)
+            chosen.append(i)
+    return np.array(chosen, np.int64)
 
 
 def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent neighbours by new symbols, many pairs a pass, until none occurs ``LEAST_COUNT`` times.
 
-    A pass counts one pair per hash slot exactly; pairs that share its slot wait for the next
-    pass, which hashes differently. When no slot has a frequent pair, all are counted by sorting. No symbol is first in one chosen pair and second in another,
-    so chosen pairs never overlap.
+    The symbols form a chain, and only open places are looked at. A pair that is not frequent never becomes
+    so again, because a replacement only makes pairs with the new symbol. So its places are closed, and
+    a replacement opens its own place and the one before. A pass counts one pair per hash
+    slot exactly; pairs that share its slot stay open for the next pass, which hashes differently.
     """
     symbols = ids.astype(np.uint32)
-    first = following = int(symbols.max(initial=0)) + 1
-    pairs, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
+    first = int(symbols.max(initial=0)) + 1
+    pairs, lengths = [np.zeros((0, 2), np.uint32)], np.ones(first, np.uint32)
+    size = len(symbols)
+    after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+    open_, there = np.ones(size, bool), np.ones(size, bool)
+    open_[size - 1 :] = False
     for number in count():
-        if len(symbols) < 2:
+        places = np.flatnonzero(open_)
+        if not len(places):
             break
-        places = apart(symbols)
-        codes = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
-        slots = (codes * np.uint64(0x9E3779B97F4A7C15 + 2 * number) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+        following = after[places]
+        left, right = symbols[places], symbols[following]
+        codes = left.astype(np.uint64) << np.uint64(32) | right
+        slots = (codes * np.uint64(0x9E3779B97F4A7C15 + 2 * number) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        counted = apart(places, following, left == right)
+        rare = np.bincount(slots[counted], minlength=1 << SLOT_BITS)[slots] < LEAST_COUNT
+        open_[places[rare]] = False
+        places, following, codes, slots, counted = (x[~rare] for x in (places, following, codes, slots, counted))
         owner = np.zeros(1 << SLOT_BITS, np.uint64)
         owner[slots] = codes
-        owned = np.flatnonzero(owner[slots] == codes)
-        counts = np.bincount(slots[owned], minlength=1 << SLOT_BITS)
+        owned = owner[slots] == codes
+        counts = np.bincount(slots[owned & counted], minlength=1 << SLOT_BITS)
+        open_[places[owned & (counts[slots] < LEAST_COUNT)]] = False
         frequent = np.flatnonzero(counts >= LEAST_COUNT)
         if not len(frequent):
-            different, numbers = np.unique(codes, return_counts=True)
-            if numbers.max() < LEAST_COUNT:
-                break
-            hidden = different[numbers >= LEAST_COUNT]
-            slots_of = (hidden * np.uint64(0x9E3779B97F4A7C15 + 2 * number) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-            owner[slots_of] = hidden
-            owned = np.flatnonzero(owner[slots] == codes)
-            counts = np.bincount(slots[owned], minlength=1 << SLOT_BITS)
-            frequent = np.unique(slots_of)
-        frequent = frequent[np.lexsort((owner[frequent], -counts[frequent]))]
-        firsts, seconds, chosen = set(), set(), []
-        for slot, code in zip(frequent.tolist(), owner[frequent].tolist()):
-            a, b = code >> 32, code & 0xFFFFFFFF
-            if a not in seconds and b not in firsts:
-                firsts.add(a)
-                seconds.add(b)
-                chosen.append(slot)
+            continue
+        chosen = frequent[chosen_pairs(owner[frequent], counts[frequent])]
         symbol_of = np.zeros(1 << SLOT_BITS, np.uint32)
-        symbol_of[chosen] = np.arange(following, following + len(chosen))
+        symbol_of[chosen] = np.arange(len(lengths), len(lengths) + len(chosen))
         both = np.stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64)
-        known = np.concatenate([np.ones(first, np.uint32), lengths])
-        found = symbol_of[slots[owned]]
-        at, found = places[owned[found > 0]], found[found > 0]
-        symbols[at] = found
-        kept = np.ones(len(symbols), bool)
-        kept[at + 1] = False
-        symbols = symbols[kept]
-        pairs, lengths = np.concatenate([pairs, both.astype(np.uint32)]), np.concatenate([lengths, known[both].sum(1, dtype=np.uint32)])
-        following += len(chosen)
-    return Grammar(first, pairs, lengths, symbols)
+        pairs.append(both.astype(np.uint32))
+        lengths = np.concatenate([lengths, lengths[both].sum(1, dtype=np.uint32)])
+        hit = owned & counted & (symbol_of[slots] > 0)
+        at, gone = places[hit], following[hit]
+        symbols[at] = symbol_of[slots[hit]]
+        there[gone] = open_[gone] = False
+        after[at] = after[gone]
+        inner = after[at] < size
+        before[after[at[inner]]] = at[inner]
+        open_[at] = inner
+        open_[before[at[before[at] >= 0]]] = True
+    return Grammar(first, np.concatenate(pairs), lengths[first:], symbols[there])
 
 
 def write_token_files(docs: DataFrame, path: str, model: str, end_id: int = END_ID) -> None:
@@ -161,7 +180,7 @@ def write_token_files(docs: DataFrame, path: str, model: str, end_id: int = END_
             return pa.RecordBatch.from_pylist([row], schema=BLOCK_ARROW)
 
         for batch in batches:
-            for piece in text_slices(batch, "text", 1 << 20):
+            for piece in text_slices(batch, "text", SLICE_BYTES):
                 ids, sizes = encoder.ids(piece.column("text").to_pylist())
                 waiting.append((piece.column("doc_id").to_pylist(), np.insert(ids, np.cumsum(sizes), end_id), sizes + 1))
                 if sum(len(w[1]) for w in waiting) >= BLOCK_IDS:

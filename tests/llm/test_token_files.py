@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tallyloom.llm.byte_bpe import ByteBpe
+from tallyloom.llm.byte_bpe import CROWDED, ByteBpe
 from tallyloom.llm.token_files import LEAST_COUNT, apart, compress, grammar_of, read_token_files, write_token_files
 from tallyloom.session import new_work_dir
 
@@ -33,6 +34,17 @@ def test_pieces_encode_like_whole_texts(model):
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == plain_ids(model, TEXTS)
 
 
+def test_words_encoded_together_have_the_ids_of_their_texts(model):
+    pick = random.Random(4)
+    words = ["the", "it's", "\u2003x", "end\n", "\u00a0", "12", "naïve", "日本", "😀", "a\tb", "\x1cq", "don't!"]
+    texts = [" ".join(pick.choice(words) + pick.choice(["", str(pick.randint(0, 999))]) for _ in range(pick.randint(1, 30))) for _ in range(300)]
+    encoder = ByteBpe(model, kept_characters=300)  # words are forgotten all the time
+    for at in range(0, 300, 7):
+        for part in ([t for t in texts[at : at + 7] if not CROWDED.search(t)], texts[at : at + 7]):
+            ids, sizes = encoder.ids(part)
+            assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == (plain_ids(model, part) or [[]])
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 5000])
 def test_grammar_round_trip_and_random_access(n):
     ids = np.random.default_rng(1).zipf(1.3, n).clip(max=50_000)
@@ -53,7 +65,8 @@ def test_no_frequent_pair_remains():
     ids = np.concatenate([np.random.default_rng(2).zipf(1.2, 200_000).clip(max=50_000), np.full(1001, 7)])
     grammar = compress(ids)
     symbols = grammar.symbols
-    places = apart(symbols)
+    every = np.arange(len(symbols) - 1)
+    places = every[apart(every, every + 1, symbols[:-1] == symbols[1:])]
     pairs = np.stack([symbols[places], symbols[places + 1]], axis=1)
     assert np.unique(pairs, axis=0, return_counts=True)[1].max() < LEAST_COUNT
     assert (grammar.expand(symbols) == ids).all()
