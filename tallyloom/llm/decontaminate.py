@@ -27,8 +27,9 @@ SHINGLE_WORDS, MIN_SIMILARITY = 5, 0.8
 RADIUS = 20
 #: A whole text has fewer shingles than the item, which moves more bits when both are short. The tables per byte find all up to here.
 WHOLE_RADIUS = 23
-#: Benchmark text that one index holds; more text is dealt into several indexes.
-INDEX_BYTES = 32 << 20
+#: Benchmark text and items that one index holds; more is dealt into several indexes. An item takes about 2.5 KB
+#: of tables beside its text, so an index stays below 200 MB.
+INDEX_BYTES, INDEX_ITEMS = 32 << 20, 20_000
 
 
 def simhashes(shingles: np.ndarray) -> np.ndarray:
@@ -128,8 +129,8 @@ def find_in(texts: pa.Array, index: list[ItemsOfLength]) -> dict[tuple[int, int]
 def _indexes(items: DataFrame) -> Iterator[Broadcast]:
     """Indexes over all ``items`` (item_id, text), each of bounded size, sent to the workers."""
     items = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // INDEX_BYTES + 1
+    size, count = items.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    parts = max((size or 0) // INDEX_BYTES, count // INDEX_ITEMS) + 1
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().collect()
         yield items.sparkSession.sparkContext.broadcast(build_index([r.item_id for r in rows], [r.text for r in rows]))
