@@ -77,8 +77,12 @@ class ByteBpe:
         at = np.fromiter(map(self._known.get, pieces, repeat(-1)), np.int64, len(pieces))
         new = [pieces[i] for i in np.flatnonzero(at < 0).tolist()]
         if new:
-            joins = [p[:1] == " " and not p[-1].isspace() and not any(token in p for token in self._added) for p in new]
-            words, alone = [p for p, j in zip(new, joins) if j], [p for p, j in zip(new, joins) if not j]
+            all_new = "".join(new)
+            added = [token for token in self._added if token in all_new]
+            words, alone = [], []
+            for piece in new:
+                joins = piece[:1] == " " and not piece[-1].isspace() and not (added and any(token in piece for token in added))
+                (words if joins else alone).append(piece)
             found = [self._encode_words(words), self._encode(alone)]
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(np.concatenate([[0], found[0][1], found[1][1]]))[:-1].astype(np.int64)])
             self._ids = np.concatenate([self._ids, found[0][0], found[1][0]])
@@ -114,7 +118,7 @@ class ByteBpe:
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
         pieces, counts = self._cut([t or "" for t in texts])
         coded = pieces.dictionary_encode()
-        at = self._places(coded.dictionary.to_pylist())[np.asarray(coded.indices)]
+        at = self._places(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[np.asarray(coded.indices)]
         sizes = self._sizes[at]
         before = np.concatenate([[0], np.cumsum(sizes)])
         return taken(self._ids, self._starts[at], sizes), np.diff(before[np.concatenate([[0], np.cumsum(counts)])])

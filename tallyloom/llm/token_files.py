@@ -31,7 +31,7 @@ END_ID = 2
 BLOCK_IDS = 1 << 20
 SLOT_BITS = 18
 #: Text that is encoded at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Rarer pairs cost more in the table than they save.
 LEAST_COUNT = 8
 BLOCK_SCHEMA = (
@@ -114,11 +114,11 @@ def compress(ids: np.ndarray) -> Grammar:
     first = int(symbols.max(initial=0)) + 1
     pairs, lengths = [np.zeros((0, 2), np.uint32)], np.ones(first, np.uint32)
     size = len(symbols)
-    after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+    after, before = np.arange(1, size + 1, dtype=np.int32), np.arange(-1, size - 1, dtype=np.int32)
     open_, there = np.ones(size, bool), np.ones(size, bool)
     open_[size - 1 :] = False
     for number in count():
-        places = np.flatnonzero(open_)
+        places = np.flatnonzero(open_).astype(np.int32)
         if not len(places):
             break
         following = after[places]
