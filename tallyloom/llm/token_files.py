@@ -29,7 +29,8 @@ from tallyloom.sources.tables import read_table
 END_ID = 2
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 20
-SLOT_BITS = 18
+#: Hash slots of a pass, as a power of two, at most; a pass over few places takes fewer.
+SLOT_BITS = 20
 #: Text that is encoded at a time.
 SLICE_BYTES = 2 << 20
 #: Rarer pairs cost more in the table than they save.
@@ -121,31 +122,34 @@ def compress(ids: np.ndarray) -> Grammar:
         places = np.flatnonzero(open_).astype(np.int32)
         if not len(places):
             break
+        bits = min(max(len(places).bit_length(), 8), SLOT_BITS)
         following = after[places]
         left, right = symbols[places], symbols[following]
         codes = left.astype(np.uint64) << np.uint64(32) | right
-        slots = (codes * np.uint64(0x9E3779B97F4A7C15 + 2 * number) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        slots = (codes * np.uint64(0x9E3779B97F4A7C15 + 2 * number) >> np.uint64(64 - bits)).astype(np.int64)
         counted = apart(places, following, left == right)
-        rare = np.bincount(slots[counted], minlength=1 << SLOT_BITS)[slots] < LEAST_COUNT
+        rare = np.bincount(slots[counted], minlength=1 << bits)[slots] < LEAST_COUNT
         open_[places[rare]] = False
-        places, following, codes, slots, counted = (x[~rare] for x in (places, following, codes, slots, counted))
-        owner = np.zeros(1 << SLOT_BITS, np.uint64)
+        frequent_slots = np.flatnonzero(~rare)
+        places, following, codes, slots, counted = (x.take(frequent_slots) for x in (places, following, codes, slots, counted))
+        owner = np.zeros(1 << bits, np.uint64)
         owner[slots] = codes
         owned = owner[slots] == codes
-        counts = np.bincount(slots[owned & counted], minlength=1 << SLOT_BITS)
+        counts = np.bincount(slots[owned & counted], minlength=1 << bits)
         open_[places[owned & (counts[slots] < LEAST_COUNT)]] = False
         frequent = np.flatnonzero(counts >= LEAST_COUNT)
         if not len(frequent):
             continue
         chosen = frequent[chosen_pairs(owner[frequent], counts[frequent])]
-        symbol_of = np.zeros(1 << SLOT_BITS, np.uint32)
+        symbol_of = np.zeros(1 << bits, np.uint32)
         symbol_of[chosen] = np.arange(len(lengths), len(lengths) + len(chosen))
         both = np.stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64)
         pairs.append(both.astype(np.uint32))
         lengths = np.concatenate([lengths, lengths[both].sum(1, dtype=np.uint32)])
-        hit = owned & counted & (symbol_of[slots] > 0)
-        at, gone = places[hit], following[hit]
-        symbols[at] = symbol_of[slots[hit]]
+        new = symbol_of.take(slots)
+        hit = np.flatnonzero(owned & counted & (new > 0))
+        at, gone = places.take(hit), following.take(hit)
+        symbols[at] = new.take(hit)
         there[gone] = open_[gone] = False
         after[at] = after[gone]
         inner = after[at] < size
