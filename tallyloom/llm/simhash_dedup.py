@@ -105,7 +105,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, blocks: int, tile: int
     sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     tiles = F.ceil(F.col("n") / tile)
     own = F.pmod(F.xxhash64("fp"), tiles)
-    dealt = keyed.join(sizes, "key").select("fp", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
+    # Spark takes the keys for as small as the fingerprints they are made of, and would send them all to every executor.
+    dealt = keyed.join(sizes.hint("merge"), "key").select("fp", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
     groups = dealt.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
         F.array_sort(F.collect_list("fp")).alias("fps")
     )

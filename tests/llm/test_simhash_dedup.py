@@ -57,6 +57,12 @@ def test_components_equal_those_over_all_pairs(spark):
         assert components(map(tuple, links)) == expected
 
 
+def test_keys_are_not_broadcast(spark):
+    links = fingerprint_links(spark.range(1000).selectExpr("id AS fp"), max_bits=4, blocks=7)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_different_texts_under_one_id_stay(spark):
     texts = {name: " ".join(f"{name}{i * i}" for i in range(60)) for name in "ABCD"}
     rows = [(1, "A"), (2, "A"), (2, "B"), (4, "C"), (4, "D"), (4, "D"), (None, "D")]
