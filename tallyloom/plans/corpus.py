@@ -7,6 +7,8 @@ rows they exported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from tallyloom.operators.tokenize import token_array, tokenize
 from tallyloom.session import materialize, new_work_dir
 from tallyloom.sources.side_lists import stop_list
 from tallyloom.sources.sinks import write_lines, write_pairs
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_table, small_parts
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,16 +179,26 @@ def write_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 # --- per-document counts ----------------------------------------------------------
 
 
+def _count_by_document(spark: SparkSession, data_dir: str, words: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``doc_id, word, cnt`` of the rows ``doc_id, block, word`` that ``words`` makes of the lines.
+
+    A task holds all different words of its documents while it counts, so the lines are dealt out in
+    many small parts. They move in blocks of neighbours, and each block is summed before its words move.
+    """
+    lines = read_table(spark, data_dir, "corpus_lines", ("doc_id", "line"))
+    parts = small_parts(lines)
+    blocks = lines.withColumn("block", F.floor(F.monotonically_increasing_id() / 1000)).repartition(parts, "block")
+    within = count_words(words(blocks), by=("doc_id", "block"))
+    return count_words(within.repartition(parts, "doc_id", "word"), weight="cnt", by=("doc_id",))
+
+
 def word_count_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whitespace tokens counted per document, case kept: ``doc_id, word, cnt``.
 
     The key is (document, word), so a document that holds a large share of all lines
     still spreads over many tasks, and each task pre-sums its own rows.
     """
-    c = _corpus(spark, data_dir)
-    return count_words(tokenize(c, "line", "whitespace", keep=("doc_id",)), by=("doc_id",)).select(
-        "doc_id", "word", "cnt"
-    )
+    return _count_by_document(spark, data_dir, lambda c: tokenize(c, "line", "whitespace", keep=("doc_id", "block")))
 
 
 def top_words_per_document(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -206,12 +218,14 @@ def document_keywords(spark: SparkSession, data_dir: str, n: int = 10, stop_file
     ``score`` is ``cnt``, the word's occurrences in the document, times the logarithm of all
     documents over ``docs``, those that hold the word; smaller word first on ties.
     """
-    corpus = _corpus(spark, data_dir)
-    words = tokenize(corpus, "line", "punct", keep=("doc_id",)).select("doc_id", normalized("word").alias("word"))
     stop = stop_list(read_table(spark, data_dir, "side_files"), stop_file)
-    kept = drop_stop_rows(words.where("word != ''"), "word", stop, lower=False, trim=False)
-    counts = materialize(count_words(kept, by=("doc_id",)), "document-words")
-    total = corpus.select("doc_id").distinct().count()
+
+    def kept(corpus: DataFrame) -> DataFrame:
+        words = tokenize(corpus, "line", "punct", keep=("doc_id", "block")).withColumn("word", normalized("word"))
+        return drop_stop_rows(words.where("word != ''"), "word", stop, lower=False, trim=False)
+
+    counts = materialize(_count_by_document(spark, data_dir, kept), "document-words")
+    total = read_table(spark, data_dir, "corpus_lines", ("doc_id",)).distinct().count()
     docs = counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
     score = F.round(F.col("cnt") * F.log(F.lit(total) / F.col("docs")), 6)
     scored = counts.join(docs, "word").withColumn("score", score)

@@ -23,6 +23,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def small_parts(df: DataFrame, parts: int = 8) -> int:
+    """Number of partitions for steps whose memory grows with the rows of a task: ``parts`` for each split of ``df``."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, parts * df.rdd.getNumPartitions())
+
+
 def read_table(
     spark: SparkSession,
     data_dir: str,

@@ -57,3 +57,10 @@ def test_spread_leaves_well_split_inputs_alone(spark):
     assert spread(many) is many
     one = spark.range(0, 1000, 1, 1)
     assert spread(one).rdd.getNumPartitions() == cores
+
+
+def test_counts_by_document_stay_in_small_parts(spark, small_dir):
+    splits = read_table(spark, small_dir, "corpus_lines").rdd.getNumPartitions()
+    counts = corpus.word_count_per_document(spark, small_dir)
+    assert counts.rdd.getNumPartitions() >= 8 * splits
+    assert _plan(counts).count("Exchange hashpartitioning") == 2  # blocks of lines, then their sums
