@@ -64,3 +64,8 @@ def test_counts_by_document_stay_in_small_parts(spark, small_dir):
     counts = corpus.word_count_per_document(spark, small_dir)
     assert counts.rdd.getNumPartitions() >= 8 * splits
     assert _plan(counts).count("Exchange hashpartitioning") == 2  # blocks of lines, then their sums
+
+
+def test_top_words_by_document_read_small_parts(spark, small_dir):
+    top = _plan(corpus.top_words_per_document(spark, small_dir))
+    assert top.count("REPARTITION_BY_NUM") == 2 and "WindowGroupLimit" in top
