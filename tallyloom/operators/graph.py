@@ -77,8 +77,8 @@ def occurrences_by_role(page_roles: DataFrame) -> DataFrame:
     return page_roles.groupBy("page", "role").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-#: Steps of the page ranks between two writes, and writes between two leaps.
-STEPS_A_WRITE, WRITES_A_LEAP = 4, 3
+#: Steps of the page ranks between two writes.
+STEPS_A_WRITE = 4
 
 
 def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -90,10 +90,11 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
     All pages get the same from the pages without links, so the ranks are in proportion to the
     weights ``1 + damping * (shares of the weights of linking pages)``, which are found step by step.
-    Once no weight moves by more than ``tolerance / 2`` in a step, every rank is within ``tolerance``
-    of the solution, relative to its own size. Groups of pages that lead nowhere else settle slowest:
-    their moves shrink by ``damping`` a step, with the same sign or by turns. So the weights leap
-    ahead by the sum of such moves now and then.
+    All weights together are off by at most the sum of their last moves over ``1 - damping``. Where that
+    is within ``tolerance / 2`` of a page's weight, the page has settled. Once no other page moves by more than
+    ``tolerance / 2`` in a step, every rank is within ``tolerance`` of the solution, relative to its own size.
+    Groups of pages that lead nowhere else settle slowest, so the weights of two writes are blended
+    into those that would move least.
     """
     links = graph.select("src", F.explode("dsts").alias("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     links = materialize(links, "links")
@@ -103,29 +104,39 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     pages = materialize(endpoints(graph).select("page").distinct(), "pages")
     # A row from each page to itself carries its last weights along and keeps pages that nobody links to.
     own = pages.selectExpr("page AS src", "page AS dst", "0D AS share", "true AS own")
-    start = pages.select("page", F.lit(1 / (1 - damping)).alias("weight"), F.lit(0.0).alias("last"))
+    start = pages.select("page", F.lit(1 / (1 - damping)).alias("weight"))
     # The links stay where they are; a step moves only weights and partial sums.
     with bucketed(shares.unionByName(own), "src", "shares") as shares:
         return _settled_ranks(shares, start, damping, tolerance)
 
 
 def _settled_ranks(shares: DataFrame, weights: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    writes = 0
+    move, before, blend_below = F.col("weight") - F.col("last"), None, float("inf")
     while True:
         for _ in range(STEPS_A_WRITE):
             sent = shares.join(weights.withColumnRenamed("page", "src"), "src")
             weights = sent.groupBy(F.col("dst").alias("page")).agg(
                 (F.sum(F.col("weight") * F.col("share")) * damping + 1).alias("weight"),
                 F.max(F.when(F.col("own"), F.col("weight"))).alias("last"),
-                F.max(F.when(F.col("own"), F.col("last"))).alias("earlier"),
             )
-        weights, writes = materialize(weights, "weights"), writes + 1
-        move, total = weights.agg(F.max(F.abs(F.col("weight") - F.col("last"))), F.sum("weight")).first()
-        if move is None or move <= tolerance / 2:
-            return weights.select("page", (F.col("weight") / F.lit(total)).alias("rank"))
-        if writes % WRITES_A_LEAP == 0:
-            ahead = (F.col("weight") - F.col("earlier") * damping**2) / (1 - damping**2)
-            weights = weights.select("page", ahead.alias("weight"), "last")
+        written = weights = materialize(weights, "weights")
+        moved, total = written.agg(F.sum(F.abs(move)), F.sum("weight")).first()
+        settled = F.col("weight") * (1 - damping) * tolerance / 2 >= (moved or 0.0)
+        if written.where(~settled & (F.abs(move) > tolerance / 2)).isEmpty():
+            return written.select("page", (F.col("weight") / F.lit(total)).alias("rank"))
+        # A blend may move more in sum; plain steps then bring the sum down before the next one.
+        if before is not None and moved <= blend_below:
+            weights, blend_below = _blended(written, before), moved * damping**STEPS_A_WRITE
+        before = written
+
+
+def _blended(weights: DataFrame, before: DataFrame) -> DataFrame:
+    """``page, weight``: the blend of two writes (``page, weight, last``) with the least sum of squared moves."""
+    older = before.select("page", F.col("weight").alias("old"), (F.col("weight") - F.col("last")).alias("old_move"))
+    both = weights.join(older, "page").withColumn("move", F.col("weight") - F.col("last"))
+    change = F.col("move") - F.col("old_move")
+    part = both.agg(F.try_divide(F.sum(change * F.col("move")), F.sum(change * change))).first()[0] or 0.0
+    return both.select("page", (F.col("weight") - (F.col("weight") - F.col("old")) * part).alias("weight"))
 
 
 def link_distances(graph: DataFrame, starts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ a source without targets (5) and a page that is only a target (9)."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from tallyloom.operators import graph as g
@@ -106,6 +107,26 @@ def test_page_rank_of_pages_that_link_in_pairs(spark):
     assert ranks == pytest.approx({1: one, 2: 0.05 + 0.85 * one, 3: 0.05}, rel=1e-3)
 
 
+def test_page_rank_settles_in_few_steps_with_hubs_in_a_ring(spark, monkeypatch):
+    n, writes = 200, []
+    links = {p: [(p + 1) % 3] if p < 3 else [p % 3, p * 31 % n] for p in range(n)}
+    write = g.materialize
+
+    def counted(df, label):
+        writes.append(label)
+        assert writes.count("weights") <= 10
+        return write(df, label)
+
+    monkeypatch.setattr(g, "materialize", counted)
+    ranks = {r["page"]: r["rank"] for r in g.page_rank(spark.createDataFrame([*links.items()], "src long, dsts array<long>")).collect()}
+    equations = np.eye(n)
+    for page, to in links.items():
+        for other in to:
+            equations[other, page] -= 0.85 / len(to)
+    weights = np.linalg.solve(equations, np.ones(n))
+    assert [ranks[p] for p in range(n)] == pytest.approx(weights / weights.sum(), rel=1e-3)
+
+
 def test_link_distances(spark, graph):
     starts = spark.createDataFrame([(1,), (4,), (77,)], "page long")
     assert dict(_pairs(g.link_distances(graph, starts).fillna(-1), "page", "clicks")) == {
