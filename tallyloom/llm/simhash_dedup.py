@@ -114,10 +114,13 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, blocks: int, tile: int
 
 
 def fingerprint_groups(marked: DataFrame, max_bits: int, blocks: int) -> DataFrame:
-    """(fp, first, root) for every fingerprint: its smallest id, and a fingerprint that names its group."""
+    """(fp, first, root) for every fingerprint: its smallest id, and a fingerprint that names its group.
+
+    Both sides of this join and of those below grow with the documents, so they are sorted; none is sent to every executor.
+    """
     distinct = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprint-ids")
     roots = connected_components(fingerprint_links(distinct, max_bits, blocks))
-    return distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    return distinct.join(roots.hint("merge"), distinct.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
 
 
 def near_duplicates(
@@ -137,8 +140,8 @@ def near_duplicates(
     marked = materialize(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
     named = fingerprint_groups(marked, max_bits, blocks)
     least = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = named.join(least, "root").select("fp", "component_id")
-    return marked.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    groups = named.join(least.hint("merge"), "root").select("fp", "component_id")
+    return marked.join(groups.hint("merge"), "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(
@@ -151,11 +154,11 @@ def drop_near_duplicates(
     """
     marked = materialize(fingerprints(docs, shingle_words), "fingerprints")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fp", "text_hash")
-    grouped = marked.join(fingerprint_groups(marked, max_bits, blocks).select("fp", "root"), "fp")
+    grouped = marked.join(fingerprint_groups(marked, max_bits, blocks).select("fp", "root").hint("merge"), "fp")
     best = grouped.groupBy("root").agg(F.min(order).alias("best")).select("best.doc_id", "best.text_hash")
     hashed = docs.withColumn("__text_hash", F.xxhash64(F.col("text").cast("string")))
     same = F.col("d.doc_id").cast("bigint").eqNullSafe(F.col("b.doc_id")) & (F.col("__text_hash") == F.col("b.text_hash"))
-    kept = hashed.alias("d").join(best.alias("b"), same, "left_semi")
+    kept = hashed.alias("d").join(best.alias("b").hint("merge"), same, "left_semi")
     return kept.dropDuplicates(["doc_id", "__text_hash"]).select(*docs.columns)
 
 

@@ -63,6 +63,12 @@ def test_keys_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_joins_that_grow_with_the_documents_are_not_broadcast(spark, odd_docs):
+    for found in (near_duplicates(odd_docs), drop_near_duplicates(odd_docs)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_different_texts_under_one_id_stay(spark):
     texts = {name: " ".join(f"{name}{i * i}" for i in range(60)) for name in "ABCD"}
     rows = [(1, "A"), (2, "A"), (2, "B"), (4, "C"), (4, "D"), (4, "D"), (None, "D")]
